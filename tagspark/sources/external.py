@@ -4,6 +4,7 @@ labelled feature files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_jdbc(
@@ -34,12 +35,16 @@ def read_jdbc(
     reader = reader.option("dbtable", table)
     if partition_column:
         if lower_bound is None or upper_bound is None:
-            bounds = read_jdbc(
-                spark, url,
-                query=f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}",
-                **options,
+            # the MIN/MAX aggregate is pushed down to the database
+            whole = spark.read.format("jdbc").option("url", url).option("dbtable", table).option(
+                "pushDownAggregate", "true"
+            )
+            for k, v in options.items():
+                whole = whole.option(k, v)
+            bounds = whole.load().agg(
+                F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi")
             ).collect()[0]
-            lower_bound, upper_bound = bounds[0], bounds[1]
+            lower_bound, upper_bound = bounds["lo"], bounds["hi"]
         if lower_bound is not None:
             reader = (
                 reader.option("partitionColumn", partition_column)

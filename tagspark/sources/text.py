@@ -52,9 +52,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> str:
     """Write ``df`` as delimited text with a header line; values as cell text
     (see ``tagspark.operators.store.as_text``), NULL as an empty field."""
     text = df.select(*[as_text(f).alias(f.name) for f in df.schema.fields])
-    text.write.mode("errorifexists").option("header", True).option("sep", sep).option(
-        "nullValue", ""
-    ).option("emptyValue", '""').csv(path)
+    (
+        text.write.mode("errorifexists")
+        .option("header", True)
+        .option("sep", sep)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
