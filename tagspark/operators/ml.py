@@ -48,6 +48,10 @@ def min_max_scale(df: DataFrame, cols: list[str], suffix: str = "_s") -> DataFra
     )
 
 
+# Rows per task when fitting on distinct feature rows.
+FIT_ROWS_PER_TASK = 200_000
+
+
 def weighted_points(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct feature rows with their multiplicity as ``weight``."""
     return (
@@ -57,6 +61,21 @@ def weighted_points(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def cached_fit_input(points: DataFrame) -> DataFrame:
+    """Persist fit input sized to its row count: a few hundred distinct rows
+    fit in one task (iterative fits pay per task), millions spread over
+    ``rows / FIT_ROWS_PER_TASK`` tasks."""
+    points = points.persist()
+    n = points.count()
+    parts = max(1, min(points.rdd.getNumPartitions(), -(-n // FIT_ROWS_PER_TASK)))
+    if parts < points.rdd.getNumPartitions():
+        small = points.coalesce(parts).persist()
+        small.count()
+        points.unpersist()
+        return small
+    return points
+
+
 # ---------------------------------------------------------------- k-means
 
 def kmeans_estimator(cols: list[str], k: int, max_iter: int, seed: int, weighted: bool = True) -> Pipeline:
@@ -72,8 +91,7 @@ def _as_double(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def fit_kmeans(df: DataFrame, cols: list[str], k: int, max_iter: int, seed: int) -> PipelineModel:
     """Fit k-means on the distinct feature rows of ``df`` weighted by count."""
-    points = weighted_points(_as_double(df, cols), cols)
-    points = points.persist()
+    points = cached_fit_input(weighted_points(_as_double(df, cols), cols))
     try:
         return kmeans_estimator(cols, k, max_iter, seed).fit(points)
     finally:
@@ -143,12 +161,12 @@ def tree_pipeline(cols: list[str], label: str, impurity: str, max_depth: int = 5
 def fit_tree(df: DataFrame, cols: list[str], label: str, impurity: str = "gini",
              max_depth: int = 5, max_bins: int = 32) -> PipelineModel:
     """Fit the tree on distinct (features, label) rows weighted by count."""
-    points = (
+    points = cached_fit_input(
         df.select(*[F.col(c).cast("double").alias(c) for c in cols], F.col(label).cast("double").alias(label))
         .dropna()
         .groupBy(*cols, label)
         .agg(F.count("*").cast("double").alias("weight"))
-    ).persist()
+    )
     try:
         return tree_pipeline(cols, label, impurity, max_depth, max_bins).fit(points)
     finally:

@@ -112,12 +112,13 @@ def rfe_scores(logs: DataFrame, as_of) -> DataFrame:
 def tune_kmeans(df: DataFrame, cols: list[str], k: int, max_iters=(5, 10, 20), seed: int = 31):
     """Fit once per max_iter; return (chosen model, rows of (max_iter, cost,
     centres, chosen)).  Lowest cost wins, the smallest max_iter on a tie."""
-    points = ml.weighted_points(ml._as_double(df, cols), cols).persist()
+    points = ml.cached_fit_input(ml.weighted_points(ml._as_double(df, cols), cols))
     try:
         fits = []
         for it in max_iters:
             model = ml.kmeans_estimator(cols, k, it, seed).fit(points)
-            cost = ml.weighted_cost(model, points, cols)
+            # the weighted training cost: sum over rows of squared distance to the nearest centre
+            cost = float(model.stages[-1].summary.trainingCost)
             centres = {tuple(c) for c in ml.centres_of(model)}
             fits.append((it, cost, len(centres), model))
     finally:
@@ -164,6 +165,7 @@ def clustered_tags(
     model_base: str | None,
     fit,
 ) -> DataFrame:
+    features = features.persist()
     model, ranks = load_or_fit_clusters(spark, features, cols, model_base, fit)
     assigned = ml.assign_clusters(model, features, cols)
     mapping = bounded_broadcast(cluster_tags(ranks, children))
