@@ -82,16 +82,23 @@ def rfe_metrics(logs: DataFrame, as_of) -> DataFrame:
     )
 
 
-def approx_engagements(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """uid, engagements_est: HyperLogLog++ estimate of distinct URLs per visitor.
-
-    Copies of a log row carry the same URL, so they never change the sketch and
-    no de-duplication shuffle is needed.
+def approx_engagements(logs: DataFrame) -> DataFrame:
+    """uid, engagements_est: distinct 64-bit fingerprints of the visitor's URLs.
+
+    Exact distinct counting is costly because every distinct (visitor, URL)
+    pair crosses the shuffle with its full text (URLs carry long campaign
+    parameters).  Counting distinct xxhash64 fingerprints instead moves 16
+    bytes per pair, partially aggregated map-side, and spreads a hot visitor
+    over many tasks.  The estimate is low only when two URLs of one visitor
+    collide in 64 bits (probability about n^2 / 2^65).  Copies of a log row
+    carry the same URL, so they never change it.
     """
+    url = F.col("loc_url")
+    fingerprint = F.when(url.isNotNull(), F.xxhash64(url))
     return (
         logs.where(F.col("global_user_id").isNotNull())
         .groupBy(F.col("global_user_id").alias("uid"))
-        .agg(F.approx_count_distinct("loc_url", rsd).cast("double").alias("engagements_est"))
+        .agg(F.count_distinct(fingerprint).cast("double").alias("engagements_est"))
     )
 
 

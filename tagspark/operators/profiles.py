@@ -190,8 +190,13 @@ def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def approx_tag_coverage(index: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated users per level-5 tag from the index (HyperLogLog++)."""
+def approx_tag_coverage(index: DataFrame, catalog: DataFrame, rsd: float = 0.0025) -> DataFrame:
+    """Estimated users per level-5 tag from the index (HyperLogLog++).
+
+    There is one sketch per tag (bounded by the catalog), so a fine sketch
+    (about 200 KB at the default relative error of 0.25%) stays cheap, while
+    the index itself is scanned once with no shuffle of postings.  Duplicate
+    postings hash alike and never inflate the estimate."""
     est = index.groupBy("tag_id").agg(F.approx_count_distinct("uid", rsd).alias("_est"))
     tags = catalog.where(F.col("level") == 5).select(F.col("id").alias("tag_id"))
     return tags.join(est, "tag_id", "left").select(

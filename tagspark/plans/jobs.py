@@ -237,7 +237,7 @@ def rfe_scores(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def approx_engagements(spark, data_dir) -> DataFrame:
-    """Per visitor: estimated distinct pages (HyperLogLog++, about 1% error)."""
+    """Per visitor: estimated distinct pages (distinct 64-bit URL fingerprints)."""
     return approx_engagement_counts(_t(spark, data_dir, "access_logs"))
 
 
