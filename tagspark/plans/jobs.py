@@ -64,7 +64,7 @@ from tagspark.operators.recommend import (
 )
 from tagspark.operators.store import reject_null_keys, sort_cells, sync_cells, to_cells, upsert
 from tagspark.plans import models
-from tagspark.session import workspace
+from tagspark.session import checkpointed, workspace
 from tagspark.sources.catalog import (
     catalog_rule_check as check_catalog,
     family_ids,
@@ -149,7 +149,7 @@ def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
     family, publish the snapshot and return the assignments."""
     cat = catalog(spark, data_dir)
-    assigned = model_assignments(spark, data_dir, tag_id, as_of, cat).persist()
+    assigned = checkpointed(spark, model_assignments(spark, data_dir, tag_id, as_of, cat))
     merged = merge_replace(stored_profile(spark, data_dir), assigned, {tag_id: family_ids(cat, tag_id)})
     publish_profile(spark, data_dir, merged)
     return assigned
@@ -357,9 +357,9 @@ def index_goods_categories(spark, data_dir, max_categories: int = 30) -> DataFra
 
 def fit_goods_tree(spark, data_dir, impurity: str = "gini", seed: int = 42) -> DataFrame:
     """Fit the line classifier on ~80% of lines; predictions and test flags."""
-    lines = _encoded_labelled_lines(spark, data_dir).withColumn(
+    lines = checkpointed(spark, _encoded_labelled_lines(spark, data_dir).withColumn(
         "in_test", models.split_flag(F.col("id"), seed)
-    ).persist()
+    ))
     model = ml.fit_tree(lines.where(~F.col("in_test")), models.GOODS_FEATURES, "label", impurity)
     ml.save_model_version(spark, f"{output_root(spark, data_dir)}/models/goods_tree", model)
     pred = ml.predict_tree(model, lines, models.GOODS_FEATURES)
@@ -368,7 +368,7 @@ def fit_goods_tree(spark, data_dir, impurity: str = "gini", seed: int = 42) -> D
 
 def tune_goods_tree(spark, data_dir, seed: int = 42) -> DataFrame:
     """Validation accuracy of gini and entropy trees; the better one chosen."""
-    lines = _encoded_labelled_lines(spark, data_dir).persist()
+    lines = checkpointed(spark, _encoded_labelled_lines(spark, data_dir))
     rows, _ = models.tune_tree(lines, seed=seed)
     return spark.createDataFrame(rows, "impurity string, accuracy double, chosen boolean")
 
@@ -512,9 +512,9 @@ def tune_kmeans_iterations(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 7, see
 def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_iter: int = 10,
                         seed: int = 31) -> DataFrame:
     """Activity clustering fit on ~80% of visitors, cost on the held-out 20%."""
-    scores = models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of).withColumn(
+    scores = checkpointed(spark, models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of).withColumn(
         "_test", models.split_flag(F.col("uid"), seed)
-    ).persist()
+    ))
     train = scores.where(~F.col("_test"))
     test = scores.where(F.col("_test"))
     model = ml.fit_kmeans(train, models.RFE_COLS, k, max_iter, seed)
@@ -524,14 +524,13 @@ def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_it
         ml.kmeans_cost(model, train, models.RFE_COLS),
         ml.kmeans_cost(model, test, models.RFE_COLS),
     )]
-    scores.unpersist()
     return spark.createDataFrame(
         rows, "k int, max_iter int, train_users bigint, test_users bigint, train_cost double, test_cost double"
     )
 
 
 def _recommender(spark, data_dir):
-    ratings = view_ratings(_t(spark, data_dir, "access_logs")).persist()
+    ratings = checkpointed(spark, view_ratings(_t(spark, data_dir, "access_logs")))
     model, mapping = fit_recommender(spark, ratings, f"{output_root(spark, data_dir)}/models/recommender")
     return ratings, model, mapping
 
@@ -616,7 +615,7 @@ def sync_tag_index(spark, data_dir) -> DataFrame:
     """Apply the last profile change per user to the index; keep each user's
     last applied seq."""
     root = output_root(spark, data_dir)
-    changes = last_changes(_t(spark, data_dir, "profile_changes")).persist()
+    changes = checkpointed(spark, last_changes(_t(spark, data_dir, "profile_changes")))
     index = build_index(stored_profile(spark, data_dir))
     updated = sync_index(index, changes)
     write_snapshot(changes.select("uid", F.col("seq").alias("last_seq"), "op"), f"{root}/index_seq")

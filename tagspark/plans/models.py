@@ -37,6 +37,7 @@ from tagspark.operators.metrics import (
     share_vote,
 )
 from tagspark.operators.recommend import fit_recommender, recommend_for_users
+from tagspark.session import checkpointed
 
 # Business tag ids of the models, as the catalog numbers them.
 GENDER, JOB, POLITICAL_STATUS, NATIONALITY = 318, 321, 328, 332
@@ -165,7 +166,7 @@ def clustered_tags(
     model_base: str | None,
     fit,
 ) -> DataFrame:
-    features = features.persist()
+    features = checkpointed(spark, features)
     model, ranks = load_or_fit_clusters(spark, features, cols, model_base, fit)
     assigned = ml.assign_clusters(model, features, cols)
     mapping = bounded_broadcast(cluster_tags(ranks, children))
@@ -243,7 +244,7 @@ def shopping_gender(spark, lines, orders, colors, types, children,
                     model_base=None, threshold=0.6) -> DataFrame:
     """Tree-predicted line labels voted per buyer: 381 / 382 / 383 by rule.
     ``lines`` are the order lines of the lookback window."""
-    recent = buyer_lines(lines, orders, colors, types).persist()
+    recent = checkpointed(spark, buyer_lines(lines, orders, colors, types))
     model = None
     if model_base:
         saved = ml.latest_model_dir(spark, model_base)

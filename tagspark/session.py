@@ -61,3 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         ckpt = checkpoint_dir(spark)
     spark.sparkContext.setCheckpointDir(ckpt)
     return ckpt
+
+
+def checkpointed(spark: SparkSession, df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds several actions (a fit, a ranking and the
+    final scoring): the upstream aggregations run once, and a lost executor
+    re-reads the checkpoint instead of recomputing them.
+    """
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
