@@ -14,9 +14,10 @@ FEMALE_TYPES = ("food processor", "garment steamer", "vacuum cleaner")
 
 
 def distinct_orders(orders: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per order id over ``cols`` (redelivered copies collapse)."""
+    """One row per order id over ``cols``: redelivered copies are identical
+    rows, so a hash ``distinct`` over the projection collapses them."""
     keep = ["id"] + [c for c in cols if c != "id"]
-    return orders.select(*keep).dropDuplicates(["id"])
+    return orders.select(*keep).distinct()
 
 
 def attribute_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

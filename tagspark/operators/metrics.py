@@ -18,9 +18,14 @@ from tagspark.functions.time import days_until, utc_date, utc_date_of_epoch
 
 
 def once_per_id(df: DataFrame, id_col: str, cols: list[str]) -> DataFrame:
-    """One row per id over ``cols`` (copies of a row share their id)."""
+    """One row per id over ``cols``.
+
+    Rows that share an id are exact copies, so a plain ``distinct`` over the
+    projected columns removes them: a hash aggregation keyed on all of them,
+    combined map-side, with no sort.
+    """
     keep = [id_col] + [c for c in cols if c != id_col]
-    return df.select(*keep).dropDuplicates([id_col])
+    return df.select(*keep).distinct()
 
 
 def days_since_last(orders: DataFrame, as_of) -> DataFrame:

@@ -182,8 +182,12 @@ def audience_from_index(index: DataFrame, all_of=(), any_of=(), none_of=()) -> D
 
 
 def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Users per level-5 catalog tag (0 when unused): tag_id, name, pid, users."""
-    counts = build_index(profile).groupBy("tag_id").agg(F.count_distinct("uid").alias("users"))
+    """Users per level-5 catalog tag (0 when unused): tag_id, name, pid, users.
+
+    A profile has one row per user and build_index one posting per (tag,
+    user), so a plain count (a few partial rows per task) is the user count;
+    no (tag, user) pairs cross the shuffle."""
+    counts = build_index(profile).groupBy("tag_id").agg(F.count("*").alias("users"))
     tags = catalog.where(F.col("level") == 5).select(F.col("id").alias("tag_id"), "name", "pid")
     return tags.join(counts, "tag_id", "left").select(
         "tag_id", "name", "pid", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")

@@ -248,7 +248,8 @@ def product_views(logs: DataFrame) -> DataFrame:
     views = logs.select(
         "id", F.col("global_user_id").alias("uid"), product_id(F.col("loc_url")).alias("item_id")
     ).where(F.col("uid").isNotNull() & F.col("item_id").isNotNull())
-    return views.dropDuplicates(["id"])
+    # copies of a log row are identical, so distinct rows are distinct log ids
+    return views.distinct()
 
 
 def extract_product_views(spark, data_dir) -> DataFrame:
@@ -271,10 +272,12 @@ def product_view_leaders(spark, data_dir, n: int = 10) -> DataFrame:
     per_item = views.groupBy("item_id").agg(
         F.count_distinct("uid").alias("viewers"), F.count("*").alias("views")
     )
-    w = Window.orderBy(F.desc("viewers"), F.desc("views"), F.asc("item_id"))
-    # a top-n over per-item counts: Spark plans a partial top-n per task first
-    top = per_item.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return top.select("rank", "item_id", "viewers", "views")
+    order = [F.desc("viewers"), F.desc("views"), F.asc("item_id")]
+    # orderBy + limit is a per-task top-n merged on the driver side of the
+    # plan (TakeOrderedAndProject): only n rows per task move
+    top = per_item.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "item_id", "viewers", "views")
 
 
 def access_log_quality(spark, data_dir) -> DataFrame:
@@ -470,7 +473,8 @@ def purchase_recency_band_counts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFr
     assigned = model_assignments(spark, data_dir, models.CONSUME_CYCLE, as_of, cat)
     empty = spark.createDataFrame([], "uid bigint, tag_ids array<bigint>")
     profile = merge_replace(empty, assigned, {models.CONSUME_CYCLE: family_ids(cat, models.CONSUME_CYCLE)})
-    counts = build_index(profile).groupBy("tag_id").agg(F.count_distinct("uid").alias("users"))
+    # one posting per (tag, user): the merged profile has one row per user
+    counts = build_index(profile).groupBy("tag_id").agg(F.count("*").alias("users"))
     bands = value_tags(cat, models.CONSUME_CYCLE).select("tag_id", "name")
     return bands.join(counts, "tag_id", "left").select(
         F.col("tag_id").cast("bigint").alias("tag_id"), "name",
@@ -732,7 +736,8 @@ def audience_tag_breakdown(spark, data_dir, family: int = 338, all_of=(320,), an
     from tagspark.operators.profiles import audience_filter
 
     aud = profile.where(audience_filter(all_of, any_of, none_of))
-    counts = build_index(aud).groupBy("tag_id").agg(F.count_distinct("uid").alias("users"))
+    # one posting per (tag, user): a profile has one row per user
+    counts = build_index(aud).groupBy("tag_id").agg(F.count("*").alias("users"))
     tags = value_tags(catalog(spark, data_dir), family).select(F.col("tag_id").cast("bigint").alias("tag_id"))
     return tags.join(counts, "tag_id", "left").select(
         "tag_id", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
