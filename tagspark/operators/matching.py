@@ -28,17 +28,18 @@ def match_tag(
     value: str | Column,
     children: DataFrame,
     on_unmatched: str = "drop",
+    checked: bool = False,
 ) -> DataFrame:
     """(uid, tag_id) for each row whose value equals a value tag's rule as text.
 
     ``children`` has tag_id and rule.  ``on_unmatched``: 'drop' (no row),
     'null' (a NULL tag) or 'error' (raise if any row is unmatched).
+    ``checked`` says the caller already bounded (and hinted) the rule table.
     """
     value_col = F.col(value) if isinstance(value, str) else value
     rows = df.select(F.col(uid).alias("uid"), value_col.cast("string").alias("_value"))
-    rules = bounded_broadcast(
-        children.select(F.col("tag_id").cast("bigint").alias("tag_id"), F.col("rule").alias("_value"))
-    )
+    rules = children.select(F.col("tag_id").cast("bigint").alias("tag_id"), F.col("rule").alias("_value"))
+    rules = F.broadcast(rules) if checked else bounded_broadcast(rules)
     how = "inner" if on_unmatched == "drop" else "left"
     out = rows.join(rules, "_value", how)
     if on_unmatched == "error":
@@ -62,6 +63,7 @@ def range_tag(
     value: str | Column,
     children: DataFrame,
     reject_overlap: bool = True,
+    checked: bool = False,
 ) -> DataFrame:
     """(uid, tag_id) for each row and range rule with lo <= value <= hi.
 
@@ -76,7 +78,7 @@ def range_tag(
     rows = df.select(F.col(uid).alias("uid"), value_col.alias("_value")).where(
         F.col("_value").isNotNull()
     )
-    rules = bounded_broadcast(ranges)
+    rules = F.broadcast(ranges) if checked else bounded_broadcast(ranges)
     return rows.join(
         rules, (F.col("_value") >= F.col("lo")) & (F.col("_value") <= F.col("hi"))
     ).select("uid", F.col("tag_id").cast("bigint").alias("tag_id"))

@@ -133,6 +133,44 @@ def assign_clusters(model: PipelineModel, df: DataFrame, cols: list[str]) -> Dat
     return model.transform(clean).drop("features")
 
 
+def nearest_centre(cols: list[str], centres: list[list[float]]):
+    """Column: index of the nearest centre (squared Euclidean; the smallest
+    index on a tie).  A narrow expression over k literal centres."""
+    dists = []
+    for c in centres:
+        d = F.lit(0.0)
+        for i, name in enumerate(cols):
+            diff = F.col(name).cast("double") - F.lit(float(c[i]))
+            d = d + diff * diff
+        dists.append(d)
+    if len(dists) == 1:
+        return F.lit(0)
+    best = F.least(*dists)
+    return F.coalesce(*[F.when(d == best, F.lit(j)) for j, d in enumerate(dists)]).cast("int")
+
+
+def settle_centres(points: DataFrame, cols: list[str], centres: list[list[float]],
+                   max_rounds: int = 100) -> list[list[float]]:
+    """Continue Lloyd steps from ``centres`` over weighted distinct points
+    until no centre moves, so every row ends nearest the mean of its own
+    group.  Each step is one aggregation to k rows; a centre that loses all
+    its rows keeps its place (its group is then empty)."""
+    centres = [list(c) for c in centres]
+    for _ in range(max_rounds):
+        assigned = points.withColumn("cluster", nearest_centre(cols, centres))
+        sums = assigned.groupBy("cluster").agg(
+            F.sum("weight").alias("_w"),
+            *[F.sum(F.col(c).cast("double") * F.col("weight")).alias(f"_s{i}") for i, c in enumerate(cols)],
+        ).collect()
+        new = [list(c) for c in centres]
+        for r in sums:
+            new[r["cluster"]] = [r[f"_s{i}"] / r["_w"] for i in range(len(cols))]
+        if all(abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)):
+            return new
+        centres = new
+    return centres
+
+
 def rank_clusters(assigned: DataFrame, cols: list[str], descending: bool = True) -> DataFrame:
     """Rank clusters by the coordinate sum of their centre (the mean of their
     rows), largest first, ties by cluster index: cluster, rank (0-based)."""

@@ -66,6 +66,7 @@ from tagspark.operators.store import reject_null_keys, sort_cells, sync_cells, t
 from tagspark.plans import models
 from tagspark.session import checkpointed, workspace
 from tagspark.sources.catalog import (
+    TagCatalog,
     catalog_rule_check as check_catalog,
     family_ids,
     parse_source_specs as parse_specs,
@@ -116,21 +117,22 @@ def catalog(spark, data_dir) -> DataFrame:
 
 
 def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEFAULT_AS_OF,
-                      cat: DataFrame | None = None) -> DataFrame:
+                      cat: DataFrame | TagCatalog | None = None) -> DataFrame:
     """Run one tag model from its catalog family and source spec: (uid, tag_id)."""
-    cat = cat if cat is not None else catalog(spark, data_dir)
-    spec = source_spec(cat, tag_id)
-    children = value_tags(cat, tag_id)
+    if not isinstance(cat, TagCatalog):
+        cat = TagCatalog(spark, cat if cat is not None else catalog(spark, data_dir))
+    spec = cat.spec(tag_id)
+    children = cat.children(tag_id)
     src = load_source(spark, data_dir, spec, as_of, with_key=True)
     root = output_root(spark, data_dir)
     if tag_id in models.RULE_FIELDS:
-        return models.code_match(src, children, models.RULE_FIELDS[tag_id])
+        return models.code_match(src, children, models.RULE_FIELDS[tag_id], checked=True)
     if tag_id == models.AGE_RANGE:
-        return models.age_range(src, children)
+        return models.age_range(src, children, checked=True)
     if tag_id == models.CONSUME_CYCLE:
-        return models.consume_cycle(src, children, as_of)
+        return models.consume_cycle(src, children, as_of, checked=True)
     if tag_id == models.PAY_TYPE:
-        return models.pay_type(src, children)
+        return models.pay_type(src, children, checked=True)
     if tag_id == models.CUSTOMER_VALUE:
         return models.customer_value(spark, src, children, as_of, f"{root}/models/customer_value")
     if tag_id == models.ACTIVITY:
@@ -148,9 +150,9 @@ def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEF
 def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
     family, publish the snapshot and return the assignments."""
-    cat = catalog(spark, data_dir)
+    cat = TagCatalog(spark, catalog(spark, data_dir))
     assigned = checkpointed(spark, model_assignments(spark, data_dir, tag_id, as_of, cat))
-    merged = merge_replace(stored_profile(spark, data_dir), assigned, {tag_id: family_ids(cat, tag_id)})
+    merged = merge_replace(stored_profile(spark, data_dir), assigned, {tag_id: cat.family_ids(tag_id)})
     publish_profile(spark, data_dir, merged)
     return assigned
 
@@ -469,13 +471,13 @@ def purchase_recency_band_counts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFr
 
     Tags buyers by days since their latest finished order, merges the tags
     into an empty profile and counts users per band (0 for empty bands)."""
-    cat = catalog(spark, data_dir)
+    cat = TagCatalog(spark, catalog(spark, data_dir))
     assigned = model_assignments(spark, data_dir, models.CONSUME_CYCLE, as_of, cat)
     empty = spark.createDataFrame([], "uid bigint, tag_ids array<bigint>")
-    profile = merge_replace(empty, assigned, {models.CONSUME_CYCLE: family_ids(cat, models.CONSUME_CYCLE)})
+    profile = merge_replace(empty, assigned, {models.CONSUME_CYCLE: cat.family_ids(models.CONSUME_CYCLE)})
     # one posting per (tag, user): the merged profile has one row per user
     counts = build_index(profile).groupBy("tag_id").agg(F.count("*").alias("users"))
-    bands = value_tags(cat, models.CONSUME_CYCLE).select("tag_id", "name")
+    bands = cat.children(models.CONSUME_CYCLE).select("tag_id", "name")
     return bands.join(counts, "tag_id", "left").select(
         F.col("tag_id").cast("bigint").alias("tag_id"), "name",
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
@@ -592,10 +594,10 @@ def merge_profile_append(spark, data_dir) -> DataFrame:
 def merge_profile_replace(spark, data_dir) -> DataFrame:
     """Gender tags replacing the gender family in the stored profiles;
     published as a snapshot."""
-    cat = catalog(spark, data_dir)
+    cat = TagCatalog(spark, catalog(spark, data_dir))
     assigned = model_assignments(spark, data_dir, models.GENDER, cat=cat)
     merged = merge_replace(stored_profile(spark, data_dir), assigned,
-                           {models.GENDER: family_ids(cat, models.GENDER)})
+                           {models.GENDER: cat.family_ids(models.GENDER)})
     return spark.read.parquet(publish_profile(spark, data_dir, merged))
 
 

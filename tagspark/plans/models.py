@@ -55,9 +55,9 @@ PSM_COLS = ["psm"]
 
 # ---------------------------------------------------------------- rule models
 
-def code_match(members: DataFrame, children: DataFrame, field: str) -> DataFrame:
+def code_match(members: DataFrame, children: DataFrame, field: str, checked: bool = False) -> DataFrame:
     """Exact-code model (gender, job, political status, nationality)."""
-    return match_tag(members, "id", field, children)
+    return match_tag(members, "id", field, children, checked=checked)
 
 
 def birthday_value(birthday):
@@ -67,23 +67,23 @@ def birthday_value(birthday):
     return F.when(digits.rlike("^[0-9]{8}$"), digits.cast("bigint"))
 
 
-def age_range(members: DataFrame, children: DataFrame) -> DataFrame:
+def age_range(members: DataFrame, children: DataFrame, checked: bool = False) -> DataFrame:
     """Birth cohort: the closed yyyyMMdd range holding the birthday."""
-    return range_tag(members, "id", birthday_value(F.col("birthday")), children)
+    return range_tag(members, "id", birthday_value(F.col("birthday")), children, checked=checked)
 
 
 # ---------------------------------------------------------------- statistics models
 
-def consume_cycle(orders: DataFrame, children: DataFrame, as_of) -> DataFrame:
+def consume_cycle(orders: DataFrame, children: DataFrame, as_of, checked: bool = False) -> DataFrame:
     """Days since the latest finished order against day ranges."""
     days = days_since_last(orders, as_of).where(F.col("days").isNotNull())
-    return range_tag(days, "uid", "days", children)
+    return range_tag(days, "uid", "days", children, checked=checked)
 
 
-def pay_type(orders: DataFrame, children: DataFrame) -> DataFrame:
+def pay_type(orders: DataFrame, children: DataFrame, checked: bool = False) -> DataFrame:
     """The payment code used on most orders, matched to a rule as text."""
     best = most_frequent(orders, "memberid", "paymentcode", "id")
-    return match_tag(best, "uid", "paymentcode", children)
+    return match_tag(best, "uid", "paymentcode", children, checked=checked)
 
 
 # ---------------------------------------------------------------- score triples
@@ -144,18 +144,37 @@ def load_or_fit_clusters(
     model_base: str | None,
     fit,
 ):
-    """Return (model, ranks); load the newest saved version under
-    ``model_base`` or fit with ``fit(features)``, rank and save."""
+    """Return (centres, ranks): load the newest saved version under
+    ``model_base``, or fit with ``fit(features)``, settle the centres, rank
+    the groups and save.
+
+    The fit runs its given iteration limit; the centres are then settled with
+    further Lloyd steps on the same weighted points, so each row is nearest the
+    mean of its own group even when the limit stopped the fit early.
+    """
     if model_base:
         saved = ml.latest_model_dir(spark, model_base)
         if saved:
-            return PipelineModel.load(f"{saved}/model"), spark.read.parquet(f"{saved}/ranks")
+            table = spark.read.parquet(f"{saved}/centres").orderBy("cluster").collect()
+            centres = [list(r["centre"]) for r in table]
+            ranks = spark.read.parquet(f"{saved}/ranks")
+            return centres, ranks
     model = fit(features)
-    ranks = ml.rank_clusters(ml.assign_clusters(model, features, cols), cols)
-    ranks = spark.createDataFrame(ranks.collect(), "cluster int, rank int")
+    points = ml.cached_fit_input(ml.weighted_points(ml._as_double(features, cols), cols))
+    try:
+        centres = ml.settle_centres(points, cols, ml.centres_of(model))
+    finally:
+        points.unpersist()
+    assigned = ml._as_double(features.dropna(subset=cols), cols).withColumn(
+        "cluster", ml.nearest_centre(cols, centres)
+    )
+    ranks = spark.createDataFrame(ml.rank_clusters(assigned, cols).collect(), "cluster int, rank int")
     if model_base:
-        ml.save_model_version(spark, model_base, model, {"ranks": ranks})
-    return model, ranks
+        table = spark.createDataFrame(
+            [(j, [float(v) for v in c]) for j, c in enumerate(centres)], "cluster int, centre array<double>"
+        )
+        ml.save_model_version(spark, model_base, model, {"centres": table, "ranks": ranks})
+    return centres, ranks
 
 
 def clustered_tags(
@@ -166,9 +185,12 @@ def clustered_tags(
     model_base: str | None,
     fit,
 ) -> DataFrame:
+    """(uid, tag_id): each row's group, tagged by the group's rank."""
     features = checkpointed(spark, features)
-    model, ranks = load_or_fit_clusters(spark, features, cols, model_base, fit)
-    assigned = ml.assign_clusters(model, features, cols)
+    centres, ranks = load_or_fit_clusters(spark, features, cols, model_base, fit)
+    assigned = ml._as_double(features.dropna(subset=cols), cols).withColumn(
+        "cluster", ml.nearest_centre(cols, centres)
+    )
     mapping = bounded_broadcast(cluster_tags(ranks, children))
     return assigned.join(mapping, "cluster").select("uid", "tag_id")
 

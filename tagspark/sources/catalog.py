@@ -4,9 +4,9 @@ Levels 1-3 are categories, level 4 a *business tag* whose rule is a source
 spec (one ``key=value`` per line), level 5 its *value tags* whose rule is an
 exact code, a closed ``lo-hi`` range, or a cluster rank / vote outcome.
 
-The catalog has tens to a few thousand rows, so the helpers that need its
-content on the driver (a family's ids, one tag's spec) collect only the rows of
-one business tag.
+The catalog has tens to a few thousand rows of rules, so ``TagCatalog``
+collects it once per run and serves specs, family ids and value-tag tables
+from driver memory.
 """
 
 from __future__ import annotations
@@ -146,3 +146,36 @@ def assert_catalog_usable(catalog: DataFrame) -> None:
     if bad:
         listed = ", ".join(f"{r['tag_id']}:{r['problem']}" for r in bad)
         raise ValueError(f"tag catalog has problems: {listed}")
+
+
+class TagCatalog:
+    """The catalog's rules collected once per run.
+
+    The catalog holds rules, not data (tens to a few thousand rows), so a run
+    reads it once: source specs, family ids and value-tag tables then come
+    from driver memory, and value-tag tables are small local relations whose
+    size is known, so they are broadcast without a counting job.
+    """
+
+    def __init__(self, spark, catalog: DataFrame):
+        self.spark = spark
+        self.df = catalog
+        self.rows = catalog.select("id", "name", "rule", "level", "pid").collect()
+        self.specs: dict[int, dict[str, str]] = {}
+        for r in parse_source_specs(catalog).collect():
+            self.specs.setdefault(r["tag_id"], {})[r["spec_key"]] = r["spec_value"]
+
+    def spec(self, tag_id: int) -> dict[str, str]:
+        if tag_id not in self.specs:
+            raise ValueError(f"business tag {tag_id} has no source spec in the catalog")
+        return self.specs[tag_id]
+
+    def family_ids(self, tag_id: int) -> list[int]:
+        return sorted(r["id"] for r in self.rows if r["pid"] == tag_id)
+
+    def children(self, tag_id: int) -> DataFrame:
+        """Value tags of a business tag (tag_id, name, rule), broadcast-hinted:
+        their row count is known on the driver."""
+        rows = [(r["id"], r["name"], r["rule"]) for r in self.rows if r["pid"] == tag_id]
+        local = self.spark.createDataFrame(rows, "tag_id bigint, name string, rule string")
+        return F.broadcast(local)
