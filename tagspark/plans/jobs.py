@@ -799,3 +799,53 @@ def run_all_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of)
     recommend_products(spark, data_dir)
     return profile
+
+
+# ---------------------------------------------------------------- data-quality reports
+
+# Rule and statistics models whose rules can leave users untagged.
+COVERAGE_MODELS = (
+    models.GENDER, models.JOB, models.POLITICAL_STATUS, models.NATIONALITY,
+    models.AGE_RANGE, models.CONSUME_CYCLE, models.PAY_TYPE,
+)
+
+
+def tag_rule_coverage(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per rule or statistics business tag: how many users its source offers,
+    how many got a value tag and how many matched no rule (unknown codes,
+    unparseable birthdays, payment codes without a tag), to catch catalog gaps
+    before a run.  Members are the population of member models, buyers
+    (non-NULL memberid) of order models."""
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    members = _t(spark, data_dir, "members").select(F.col("id").alias("uid"))
+    buyers = _t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()).select(
+        F.col("memberid").alias("uid")
+    )
+    names = {r["id"]: r["name"] for r in cat.rows}
+    parts = []
+    for tag_id in COVERAGE_MODELS:
+        population = buyers if tag_id in (models.CONSUME_CYCLE, models.PAY_TYPE) else members
+        tagged = model_assignments(spark, data_dir, tag_id, as_of, cat).select("uid").distinct()
+        counts = population.distinct().join(
+            tagged.withColumn("_tagged", F.lit(1)), "uid", "left"
+        ).agg(F.count("*").alias("population"), F.count("_tagged").alias("tagged"))
+        parts.append(counts.select(
+            F.lit(tag_id).cast("bigint").alias("tag_id"), F.lit(names.get(tag_id)).alias("name"),
+            "population", "tagged", (F.col("population") - F.col("tagged")).alias("untagged"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def profile_family_conflicts(spark, data_dir) -> DataFrame:
+    """Stored profiles holding two or more value tags of one business tag (a
+    user cannot be both male and female): uid, family, the conflicting tags.
+    These are what a replace-merge repairs when the family's model runs."""
+    cat = catalog(spark, data_dir)
+    leaves = cat.where(F.col("level") == 5).select(F.col("id").alias("tag_id"), F.col("pid").alias("family"))
+    postings = build_index(stored_profile(spark, data_dir))
+    held = postings.join(F.broadcast(leaves), "tag_id")
+    per_family = held.groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("tag_ids"))
+    return per_family.where(F.size("tag_ids") > 1)
