@@ -182,6 +182,13 @@ def rank_clusters(assigned: DataFrame, cols: list[str], descending: bool = True)
     return means.select("cluster", (F.row_number().over(w) - 1).cast("int").alias("rank"))
 
 
+def cluster_crosstab(df: DataFrame, label: str = "label", cluster: str = "cluster") -> DataFrame:
+    """Rows per (true label, cluster): how a clustering splits known classes."""
+    return df.groupBy(F.col(label).alias("label"), F.col(cluster).alias("cluster")).agg(
+        F.count("*").alias("rows")
+    )
+
+
 # ---------------------------------------------------------------- decision tree
 
 def tree_pipeline(cols: list[str], label: str, impurity: str, max_depth: int = 5,

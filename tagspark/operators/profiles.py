@@ -181,14 +181,23 @@ def audience_from_index(index: DataFrame, all_of=(), any_of=(), none_of=()) -> D
     return hits.where(pred).select("uid")
 
 
-def tag_coverage(profile: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Users per level-5 catalog tag (0 when unused): tag_id, name, pid, users.
+def tag_coverage(profile: DataFrame, catalog: DataFrame, pid: int | None = None,
+                 level: int | None = 5) -> DataFrame:
+    """Users per catalog tag (0 when unused): tag_id, name, pid, users.
+
+    Lists the tags under parent ``pid`` and/or at ``level`` (level-5 value
+    tags by default).
 
     A profile has one row per user and build_index one posting per (tag,
     user), so a plain count (a few partial rows per task) is the user count;
     no (tag, user) pairs cross the shuffle."""
     counts = build_index(profile).groupBy("tag_id").agg(F.count("*").alias("users"))
-    tags = catalog.where(F.col("level") == 5).select(F.col("id").alias("tag_id"), "name", "pid")
+    tags = catalog
+    if level is not None:
+        tags = tags.where(F.col("level") == level)
+    if pid is not None:
+        tags = tags.where(F.col("pid") == pid)
+    tags = tags.select(F.col("id").alias("tag_id"), "name", "pid")
     return tags.join(counts, "tag_id", "left").select(
         "tag_id", "name", "pid", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
     )
@@ -208,9 +217,15 @@ def approx_tag_coverage(index: DataFrame, catalog: DataFrame, rsd: float = 0.002
     )
 
 
-def delete_users(profile: DataFrame, users: DataFrame) -> DataFrame:
-    """Profiles minus the given users (a uid column)."""
-    return profile.join(users.select("uid"), "uid", "left_anti")
+def delete_users(profile: DataFrame, users: DataFrame | None = None, all_of=(), any_of=(),
+                 none_of=()) -> DataFrame:
+    """Profiles minus the given users (a uid column), or minus the users an
+    audience query selects when no users are given."""
+    if users is not None:
+        return profile.join(users.select("uid"), "uid", "left_anti")
+    if not (all_of or any_of or none_of):
+        raise ValueError("give users or an audience query")
+    return profile.where(~audience_filter(all_of, any_of, none_of))
 
 
 def change_diff(before: DataFrame, after_changed: DataFrame) -> DataFrame:

@@ -208,3 +208,46 @@ def test_cells_sync_and_upsert(spark):
     assert up[3].username == "new" and up[3].money is None
     again = {r.id: r for r in upsert(upsert(members, accepted), accepted).collect()}
     assert again == up
+
+
+def test_cluster_crosstab_and_coverage(spark):
+    from tagspark.operators.ml import cluster_crosstab
+    from tagspark.operators.profiles import delete_users, tag_coverage
+
+    df = spark.createDataFrame([(1.0, 0), (1.0, 0), (2.0, 1), (2.0, 0)], "label double, cluster int")
+    assert rows(cluster_crosstab(df), "label", "cluster", "rows") == [(1.0, 0, 2), (2.0, 0, 1), (2.0, 1, 1)]
+    t = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    cat = spark.createDataFrame(
+        [(318, "gender", None, 4, 312, t, t), (319, "male", "1", 5, 318, t, t), (320, "female", "2", 5, 318, t, t),
+         (322, "student", "1", 5, 321, t, t)],
+        "id bigint, name string, rule string, level int, pid bigint, ctime timestamp, utime timestamp",
+    )
+    profile = spark.createDataFrame([(1, [319, 322]), (2, [319]), (3, [])], "uid bigint, tag_ids array<bigint>")
+    assert rows(tag_coverage(profile, cat, pid=318), "tag_id", "users") == [(319, 2), (320, 0)]
+    assert rows(delete_users(profile, any_of=[322]), "uid") == [(2,), (3,)]
+
+
+def test_batch_accepts_custom_models(spark, sf001):
+    from tagspark.plans import batch
+
+    def vip(spark_, data_dir, cat, as_of):
+        # made-up model for the test: every member with a balance over 100 gets tag 385
+        m = spark_.read.parquet(f"{data_dir}/members.parquet")
+        return m.where(F.col("money") > 100).select(F.col("id").alias("uid"), F.lit(385).alias("tag_id"))
+
+    out = batch.run_models(spark, sf001, tag_ids=(318,), custom_models={399: vip})
+    assert out.where(F.array_contains("tag_ids", 385)).count() > 0
+
+
+def test_loader_errors_and_fields(spark, sf001):
+    from tagspark.sources.loader import load_source
+
+    with pytest.raises(ValueError):
+        load_source(spark, sf001, {"inType": "ftp", "selectFieldNames": "id"}, "2026-07-01")
+    with pytest.raises(FileNotFoundError):
+        load_source(spark, sf001, {"inType": "HBase", "hbaseTable": "no_such_table"}, "2026-07-01")
+    spec = {"inType": "hbase", "hbaseTable": "shop_orders", "selectFieldNames": "memberid,paymentcode",
+            "whereFieldNames": "modified#day#30", "whereConditions": "orderstatus[eq]5"}
+    df = load_source(spark, sf001, spec, "2026-07-01", with_key=True)
+    assert df.columns == ["id", "memberid", "paymentcode"]
+    assert df.count() <= load_source(spark, sf001, {**spec, "whereConditions": ""}, "2026-07-01").count()
