@@ -72,3 +72,26 @@ def checkpointed(spark: SparkSession, df):
     """
     ensure_checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized to the input, for a job reading ``input_bytes``
+    on ``cores`` executor cores.
+
+    * Scans split files into ~``partition_bytes`` partitions.
+    * The first shuffle gets enough partitions for ~``partition_bytes`` each
+      (at least two waves of tasks); adaptive execution then coalesces small
+      ones and splits skewed join partitions at run time.
+    * Broadcasts stay at Spark's default size limit; the library broadcasts
+      only tables whose row count it has checked.
+    """
+    shuffle_parts = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_parts),
+        "spark.sql.session.timeZone": "UTC",
+    }
