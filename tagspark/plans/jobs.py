@@ -362,9 +362,7 @@ def index_goods_categories(spark, data_dir, max_categories: int = 30) -> DataFra
 
 def fit_goods_tree(spark, data_dir, impurity: str = "gini", seed: int = 42) -> DataFrame:
     """Fit the line classifier on ~80% of lines; predictions and test flags."""
-    lines = checkpointed(spark, _encoded_labelled_lines(spark, data_dir).withColumn(
-        "in_test", models.split_flag(F.col("id"), seed)
-    ))
+    lines = checkpointed(spark, models.with_holdout(_encoded_labelled_lines(spark, data_dir), "id", seed=seed))
     model = ml.fit_tree(lines.where(~F.col("in_test")), models.GOODS_FEATURES, "label", impurity)
     ml.save_model_version(spark, f"{output_root(spark, data_dir)}/models/goods_tree", model)
     pred = ml.predict_tree(model, lines, models.GOODS_FEATURES)
@@ -518,8 +516,8 @@ def tune_kmeans_iterations(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 7, see
 def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_iter: int = 10,
                         seed: int = 31) -> DataFrame:
     """Activity clustering fit on ~80% of visitors, cost on the held-out 20%."""
-    scores = checkpointed(spark, models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of).withColumn(
-        "_test", models.split_flag(F.col("uid"), seed)
+    scores = checkpointed(spark, models.with_holdout(
+        models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of), "uid", "_test", seed=seed
     ))
     train = scores.where(~F.col("_test"))
     test = scores.where(F.col("_test"))

@@ -237,16 +237,28 @@ def buyer_lines(lines, orders, colors, types) -> DataFrame:
     )
 
 
-def split_flag(key, seed: int = 42, test_percent: int = 20):
-    """True for about ``test_percent`` percent of keys: a seeded hash of the key."""
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(100)) < test_percent
+def with_holdout(df: DataFrame, key: str, flag: str = "in_test", fraction: float = 0.2,
+                 seed: int = 42) -> DataFrame:
+    """Add a boolean ``flag`` marking about ``fraction`` of the rows as held out.
+
+    The choice is a deterministic function of the key: rows whose seeded
+    64-bit hash falls below the hash's ``fraction`` quantile.  The quantile
+    comes from Spark's distributed quantile summary (0.1% rank error), so the
+    held-out share stays within a fraction of a percent of the target even on
+    a few hundred rows, where a plain hash bucket would wander by chance.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed)))
+    cut = hashed.approxQuantile("_h", [fraction], 0.001)
+    if not cut:
+        return hashed.withColumn(flag, F.lit(False)).drop("_h")
+    return hashed.withColumn(flag, F.col("_h") < F.lit(int(cut[0]))).drop("_h")
 
 
 def tune_tree(lines: DataFrame, impurities=("gini", "entropy"), seed: int = 42):
     """Train each impurity on the same 80 percent, score on the same 20 percent.
     Returns (rows of (impurity, accuracy, chosen), chosen impurity); the higher
     accuracy wins, the first listed on a tie."""
-    flagged = lines.withColumn("_test", split_flag(F.col("id"), seed))
+    flagged = with_holdout(lines, "id", "_test", seed=seed)
     train = flagged.where(~F.col("_test"))
     test = flagged.where(F.col("_test"))
     results = []
