@@ -17,6 +17,9 @@ Design
 * Index: the base index (built once from the stored profiles) minus every
   user with an applied change, plus the postings of each user's latest put;
   published partitioned by tag_id.
+* Compaction: ``compact`` folds the committed batches into a new base index
+  and a per-user seq table, so the state a batch reads stays proportional to
+  the users, not to the history of changes.
 """
 
 from __future__ import annotations
@@ -34,8 +37,25 @@ CHANGE_SCHEMA = (
 )
 
 
-def _applied(spark: SparkSession, state_root: str) -> DataFrame | None:
-    commits = list_dirs(spark, f"{state_root}/commits")
+def _batch_id(name: str) -> int:
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def latest_compaction(spark: SparkSession, state_root: str) -> tuple[int, str] | None:
+    """(last folded batch id, folder) of the newest complete compaction."""
+    done = [
+        n for n in list_dirs(spark, f"{state_root}/compactions")
+        if path_exists(spark, f"{state_root}/compactions/{n}/done/_SUCCESS")
+    ]
+    if not done:
+        return None
+    name = max(done, key=_batch_id)
+    return _batch_id(name), f"{state_root}/compactions/{name}"
+
+
+def _applied(spark: SparkSession, state_root: str, after: int = -1) -> DataFrame | None:
+    """Applied changes of committed batches with an id above ``after``."""
+    commits = [c for c in list_dirs(spark, f"{state_root}/commits") if _batch_id(c) > after]
     if not commits:
         return None
     folders = [
@@ -45,12 +65,29 @@ def _applied(spark: SparkSession, state_root: str) -> DataFrame | None:
     return spark.read.parquet(*folders)
 
 
+def _state(spark: SparkSession, state_root: str):
+    """(base index, folded seq table or None, applied changes since the fold)."""
+    comp = latest_compaction(spark, state_root)
+    if comp is None:
+        base = spark.read.parquet(f"{state_root}/base").select("tag_id", "uid")
+        return base, None, _applied(spark, state_root)
+    last, folder = comp
+    base = spark.read.parquet(f"{folder}/index").select("tag_id", "uid")
+    return base, spark.read.parquet(f"{folder}/seq"), _applied(spark, state_root, last)
+
+
 def last_applied_seq(spark: SparkSession, state_root: str) -> DataFrame | None:
     """(uid, last_seq): the highest applied seq per user."""
-    applied = _applied(spark, state_root)
-    if applied is None:
+    _, folded, applied = _state(spark, state_root)
+    parts = [d.select("uid", F.col("seq").alias("last_seq")) for d in (applied,) if d is not None]
+    if folded is not None:
+        parts.append(folded.select("uid", "last_seq"))
+    if not parts:
         return None
-    return applied.groupBy("uid").agg(F.max("seq").alias("last_seq"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("uid").agg(F.max("last_seq").alias("last_seq"))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
@@ -70,9 +107,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
 
 
 def current_index(spark: SparkSession, state_root: str) -> DataFrame:
-    """Base index with every applied change folded in."""
-    base = spark.read.parquet(f"{state_root}/base").select("tag_id", "uid")
-    applied = _applied(spark, state_root)
+    """The latest base index with every later applied change folded in."""
+    base, _, applied = _state(spark, state_root)
     if applied is None:
         return base
     latest = applied.groupBy("uid").agg(F.max(F.struct("seq", "op", "tag_ids")).alias("_c")).select(
@@ -83,6 +119,25 @@ def current_index(spark: SparkSession, state_root: str) -> DataFrame:
     return kept.unionByName(puts.select("tag_id", "uid"))
 
 
+def compact(spark: SparkSession, state_root: str) -> str | None:
+    """Fold every committed batch into a new base index and seq table, so later
+    batches read only the changes applied after it.  Readers use the newest
+    compaction whose ``done`` marker exists; nothing is deleted."""
+    commits = list_dirs(spark, f"{state_root}/commits")
+    if not commits:
+        return None
+    last = max(_batch_id(c) for c in commits)
+    comp = latest_compaction(spark, state_root)
+    if comp is not None and comp[0] >= last:
+        return comp[1]
+    folder = f"{state_root}/compactions/batch={last:012d}-{uuid.uuid4().hex[:8]}"
+    current_index(spark, state_root).write.parquet(f"{folder}/index")
+    seq = last_applied_seq(spark, state_root)
+    seq.write.parquet(f"{folder}/seq")
+    spark.createDataFrame([(last,)], "batch bigint").write.parquet(f"{folder}/done")
+    return folder
+
+
 def run_index_stream(
     spark: SparkSession,
     profile: DataFrame,
@@ -90,9 +145,11 @@ def run_index_stream(
     state_root: str,
     changes_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_after: bool = True,
 ) -> DataFrame:
     """Run the change stream until all available changes are applied; publish
-    and return the index.  Calling it again resumes from the checkpoint."""
+    and return the index.  Calling it again resumes from the checkpoint.
+    ``compact_after`` folds the applied batches into a new base at the end."""
     if not path_exists(spark, f"{state_root}/base/_SUCCESS"):
         build_index(profile).write.mode("errorifexists").parquet(f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
@@ -108,6 +165,8 @@ def run_index_stream(
         .start()
     )
     query.awaitTermination()
+    if compact_after:
+        compact(spark, state_root)
     path = write_snapshot(current_index(spark, state_root), f"{state_root}/index",
                           partition_by=["tag_id"], sort_within=["tag_id", "uid"])
     return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
