@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -161,3 +163,60 @@ def test_stream_index_any_batching_and_restart(spark, sf001):
     out = run_index_stream(spark, profile, f"{staging}/*", state, max_files_per_trigger=2)
     got = sorted(tuple(r) for r in out.collect())
     assert got == expected
+
+
+def test_als_rmse_matches_factor_products(spark, sf001):
+    import math
+
+    from tagspark.operators.recommend import fit_recommender, training_rmse
+
+    ratings = jobs.implicit_view_ratings(spark, sf001)
+    model, mapping = fit_recommender(spark, ratings)
+    assert mapping is None
+    users = {r.id: r.features for r in model.userFactors.collect()}
+    items = {r.id: r.features for r in model.itemFactors.collect()}
+    sq, n = 0.0, 0
+    for r in ratings.collect():
+        pred = sum(a * b for a, b in zip(users[r.uid], items[r.item_id]))
+        sq += (pred - r.rating) ** 2
+        n += 1
+    assert training_rmse(model, mapping, ratings) == pytest.approx(math.sqrt(sq / n), rel=1e-5)
+    out = jobs.als_training_rmse(spark, sf001).collect()[0]
+    assert out.ratings == n and out.rmse > 0
+
+
+def test_kmeans_holdout_split_and_cost(spark, sf001):
+    from tagspark.operators import ml
+
+    row = jobs.kmeans_holdout_cost(spark, sf001).collect()[0]
+    total = row.train_users + row.test_users
+    assert total == jobs.rfe_scores(spark, sf001).count()
+    assert 0.18 <= row.test_users / total <= 0.22
+    assert row.train_cost >= 0 and row.test_cost >= 0
+    scores = jobs.rfe_scores(spark, sf001)
+    model = ml.fit_kmeans(scores, models.RFE_COLS, 4, 10, 31)
+    centres = ml.centres_of(model)
+    brute = sum(
+        min(sum((r[c] - cc[i]) ** 2 for i, c in enumerate(models.RFE_COLS)) for cc in centres)
+        for r in scores.collect()
+    )
+    assert ml.kmeans_cost(model, scores, models.RFE_COLS) == pytest.approx(brute, rel=1e-9)
+
+
+def test_full_batch_replaces_each_assigned_family(spark, sf001):
+    profile = {r.uid: set(r.tag_ids) for r in jobs.run_all_tag_models(spark, sf001).collect()}
+    cat = read_table(spark, sf001, "tag_catalog")
+    for family, job in ((models.CUSTOMER_VALUE, jobs.tag_customer_value), (models.GENDER, jobs.tag_gender)):
+        members = {r.id for r in cat.where(F.col("pid") == family).select("id").collect()}
+        for r in job(spark, sf001).collect():
+            assert profile[r.uid] & members == {r.tag_id}
+
+
+def test_cluster_settings_scale_with_input():
+    from tagspark.session import cluster_settings
+
+    small = cluster_settings(10 << 30, 64)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
