@@ -106,29 +106,25 @@ def catalog_rule_check(catalog: DataFrame) -> DataFrame:
     orphan = leaves.join(F.broadcast(business), "pid", "left_anti").select(
         "tag_id", F.lit("orphan").alias("problem")
     )
-    a, b = leaves.alias("a"), leaves.alias("b")
+    # a rule text shared by two children of one parent
+    same_rule = Window.partitionBy("pid", "rule")
     duplicate = (
-        a.join(
-            b,
-            (F.col("a.pid") == F.col("b.pid"))
-            & (F.col("a.rule") == F.col("b.rule"))
-            & (F.col("a.tag_id") != F.col("b.tag_id")),
-        )
-        .select(F.col("a.tag_id").alias("tag_id"), F.lit("duplicate_rule").alias("problem"))
-        .distinct()
+        leaves.where(F.col("rule").isNotNull())
+        .withColumn("_n", F.count("*").over(same_rule))
+        .where(F.col("_n") > 1)
+        .select("tag_id", F.lit("duplicate_rule").alias("problem"))
     )
+    # sorted by lo within a parent, a range meets another one exactly when it
+    # starts at or before the largest hi seen so far, or the next range starts
+    # at or before its own hi - no pairs of siblings are formed
     ranges = range_rules(leaves).join(leaves.select("tag_id", "pid"), "tag_id")
-    ra, rb = ranges.alias("a"), ranges.alias("b")
+    by_lo = Window.partitionBy("pid").orderBy("lo", "hi", "tag_id")
+    before = by_lo.rowsBetween(Window.unboundedPreceding, -1)
     overlap = (
-        ra.join(
-            rb,
-            (F.col("a.pid") == F.col("b.pid"))
-            & (F.col("a.tag_id") != F.col("b.tag_id"))
-            & (F.col("a.lo") <= F.col("b.hi"))
-            & (F.col("b.lo") <= F.col("a.hi")),
-        )
-        .select(F.col("a.tag_id").alias("tag_id"), F.lit("overlap").alias("problem"))
-        .distinct()
+        ranges.withColumn("_max_hi_before", F.max("hi").over(before))
+        .withColumn("_next_lo", F.lead("lo").over(by_lo))
+        .where((F.col("lo") <= F.col("_max_hi_before")) | (F.col("_next_lo") <= F.col("hi")))
+        .select("tag_id", F.lit("overlap").alias("problem"))
     )
     specs = parse_source_specs(catalog).where(F.col("spec_key") == "inType")
     no_source = (
