@@ -139,6 +139,49 @@ def psm_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
+def buyer_order_metrics(orders: DataFrame, as_of) -> DataFrame:
+    """Every per-buyer order metric in one pass: uid, days (also recency),
+    last_finish, frequency (= ton), monetary, tdon, tda, tra, psm.
+
+    The consume-cycle, customer-value and price-sensitivity models all
+    aggregate the same distinct orders per buyer; a batch that runs them
+    together reads and shuffles the orders once instead of three times.  Each
+    column equals the one of ``days_since_last``, ``rfm_metrics`` and
+    ``psm_metrics``.
+    """
+    o = once_per_id(
+        orders.where(F.col("memberid").isNotNull()),
+        "id",
+        ["memberid", "orderamount", "couponcodevalue", "finishtime"],
+    ).withColumn("_coupon", F.coalesce(F.col("couponcodevalue"), F.lit(0).cast("decimal(10,2)")))
+    agg = o.groupBy(F.col("memberid").alias("uid")).agg(
+        F.max("finishtime").alias("_last"),
+        F.count("*").alias("frequency"),
+        F.sum("orderamount").alias("monetary"),
+        F.count_if(F.col("_coupon") != 0).alias("tdon"),
+        F.sum("_coupon").alias("tda"),
+        F.sum(F.col("orderamount") + F.col("_coupon")).alias("tra"),
+    )
+    ton, tdon = F.col("frequency").cast("double"), F.col("tdon").cast("double")
+    tda, tra = F.col("tda").cast("double"), F.col("tra").cast("double")
+    defined = (F.col("tdon") != 0) & (F.col("tra") != 0) & (F.col("frequency") != 0)
+    score = tdon / ton + tda / tra + (tda / tdon) / (tra / ton)
+    days = days_until(as_of, utc_date_of_epoch(F.col("_last")))
+    return agg.select(
+        "uid",
+        F.timestamp_seconds("_last").alias("last_finish"),
+        days.alias("days"),
+        days.alias("recency"),
+        "frequency",
+        F.col("monetary").cast("decimal(22,2)").alias("monetary"),
+        F.col("frequency").alias("ton"),
+        "tdon",
+        F.col("tda").cast("decimal(20,2)").alias("tda"),
+        F.col("tra").cast("decimal(23,2)").alias("tra"),
+        F.when(defined, score).otherwise(F.lit(1e-12)).alias("psm"),
+    )
+
+
 def most_frequent(df: DataFrame, uid: str, field: str, distinct_key: str) -> DataFrame:
     """Each user's most frequent value of ``field`` with its count.
 

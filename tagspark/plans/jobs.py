@@ -117,14 +117,26 @@ def catalog(spark, data_dir) -> DataFrame:
 
 
 def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEFAULT_AS_OF,
-                      cat: DataFrame | TagCatalog | None = None) -> DataFrame:
-    """Run one tag model from its catalog family and source spec: (uid, tag_id)."""
+                      cat: DataFrame | TagCatalog | None = None,
+                      buyers: DataFrame | None = None) -> DataFrame:
+    """Run one tag model from its catalog family and source spec: (uid, tag_id).
+
+    ``buyers`` (from ``shared_buyer_metrics``) lets the order-based models of a
+    batch share one aggregation of the orders."""
     if not isinstance(cat, TagCatalog):
         cat = TagCatalog(spark, cat if cat is not None else catalog(spark, data_dir))
-    spec = cat.spec(tag_id)
     children = cat.children(tag_id)
-    src = load_source(spark, data_dir, spec, as_of, with_key=True)
     root = output_root(spark, data_dir)
+    if buyers is not None and tag_id in BUYER_METRIC_MODELS:
+        if tag_id == models.CONSUME_CYCLE:
+            return models.consume_cycle_from_days(buyers, children, checked=True)
+        if tag_id == models.CUSTOMER_VALUE:
+            return models.customer_value_from_scores(
+                spark, models.rfm_scores_from_metrics(buyers), children, f"{root}/models/customer_value"
+            )
+        return models.price_sensitivity_from_psm(spark, buyers, children, f"{root}/models/price_sensitivity")
+    spec = cat.spec(tag_id)
+    src = load_source(spark, data_dir, spec, as_of, with_key=True)
     if tag_id in models.RULE_FIELDS:
         return models.code_match(src, children, models.RULE_FIELDS[tag_id], checked=True)
     if tag_id == models.AGE_RANGE:
@@ -147,6 +159,28 @@ def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEF
     raise ValueError(f"no tag model for business tag {tag_id}")
 
 
+# Order-based models whose per-buyer metrics come from one aggregation.
+BUYER_METRIC_MODELS = (models.CONSUME_CYCLE, models.CUSTOMER_VALUE, models.PRICE_SENSITIVITY)
+
+
+def shared_buyer_metrics(spark: SparkSession, data_dir: str, tag_ids, as_of, cat: TagCatalog) -> DataFrame | None:
+    """Per-buyer order metrics computed once for the order-based models of a
+    batch, when at least two of them read the same unfiltered orders table;
+    checkpointed, so every model reads the result instead of the orders."""
+    wanted = [t for t in tag_ids if t in BUYER_METRIC_MODELS]
+    if len(wanted) < 2:
+        return None
+    specs = [cat.spec(t) for t in wanted]
+    tables = {(s.get("inType", "").lower(), s.get("hbaseTable")) for s in specs}
+    if len(tables) != 1 or any(s.get("whereFieldNames") or s.get("whereConditions") for s in specs):
+        return None
+    in_type, table = next(iter(tables))
+    if in_type != "hbase" or not table:
+        return None
+    orders = _t(spark, data_dir, table)
+    return checkpointed(spark, metric_ops.buyer_order_metrics(orders, as_of))
+
+
 def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
     family, publish the snapshot and return the assignments."""

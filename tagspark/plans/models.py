@@ -76,8 +76,13 @@ def age_range(members: DataFrame, children: DataFrame, checked: bool = False) ->
 
 def consume_cycle(orders: DataFrame, children: DataFrame, as_of, checked: bool = False) -> DataFrame:
     """Days since the latest finished order against day ranges."""
-    days = days_since_last(orders, as_of).where(F.col("days").isNotNull())
-    return range_tag(days, "uid", "days", children, checked=checked)
+    return consume_cycle_from_days(days_since_last(orders, as_of), children, checked)
+
+
+def consume_cycle_from_days(days: DataFrame, children: DataFrame, checked: bool = False) -> DataFrame:
+    """Consume-cycle tags from per-buyer (uid, days)."""
+    known = days.select("uid", "days").where(F.col("days").isNotNull())
+    return range_tag(known, "uid", "days", children, checked=checked)
 
 
 def pay_type(orders: DataFrame, children: DataFrame, checked: bool = False) -> DataFrame:
@@ -89,7 +94,12 @@ def pay_type(orders: DataFrame, children: DataFrame, checked: bool = False) -> D
 # ---------------------------------------------------------------- score triples
 
 def rfm_scores(orders: DataFrame, as_of) -> DataFrame:
-    m = rfm_metrics(orders, as_of).where(F.col("recency").isNotNull())
+    return rfm_scores_from_metrics(rfm_metrics(orders, as_of))
+
+
+def rfm_scores_from_metrics(metrics: DataFrame) -> DataFrame:
+    """RFM scores of buyers with a recency, from (uid, recency, frequency, monetary)."""
+    m = metrics.where(F.col("recency").isNotNull())
     return m.select(
         "uid",
         band_score(F.col("recency"), RFM_RECENCY_CUTS, descending=True).alias("r_score"),
@@ -197,7 +207,11 @@ def clustered_tags(
 
 def customer_value(spark, orders, children, as_of, model_base=None, k=7, seed=31) -> DataFrame:
     """RFM score triples in k ranked clusters (best of max_iter 5, 10, 20)."""
-    scores = rfm_scores(orders, as_of)
+    return customer_value_from_scores(spark, rfm_scores(orders, as_of), children, model_base, k, seed)
+
+
+def customer_value_from_scores(spark, scores, children, model_base=None, k=7, seed=31) -> DataFrame:
+    """Customer-value tags from per-buyer RFM scores."""
     return clustered_tags(
         spark, scores, RFM_COLS, children, model_base,
         lambda f: tune_kmeans(f, RFM_COLS, k, seed=seed)[0],
@@ -215,7 +229,12 @@ def activity(spark, logs, children, as_of, model_base=None, k=4, max_iter=10, se
 
 def price_sensitivity(spark, orders, children, model_base=None, k=5, max_iter=10, seed=31) -> DataFrame:
     """Price-sensitivity score in k clusters, ranked from most sensitive."""
-    psm = psm_metrics(orders).select("uid", "psm")
+    return price_sensitivity_from_psm(spark, psm_metrics(orders), children, model_base, k, max_iter, seed)
+
+
+def price_sensitivity_from_psm(spark, metrics, children, model_base=None, k=5, max_iter=10, seed=31) -> DataFrame:
+    """Price-sensitivity tags from per-buyer (uid, psm)."""
+    psm = metrics.select("uid", "psm")
     return clustered_tags(
         spark, psm, PSM_COLS, children, model_base,
         lambda f: ml.fit_kmeans(f, PSM_COLS, k, max_iter, seed),

@@ -251,3 +251,17 @@ def test_loader_errors_and_fields(spark, sf001):
     df = load_source(spark, sf001, spec, "2026-07-01", with_key=True)
     assert df.columns == ["id", "memberid", "paymentcode"]
     assert df.count() <= load_source(spark, sf001, {**spec, "whereConditions": ""}, "2026-07-01").count()
+
+
+def test_buyer_order_metrics_equal_separate_metrics(spark, sf001):
+    from tagspark.operators.metrics import buyer_order_metrics, rfm_metrics
+
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    fused = buyer_order_metrics(orders, "2026-07-01")
+    cols = {
+        ("uid", "last_finish", "days"): days_since_last(orders, "2026-07-01"),
+        ("uid", "recency", "frequency", "monetary"): rfm_metrics(orders, "2026-07-01"),
+        ("uid", "ton", "tdon", "tda", "tra", "psm"): psm_metrics(orders),
+    }
+    for names, separate in cols.items():
+        assert rows(fused, *names) == rows(separate, *names)
