@@ -49,6 +49,30 @@ def match_tag(
     return out.select("uid", "tag_id")
 
 
+def match_tags_many(df: DataFrame, uid: str, fields: dict[int, str], rules: DataFrame) -> DataFrame:
+    """Several exact-code models over one table in one pass.
+
+    ``fields`` maps a business tag to the column its rules match; ``rules``
+    holds (family, tag_id, rule) for all of them (bounded by the catalog).
+    The row is unpivoted to (uid, family, value) and joined once against the
+    broadcast rules on (family, value), so the table is scanned once however
+    many families are tagged.  Returns (uid, tag_id, family).
+    """
+    ids = sorted(fields)
+    stacked = df.select(
+        F.col(uid).alias("uid"),
+        F.explode(F.array(*[
+            F.struct(F.lit(f).cast("bigint").alias("family"), F.col(fields[f]).cast("string").alias("_value"))
+            for f in ids
+        ])).alias("_c"),
+    ).select("uid", "_c.family", "_c._value").where(F.col("_value").isNotNull())
+    r = F.broadcast(rules.select(
+        F.col("family").cast("bigint").alias("family"), F.col("tag_id").cast("bigint").alias("tag_id"),
+        F.col("rule").alias("_value"),
+    ))
+    return stacked.join(r, ["family", "_value"]).select("uid", "tag_id", "family")
+
+
 def check_no_overlap(ranges: DataFrame) -> None:
     """Raise when two closed ranges of one family meet (a few rows collected)."""
     rows = sorted((r["lo"], r["hi"], r["tag_id"]) for r in ranges.collect())

@@ -74,7 +74,8 @@ from tagspark.sources.catalog import (
     tag_family,
     value_tags,
 )
-from tagspark.sources.loader import load_source
+from tagspark.operators.matching import match_tags_many
+from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.snapshots import read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ingest_tsv
@@ -181,6 +182,26 @@ def shared_buyer_metrics(spark: SparkSession, data_dir: str, tag_ids, as_of, cat
     return checkpointed(spark, metric_ops.buyer_order_metrics(orders, as_of))
 
 
+def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
+                            cat: TagCatalog) -> tuple[DataFrame | None, tuple]:
+    """Exact-code models of a batch whose specs read the same unfiltered keyed
+    table, run as one scan and one broadcast join.  Returns (assignments with
+    family, the business tags covered)."""
+    wanted = [t for t in tag_ids if t in models.RULE_FIELDS]
+    if len(wanted) < 2:
+        return None, ()
+    specs = [cat.spec(t) for t in wanted]
+    tables = {(s.get("inType", "").lower(), s.get("hbaseTable")) for s in specs}
+    if len(tables) != 1 or any(s.get("whereFieldNames") or s.get("whereConditions") for s in specs):
+        return None, ()
+    in_type, table = next(iter(tables))
+    if in_type != "hbase" or not table:
+        return None, ()
+    source = _t(spark, data_dir, table)
+    fields = {t: models.RULE_FIELDS[t] for t in wanted}
+    return match_tags_many(source, KEYED_ROW_KEY, fields, cat.family_rules(wanted)), tuple(wanted)
+
+
 def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
     family, publish the snapshot and return the assignments."""

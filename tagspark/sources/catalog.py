@@ -169,6 +169,12 @@ class TagCatalog:
     def family_ids(self, tag_id: int) -> list[int]:
         return sorted(r["id"] for r in self.rows if r["pid"] == tag_id)
 
+    def family_rules(self, tag_ids) -> DataFrame:
+        """(family, tag_id, rule) of several business tags (a local relation)."""
+        wanted = set(tag_ids)
+        rows = [(r["pid"], r["id"], r["rule"]) for r in self.rows if r["pid"] in wanted]
+        return self.spark.createDataFrame(rows, "family bigint, tag_id bigint, rule string")
+
     def children(self, tag_id: int) -> DataFrame:
         """Value tags of a business tag (tag_id, name, rule), broadcast-hinted:
         their row count is known on the driver."""

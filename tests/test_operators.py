@@ -265,3 +265,21 @@ def test_buyer_order_metrics_equal_separate_metrics(spark, sf001):
     }
     for names, separate in cols.items():
         assert rows(fused, *names) == rows(separate, *names)
+
+
+def test_match_tags_many_equals_single_matches(spark):
+    from tagspark.operators.matching import match_tags_many
+
+    members = spark.createDataFrame(
+        [(1, "1", "3"), (2, " 2", "5"), (3, None, "7"), (4, "2", None)], "id bigint, gender string, job string"
+    )
+    rules = spark.createDataFrame(
+        [(318, 319, "1"), (318, 320, "2")] + [(321, 322 + i, str(i + 1)) for i in range(6)],
+        "family bigint, tag_id bigint, rule string",
+    )
+    many = rows(match_tags_many(members, "id", {318: "gender", 321: "job"}, rules), "uid", "tag_id", "family")
+    single = []
+    for fam, field in ((318, "gender"), (321, "job")):
+        fam_rules = rules.where(F.col("family") == fam)
+        single += [(u, t, fam) for u, t in rows(match_tag(members, "id", field, fam_rules), "uid", "tag_id")]
+    assert many == sorted(single) == [(1, 319, 318), (1, 324, 321), (2, 326, 321), (4, 320, 318)]
