@@ -39,7 +39,6 @@ from tagspark.operators.metrics import (
 )
 from tagspark.operators import metrics as metric_ops
 from tagspark.operators.profiles import (
-    apply_changes,
     approx_tag_coverage,
     audience,
     build_index,
@@ -57,7 +56,6 @@ from tagspark.operators.profiles import (
 from tagspark.operators.recommend import (
     export_recommendations,
     fit_recommender,
-    load_recommender,
     recommend_for_items,
     recommend_for_users,
     training_rmse,
