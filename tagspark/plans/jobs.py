@@ -328,8 +328,8 @@ def product_view_leaders(spark, data_dir, n: int = 10) -> DataFrame:
         F.count_distinct("uid").alias("viewers"), F.count("*").alias("views")
     )
     order = [F.desc("viewers"), F.desc("views"), F.asc("item_id")]
-    # orderBy + limit is a per-task top-n merged on the driver side of the
-    # plan (TakeOrderedAndProject): only n rows per task move
+    # orderBy + limit plans a top-n per task and merges only those n rows per
+    # task (TakeOrderedAndProject); the per-item counts never move whole
     top = per_item.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "item_id", "viewers", "views")
