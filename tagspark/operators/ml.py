@@ -270,12 +270,15 @@ def int_ids(spark: SparkSession, df: DataFrame, col: str) -> tuple[DataFrame, Da
 
 # ---------------------------------------------------------------- saved models
 
-def latest_model_dir(spark: SparkSession, base: str) -> str | None:
-    """Newest complete saved-model version under ``base`` (its ``done`` marker
-    table is written last)."""
+def latest_model_dir(spark: SparkSession, base: str, tables: tuple[str, ...] = ()) -> str | None:
+    """Newest complete saved-model version under ``base``: its ``done`` marker
+    (written last) and every side table in ``tables`` exist."""
     for name in reversed(list_dirs(spark, base)):
-        if name.startswith("v") and path_exists(spark, f"{base}/{name}/done/_SUCCESS"):
-            return f"{base}/{name}"
+        path = f"{base}/{name}"
+        if not name.startswith("v") or not path_exists(spark, f"{path}/done/_SUCCESS"):
+            continue
+        if all(path_exists(spark, f"{path}/{t}/_SUCCESS") for t in tables):
+            return path
     return None
 
 

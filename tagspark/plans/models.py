@@ -163,7 +163,7 @@ def load_or_fit_clusters(
     mean of its own group even when the limit stopped the fit early.
     """
     if model_base:
-        saved = ml.latest_model_dir(spark, model_base)
+        saved = ml.latest_model_dir(spark, model_base, ("centres", "ranks"))
         if saved:
             table = spark.read.parquet(f"{saved}/centres").orderBy("cluster").collect()
             centres = [list(r["centre"]) for r in table]

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators.profiles import build_index, last_changes
-from tagspark.sources.snapshots import list_dirs, path_exists, write_snapshot
+from tagspark.sources.snapshots import latest_snapshot, list_dirs, path_exists, write_snapshot
 
 CHANGE_SCHEMA = (
     "seq bigint, user_id bigint, op string, tag_ids string, change_time timestamp, arrived_at timestamp"
@@ -65,11 +65,15 @@ def _applied(spark: SparkSession, state_root: str, after: int = -1) -> DataFrame
     return spark.read.parquet(*folders)
 
 
+def _base_path(spark: SparkSession, state_root: str) -> str | None:
+    return latest_snapshot(spark, f"{state_root}/base")
+
+
 def _state(spark: SparkSession, state_root: str):
     """(base index, folded seq table or None, applied changes since the fold)."""
     comp = latest_compaction(spark, state_root)
     if comp is None:
-        base = spark.read.parquet(f"{state_root}/base").select("tag_id", "uid")
+        base = spark.read.parquet(_base_path(spark, state_root)).select("tag_id", "uid")
         return base, None, _applied(spark, state_root)
     last, folder = comp
     base = spark.read.parquet(f"{folder}/index").select("tag_id", "uid")
@@ -150,8 +154,8 @@ def run_index_stream(
     """Run the change stream until all available changes are applied; publish
     and return the index.  Calling it again resumes from the checkpoint.
     ``compact_after`` folds the applied batches into a new base at the end."""
-    if not path_exists(spark, f"{state_root}/base/_SUCCESS"):
-        build_index(profile).write.mode("errorifexists").parquet(f"{state_root}/base")
+    if _base_path(spark, state_root) is None:
+        write_snapshot(build_index(profile), f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
     if changes_glob:
         reader = reader.option("pathGlobFilter", changes_glob)
