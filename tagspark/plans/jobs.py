@@ -900,3 +900,21 @@ def profile_family_conflicts(spark, data_dir) -> DataFrame:
     held = postings.join(F.broadcast(leaves), "tag_id")
     per_family = held.groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("tag_ids"))
     return per_family.where(F.size("tag_ids") > 1)
+
+
+def recommendation_export(spark, data_dir, n: int = 5) -> DataFrame:
+    """Per user the recommended product ids and their scores as two
+    comma-joined lists in rank order, the exchange form other systems load."""
+    _, model, mapping = _recommender(spark, data_dir)
+    return export_recommendations(recommend_for_users(model, mapping, n))
+
+
+def audience_select_by_index(spark, data_dir, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+    """The audience query answered from the posting index instead of the
+    profiles: only the postings of the named tags are read (with the index
+    partitioned by tag, the other tags' files are pruned)."""
+    from tagspark.operators.profiles import audience_from_index
+
+    path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
+    index = spark.read.parquet(path)
+    return audience_from_index(index, all_of, any_of, none_of)

@@ -220,3 +220,20 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_recommendation_export_round_trip(spark, sf001):
+    from tagspark.operators.recommend import export_recommendations, fit_recommender, recommend_for_users
+
+    ratings = jobs.implicit_view_ratings(spark, sf001)
+    model, mapping = fit_recommender(spark, ratings)
+    recs = recommend_for_users(model, mapping, 5)
+    exported = {r.uid: r for r in export_recommendations(recs).collect()}
+    by_user = {}
+    for r in recs.collect():
+        by_user.setdefault(r.uid, []).append(r)
+    assert set(exported) == set(by_user)
+    for uid, rs in by_user.items():
+        rs.sort(key=lambda r: r.rank)
+        assert exported[uid].item_ids.split(",") == [str(r.item_id) for r in rs]
+        assert [float(x) for x in exported[uid].scores.split(",")] == pytest.approx([r.score for r in rs])
