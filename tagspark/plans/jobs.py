@@ -657,9 +657,14 @@ def index_path(spark, data_dir) -> str:
 
 
 def write_index(index: DataFrame, base: str) -> str:
-    """Write the posting index partitioned by tag_id (rows sorted within each
-    task, so a task keeps one open file at a time)."""
-    return write_snapshot(index, base, partition_by=["tag_id"], sort_within=["tag_id", "uid"])
+    """Write the posting index partitioned by tag_id.
+
+    Postings are range-partitioned on (tag_id, uid) first: each task then
+    holds a contiguous slice of one or two tags, so the folder of a tag gets a
+    few large files sorted by user instead of one small file per task, and a
+    tag held by a third of the users is spread over many tasks by uid."""
+    ranged = index.repartitionByRange("tag_id", "uid")
+    return write_snapshot(ranged, base, partition_by=["tag_id"], sort_within=["tag_id", "uid"])
 
 
 def build_tag_index(spark, data_dir) -> DataFrame:

@@ -171,6 +171,34 @@ def run_index_stream(
     query.awaitTermination()
     if compact_after:
         compact(spark, state_root)
-    path = write_snapshot(current_index(spark, state_root), f"{state_root}/index",
-                          partition_by=["tag_id"], sort_within=["tag_id", "uid"])
+    index = current_index(spark, state_root).repartitionByRange("tag_id", "uid")
+    path = write_snapshot(index, f"{state_root}/index", partition_by=["tag_id"], sort_within=["tag_id", "uid"])
     return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
+
+
+def start_index_stream(
+    spark: SparkSession,
+    profile: DataFrame,
+    changes_dir: str,
+    state_root: str,
+    every: str = "1 minute",
+    changes_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Start the change stream as a long-running query (one micro-batch every
+    ``every``) and return the StreamingQuery; ``current_index`` reads the
+    index at any time and ``compact`` folds the applied batches."""
+    if _base_path(spark, state_root) is None:
+        write_snapshot(build_index(profile), f"{state_root}/base")
+    reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
+    if changes_glob:
+        reader = reader.option("pathGlobFilter", changes_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (
+        reader.load(changes_dir)
+        .writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
+        .option("checkpointLocation", f"{state_root}/checkpoint")
+        .trigger(processingTime=every)
+        .start()
+    )

@@ -283,3 +283,11 @@ def test_match_tags_many_equals_single_matches(spark):
         fam_rules = rules.where(F.col("family") == fam)
         single += [(u, t, fam) for u, t in rows(match_tag(members, "id", field, fam_rules), "uid", "tag_id")]
     assert many == sorted(single) == [(1, 319, 318), (1, 324, 321), (2, 326, 321), (4, 320, 318)]
+
+
+def test_sync_cells_twice_is_stable(spark, sf001):
+    members = spark.read.parquet(f"{sf001}/members.parquet")
+    updates = spark.read.parquet(f"{sf001}/member_updates.parquet")
+    once = sync_cells(to_cells(members, "id"), updates)
+    twice = sync_cells(once, updates)
+    assert rows(once, "row_key", "qualifier", "value") == rows(twice, "row_key", "qualifier", "value")
