@@ -291,3 +291,13 @@ def save_model_version(spark: SparkSession, base: str, model: PipelineModel,
         table.write.parquet(f"{path}/{name}")
     spark.createDataFrame([(1,)], "ok int").write.parquet(f"{path}/done")
     return path
+
+
+def cluster_features(df: DataFrame, k: int, max_iter: int = 20, seed: int = 31,
+                     features: str = "features") -> tuple[DataFrame, float]:
+    """Cluster rows of a vector column with k-means; returns (rows with
+    ``cluster``, within-cluster sum of squared distances).  For labelled
+    feature files such as LIBSVM input; ``cluster_crosstab`` then shows how
+    the clusters split the labels."""
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
+    return model.transform(df), float(model.summary.trainingCost)
