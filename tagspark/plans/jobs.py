@@ -162,22 +162,26 @@ def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEF
 BUYER_METRIC_MODELS = (models.CONSUME_CYCLE, models.CUSTOMER_VALUE, models.PRICE_SENSITIVITY)
 
 
+def _one_plain_table(cat: TagCatalog, tag_ids) -> str | None:
+    """The keyed table all these business tags read, when they read one table
+    with no lookback or conditions; else None."""
+    specs = [cat.spec(t) for t in tag_ids]
+    tables = {(s.get("inType", "").lower(), s.get("hbaseTable")) for s in specs}
+    if len(tables) != 1 or any(s.get("whereFieldNames") or s.get("whereConditions") for s in specs):
+        return None
+    in_type, table = next(iter(tables))
+    return table if in_type == "hbase" and table else None
+
+
 def shared_buyer_metrics(spark: SparkSession, data_dir: str, tag_ids, as_of, cat: TagCatalog) -> DataFrame | None:
     """Per-buyer order metrics computed once for the order-based models of a
     batch, when at least two of them read the same unfiltered orders table;
     checkpointed, so every model reads the result instead of the orders."""
     wanted = [t for t in tag_ids if t in BUYER_METRIC_MODELS]
-    if len(wanted) < 2:
-        return None
-    specs = [cat.spec(t) for t in wanted]
-    tables = {(s.get("inType", "").lower(), s.get("hbaseTable")) for s in specs}
-    if len(tables) != 1 or any(s.get("whereFieldNames") or s.get("whereConditions") for s in specs):
+    table = _one_plain_table(cat, wanted) if len(wanted) >= 2 else None
+    if table is None:
         return None
-    in_type, table = next(iter(tables))
-    if in_type != "hbase" or not table:
-        return None
-    orders = _t(spark, data_dir, table)
-    return checkpointed(spark, metric_ops.buyer_order_metrics(orders, as_of))
+    return checkpointed(spark, metric_ops.buyer_order_metrics(_t(spark, data_dir, table), as_of))
 
 
 def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
@@ -186,17 +190,11 @@ def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
     table, run as one scan and one broadcast join.  Returns (assignments with
     family, the business tags covered)."""
     wanted = [t for t in tag_ids if t in models.RULE_FIELDS]
-    if len(wanted) < 2:
-        return None, ()
-    specs = [cat.spec(t) for t in wanted]
-    tables = {(s.get("inType", "").lower(), s.get("hbaseTable")) for s in specs}
-    if len(tables) != 1 or any(s.get("whereFieldNames") or s.get("whereConditions") for s in specs):
+    table = _one_plain_table(cat, wanted) if len(wanted) >= 2 else None
+    if table is None:
         return None, ()
-    in_type, table = next(iter(tables))
-    if in_type != "hbase" or not table:
-        return None, ()
-    source = _t(spark, data_dir, table)
     fields = {t: models.RULE_FIELDS[t] for t in wanted}
+    source = _t(spark, data_dir, table)
     return match_tags_many(source, KEYED_ROW_KEY, fields, cat.family_rules(wanted)), tuple(wanted)
 
 
