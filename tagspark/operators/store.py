@@ -120,3 +120,13 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = "id", order: str =
 def reject_null_keys(updates: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Split updates into (accepted, rejected-with-NULL-key)."""
     return updates.where(F.col(key).isNotNull()), updates.where(F.col(key).isNull())
+
+
+def bulk_load(df: DataFrame, key: str, base: str) -> str:
+    """Write ``df`` as sorted cells (row_key, qualifier, value) in a new
+    version of the keyed table at ``base``; return the version's path.  The
+    global sort range-partitions the cells, so each output file holds one
+    contiguous, sorted key range - the layout a key-value store ingests."""
+    from tagspark.sources.snapshots import write_snapshot
+
+    return write_snapshot(sort_cells(to_cells(df, key)), base)

@@ -60,7 +60,7 @@ from tagspark.operators.recommend import (
     recommend_for_users,
     training_rmse,
 )
-from tagspark.operators.store import reject_null_keys, sort_cells, sync_cells, to_cells, upsert
+from tagspark.operators.store import bulk_load, reject_null_keys, sync_cells, to_cells, upsert
 from tagspark.plans import models
 from tagspark.session import checkpointed, workspace
 from tagspark.sources.catalog import (
@@ -814,8 +814,7 @@ def member_cells(spark, data_dir) -> DataFrame:
 
 def bulk_load_member_cells(spark, data_dir) -> DataFrame:
     """Members as key/qualifier/value cells sorted for a keyed store."""
-    path = write_snapshot(sort_cells(member_cells(spark, data_dir)),
-                          f"{output_root(spark, data_dir)}/member_cells")
+    path = bulk_load(_t(spark, data_dir, "members"), "id", f"{output_root(spark, data_dir)}/member_cells")
     return spark.read.parquet(path).orderBy("row_key", "qualifier")
 
 
