@@ -57,3 +57,12 @@ def test_no_python_udf(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in p
+
+
+def test_command_line_lists_and_runs_jobs(sf001, capsys, spark):
+    from tagspark.__main__ import job_names, main
+
+    names = job_names()
+    assert "run_all_tag_models" in names and "stored_profile" not in names
+    main(["tag_family_rules", sf001])
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "9"
