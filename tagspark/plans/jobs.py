@@ -76,7 +76,7 @@ from tagspark.operators.matching import match_tags_many
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.snapshots import read_latest, write_snapshot
 from tagspark.sources.tables import read_table
-from tagspark.sources.text import ingest_tsv
+from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv
 
 log = logging.getLogger(__name__)
 
@@ -360,16 +360,28 @@ def access_log_quality(spark, data_dir) -> DataFrame:
 
 def ingest_access_logs(spark, data_dir) -> DataFrame:
     """Parse raw log lines into the keyed eleven-field log table; quarantine
-    lines with the wrong field count; report the counts."""
+    lines with the wrong field count; report the counts.
+
+    The keyed table is written partitioned by the day of log_time (the text's
+    'yyyy-MM-dd' prefix; other text goes to the default partition), sorted by
+    id within each file, so date-bounded readers prune whole days."""
     lines = _t(spark, data_dir, "log_lines")
     rows, rejects = ingest_tsv(lines)
     root = output_root(spark, data_dir)
-    rows_path = write_snapshot(rows, f"{root}/access_logs_keyed", sort_within=["id"])
+    day = F.when(F.col("log_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring("log_time", 1, 10))
+    rows_path = write_snapshot(
+        rows.withColumn("log_date", day), f"{root}/access_logs_keyed",
+        partition_by=["log_date"], sort_within=["log_date", "id"],
+    )
     rejects_path = write_snapshot(rejects, f"{root}/quarantine/log_lines")
     n_rows = spark.read.parquet(rows_path).count()
     n_rejects = spark.read.parquet(rejects_path).count()
     log.info("ingested %d keyed log rows, quarantined %d lines", n_rows, n_rejects)
-    return spark.read.parquet(rows_path)
+    # partition values are read back as text, like the other fields
+    keyed = spark.read.option("basePath", rows_path).schema(
+        ", ".join(f"{f} string" for f in ACCESS_LOG_FIELDS) + ", log_date string"
+    ).parquet(rows_path)
+    return keyed.select(*ACCESS_LOG_FIELDS)
 
 
 # ---------------------------------------------------------------- order lines

@@ -1,4 +1,7 @@
-"""Small exact cases for the column functions, built from rows the tests write."""
+"""Small exact cases for the column functions, built from rows the tests write.
+
+URLs, codes, amounts and dates below are made up for the tests.
+"""
 
 from __future__ import annotations
 
