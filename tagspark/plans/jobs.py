@@ -100,8 +100,14 @@ def _t(spark, data_dir, name) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles of the data folder, parsed to sorted tag lists."""
+def stored_profile(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
+    """The stored profiles, parsed to sorted tag lists: the data folder's
+    tag_profiles table, or with ``published`` the newest profile snapshot a
+    previous run published (falling back to the table when there is none)."""
+    if published:
+        latest = read_latest(spark, f"{output_root(spark, data_dir)}/profiles")
+        if latest is not None:
+            return latest.select("uid", "tag_ids")
     return parse_profiles(_t(spark, data_dir, "tag_profiles"))
 
 
@@ -850,18 +856,20 @@ def upsert_members(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def run_rule_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All rule and statistics models, merged once into one profile snapshot."""
+def run_rule_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
+    """All rule and statistics models, merged once into one profile snapshot.
+    ``from_published`` merges into the newest published snapshot instead of
+    the tag_profiles table (for scheduled reruns)."""
     from tagspark.plans.batch import RULE_AND_STATISTICS, run_models
 
-    return run_models(spark, data_dir, RULE_AND_STATISTICS, as_of)
+    return run_models(spark, data_dir, RULE_AND_STATISTICS, as_of, from_published=from_published)
 
 
-def run_all_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_all_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """All twelve models: one profile snapshot and the recommendation table."""
     from tagspark.plans.batch import ALL_PROFILE_MODELS, run_models
 
-    profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of)
+    profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published)
     recommend_products(spark, data_dir)
     return profile
 

@@ -237,3 +237,9 @@ def test_recommendation_export_round_trip(spark, sf001):
         rs.sort(key=lambda r: r.rank)
         assert exported[uid].item_ids.split(",") == [str(r.item_id) for r in rs]
         assert [float(x) for x in exported[uid].scores.split(",")] == pytest.approx([r.score for r in rs])
+
+
+def test_rerun_from_published_snapshot_is_stable(spark, sf001):
+    first = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001).collect())
+    again = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001, from_published=True).collect())
+    assert first == again
