@@ -6,6 +6,6 @@ WITH last AS (
     GROUP BY memberid
 )
 SELECT uid,
-       to_timestamp(mx) AS last_finish,
+       timezone('UTC', to_timestamp(mx)) AS last_finish,
        CAST((DATE '2026-07-01' - DATE '1970-01-01') - floor(mx / 86400.0) AS INTEGER) AS days
 FROM last

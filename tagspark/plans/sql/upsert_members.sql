@@ -21,7 +21,8 @@ SELECT coalesce(m.id, p.id) AS id,
        coalesce(p.job, m.job) AS job,
        coalesce(p.politicalface, m.politicalface) AS politicalface,
        coalesce(p.nationality, m.nationality) AS nationality,
-       m.marriage, m.registertime, m.lastlogintime, m.money, m.source,
+       m.marriage, timezone('UTC', m.registertime) AS registertime,
+       timezone('UTC', m.lastlogintime) AS lastlogintime, m.money, m.source,
        coalesce(p.is_blacklist, m.is_blacklist) AS is_blacklist,
-       coalesce(p.modified, m.modified) AS modified
+       timezone('UTC', coalesce(p.modified, m.modified)) AS modified
 FROM members m FULL JOIN per p ON p.id = m.id
