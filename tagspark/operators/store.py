@@ -130,3 +130,12 @@ def bulk_load(df: DataFrame, key: str, base: str) -> str:
     from tagspark.sources.snapshots import write_snapshot
 
     return write_snapshot(sort_cells(to_cells(df, key)), base)
+
+
+def sync_table(stored_cells: DataFrame, source: DataFrame, key: str = "id",
+               order: str = "modified") -> DataFrame:
+    """Copy a database table's change rows (read with
+    ``tagspark.sources.external.read_jdbc``) onto a keyed table's cells:
+    column names lower-cased, values as text, NULL or blank values skipped.
+    The same rules as ``sync_cells``; returns the new cells."""
+    return sync_cells(stored_cells, source, key, order)

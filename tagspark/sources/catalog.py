@@ -153,10 +153,16 @@ class TagCatalog:
     size is known, so they are broadcast without a counting job.
     """
 
+    # A catalog is a tree of rules; beyond this many rows it is data, not
+    # rules, and must not be held on the driver or broadcast.
+    MAX_ROWS = 1_000_000
+
     def __init__(self, spark, catalog: DataFrame):
         self.spark = spark
         self.df = catalog
-        self.rows = catalog.select("id", "name", "rule", "level", "pid").collect()
+        self.rows = catalog.select("id", "name", "rule", "level", "pid").limit(self.MAX_ROWS + 1).collect()
+        if len(self.rows) > self.MAX_ROWS:
+            raise ValueError(f"tag catalog has more than {self.MAX_ROWS} rows")
         self.specs: dict[int, dict[str, str]] = {}
         for r in parse_source_specs(catalog).collect():
             self.specs.setdefault(r["tag_id"], {})[r["spec_key"]] = r["spec_value"]
