@@ -1,7 +1,9 @@
 """Run one job from the command line (for spark-submit or a scheduler).
 
-    spark-submit -m tagspark run_all_tag_models s3://shop/raw --output s3://shop/out/profiles
     python -m tagspark tag_user_counts /data/shop --show 20
+    spark-submit --py-files tagspark.zip tagspark/__main__.py run_all_tag_models s3://shop/raw
+
+(with spark-submit, ship the package with --py-files so executors import it)
 
 The job's result is written as Parquet to ``--output`` (a new folder), or
 shown with ``--show``; with neither, the row count is printed.
