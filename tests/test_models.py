@@ -243,3 +243,17 @@ def test_rerun_from_published_snapshot_is_stable(spark, sf001):
     first = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001).collect())
     again = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001, from_published=True).collect())
     assert first == again
+
+
+def test_recommender_reuses_fit_of_same_ratings(spark, sf001):
+    import tempfile as tf
+
+    from tagspark.operators.recommend import fit_recommender
+
+    base = tf.mkdtemp(prefix="als-") + "/m"
+    ratings = jobs.implicit_view_ratings(spark, sf001)
+    m1, _ = fit_recommender(spark, ratings, base)
+    m2, _ = fit_recommender(spark, ratings.orderBy("item_id"), base)
+    assert m2.uid == m1.uid
+    m3, _ = fit_recommender(spark, ratings.where("rating > 1"), base)
+    assert m3.uid != m1.uid
