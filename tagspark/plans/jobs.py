@@ -76,7 +76,7 @@ from tagspark.operators.matching import match_tags_many
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.snapshots import read_latest, write_snapshot
 from tagspark.sources.tables import read_table
-from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv
+from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -364,22 +364,20 @@ def access_log_quality(spark, data_dir) -> DataFrame:
     )
 
 
-def ingest_access_logs(spark, data_dir) -> DataFrame:
-    """Parse raw log lines into the keyed eleven-field log table; quarantine
-    lines with the wrong field count; report the counts.
-
-    The keyed table is written partitioned by the day of log_time (the text's
+def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+    """Keyed eleven-field log table from raw lines (a ``line`` column):
+    written under ``out_root`` partitioned by the day of log_time (the text's
     'yyyy-MM-dd' prefix; other text goes to the default partition), sorted by
-    id within each file, so date-bounded readers prune whole days."""
-    lines = _t(spark, data_dir, "log_lines")
+    id within each file, so date-bounded readers prune whole days.  Lines with
+    the wrong field count are quarantined with their count; both counts are
+    logged.  Returns the keyed rows as text fields."""
     rows, rejects = ingest_tsv(lines)
-    root = output_root(spark, data_dir)
     day = F.when(F.col("log_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring("log_time", 1, 10))
     rows_path = write_snapshot(
-        rows.withColumn("log_date", day), f"{root}/access_logs_keyed",
+        rows.withColumn("log_date", day), f"{out_root}/access_logs_keyed",
         partition_by=["log_date"], sort_within=["log_date", "id"],
     )
-    rejects_path = write_snapshot(rejects, f"{root}/quarantine/log_lines")
+    rejects_path = write_snapshot(rejects, f"{out_root}/quarantine/log_lines")
     n_rows = spark.read.parquet(rows_path).count()
     n_rejects = spark.read.parquet(rejects_path).count()
     log.info("ingested %d keyed log rows, quarantined %d lines", n_rows, n_rejects)
@@ -390,6 +388,17 @@ def ingest_access_logs(spark, data_dir) -> DataFrame:
     return keyed.select(*ACCESS_LOG_FIELDS)
 
 
+def ingest_access_logs(spark, data_dir) -> DataFrame:
+    """Parse the raw log lines of the data folder into the keyed eleven-field
+    log table; quarantine lines with the wrong field count; report the counts."""
+    return ingest_lines(spark, _t(spark, data_dir, "log_lines"), output_root(spark, data_dir))
+
+
+def ingest_log_files(spark, text_path: str, out_root: str) -> DataFrame:
+    """The same ingest from raw log text files (one line per view)."""
+    return ingest_lines(spark, read_lines(spark, text_path), out_root)
+
+
 # ---------------------------------------------------------------- order lines
 
 def attribute_order_lines(spark, data_dir) -> DataFrame:

@@ -43,9 +43,9 @@ def ingest_tsv(lines: DataFrame, fields=ACCESS_LOG_FIELDS, key: str = "id"):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines (one 'line' column).  Spark's text reader splits at
-    '\\n' and keeps a trailing '\\r' in the line."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Raw text lines (one 'line' column), split at line feeds only, so a
+    carriage return ending a line stays part of it, as in the source."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> str:

@@ -291,3 +291,14 @@ def test_sync_cells_twice_is_stable(spark, sf001):
     once = sync_cells(to_cells(members, "id"), updates)
     twice = sync_cells(once, updates)
     assert rows(once, "row_key", "qualifier", "value") == rows(twice, "row_key", "qualifier", "value")
+
+
+def test_ingest_from_text_files(spark, sf001, tmp_path):
+    from tagspark.plans.jobs import ingest_access_logs, ingest_log_files
+
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    text_dir = str(tmp_path / "logs")
+    lines.write.text(text_dir)
+    from_text = ingest_log_files(spark, text_dir, str(tmp_path / "out"))
+    from_table = ingest_access_logs(spark, sf001)
+    assert rows(from_text, "id", "log_time") == rows(from_table, "id", "log_time")
