@@ -126,13 +126,6 @@ def weighted_cost(model: PipelineModel, points: DataFrame, cols: list[str]) -> f
     return float(value or 0.0)
 
 
-def assign_clusters(model: PipelineModel, df: DataFrame, cols: list[str]) -> DataFrame:
-    """Add ``cluster`` to each row of ``df`` (narrow transform, rows with a NULL
-    feature dropped)."""
-    clean = _as_double(df.dropna(subset=cols), cols)
-    return model.transform(clean).drop("features")
-
-
 def nearest_centre(cols: list[str], centres: list[list[float]]):
     """Column: index of the nearest centre (squared Euclidean; the smallest
     index on a tie).  A narrow expression over k literal centres."""

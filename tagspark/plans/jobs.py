@@ -83,9 +83,6 @@ log = logging.getLogger(__name__)
 # Reporting date the jobs use unless told otherwise.
 DEFAULT_AS_OF = "2026-07-01"
 
-# Audience used by the audience reports unless told otherwise.
-DEFAULT_AUDIENCE = {"all_of": (320,), "any_of": (326, 327), "none_of": (383,)}
-
 
 # ---------------------------------------------------------------- plumbing
 

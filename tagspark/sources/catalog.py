@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_RULE = r"^([+-]?[0-9]+)-([+-]?[0-9]+)$"
-KNOWN_IN_TYPES = ("hbase", "hive", "mysql", "hdfs")
 
 
 def tag_family(catalog: DataFrame, tag_id: int) -> DataFrame:
