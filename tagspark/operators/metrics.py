@@ -66,14 +66,25 @@ def rfm_metrics(orders: DataFrame, as_of) -> DataFrame:
     )
 
 
-def rfe_metrics(logs: DataFrame, as_of) -> DataFrame:
-    """uid, recency (days since the latest view), frequency (log ids with a
-    URL), engagements (distinct URLs as exact text)."""
-    views = once_per_id(
+def distinct_views(logs: DataFrame) -> DataFrame:
+    """Click-log rows of known visitors once per log id: id, global_user_id,
+    loc_url, log_time.  The activity metrics and the product views both start
+    here, so a batch can de-duplicate the logs once for both."""
+    return once_per_id(
         logs.where(F.col("global_user_id").isNotNull()),
         "id",
         ["global_user_id", "loc_url", "log_time"],
     )
+
+
+def rfe_metrics(logs: DataFrame, as_of) -> DataFrame:
+    """uid, recency (days since the latest view), frequency (log ids with a
+    URL), engagements (distinct URLs as exact text)."""
+    return rfe_metrics_from_views(distinct_views(logs), as_of)
+
+
+def rfe_metrics_from_views(views: DataFrame, as_of) -> DataFrame:
+    """RFE metrics from ``distinct_views`` rows."""
     agg = views.groupBy(F.col("global_user_id").alias("uid")).agg(
         F.max("log_time").alias("_last"),
         F.count("loc_url").alias("frequency"),

@@ -120,11 +120,14 @@ def catalog(spark, data_dir) -> DataFrame:
 
 def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEFAULT_AS_OF,
                       cat: DataFrame | TagCatalog | None = None,
-                      buyers: DataFrame | None = None) -> DataFrame:
+                      buyers: DataFrame | None = None,
+                      views: DataFrame | None = None) -> DataFrame:
     """Run one tag model from its catalog family and source spec: (uid, tag_id).
 
     ``buyers`` (from ``shared_buyer_metrics``) lets the order-based models of a
-    batch share one aggregation of the orders."""
+    batch share one aggregation of the orders, and ``views`` (from
+    ``shared_log_views``) lets the activity model and the recommender share
+    one de-duplication of the click logs."""
     if not isinstance(cat, TagCatalog):
         cat = TagCatalog(spark, cat if cat is not None else catalog(spark, data_dir))
     children = cat.children(tag_id)
@@ -137,6 +140,9 @@ def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEF
                 spark, models.rfm_scores_from_metrics(buyers), children, f"{root}/models/customer_value"
             )
         return models.price_sensitivity_from_psm(spark, buyers, children, f"{root}/models/price_sensitivity")
+    if views is not None and tag_id == models.ACTIVITY:
+        scores = models.rfe_scores_from_metrics(metric_ops.rfe_metrics_from_views(views, as_of))
+        return models.activity_from_scores(spark, scores, children, f"{root}/models/activity")
     spec = cat.spec(tag_id)
     src = load_source(spark, data_dir, spec, as_of, with_key=True)
     if tag_id in models.RULE_FIELDS:
@@ -187,6 +193,18 @@ def shared_buyer_metrics(spark: SparkSession, data_dir: str, tag_ids, as_of, cat
     return checkpointed(spark, metric_ops.buyer_order_metrics(_t(spark, data_dir, table), as_of))
 
 
+def shared_log_views(spark: SparkSession, data_dir: str, tag_ids, cat: TagCatalog) -> DataFrame | None:
+    """Click-log rows once per log id, computed once for the activity model
+    and the product recommender when both read the same unfiltered log table;
+    checkpointed.  The de-duplication is the costly shuffle over the largest
+    table, so sharing it halves the logs' shuffle volume of a full batch."""
+    wanted = [t for t in (models.ACTIVITY, models.PRODUCT_PREFERENCE) if t in tag_ids]
+    table = _one_plain_table(cat, wanted) if len(wanted) == 2 else None
+    if table is None:
+        return None
+    return checkpointed(spark, metric_ops.distinct_views(_t(spark, data_dir, table)))
+
+
 def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
                             cat: TagCatalog) -> tuple[DataFrame | None, tuple]:
     """Exact-code models of a batch whose specs read the same unfiltered keyed
@@ -313,8 +331,18 @@ def extract_product_views(spark, data_dir) -> DataFrame:
     return product_views(_t(spark, data_dir, "access_logs"))
 
 
-def view_ratings(logs: DataFrame) -> DataFrame:
-    return product_views(logs).groupBy("uid", "item_id").agg(F.count("*").cast("double").alias("rating"))
+def views_to_products(views: DataFrame) -> DataFrame:
+    """(id, uid, item_id) from ``distinct_views`` rows (already one per id)."""
+    return views.select(
+        "id", F.col("global_user_id").alias("uid"), product_id(F.col("loc_url")).alias("item_id")
+    ).where(F.col("item_id").isNotNull())
+
+
+def view_ratings(logs: DataFrame, views: DataFrame | None = None) -> DataFrame:
+    """(uid, item_id, rating): distinct product views per user and product,
+    from the logs or from shared ``distinct_views`` rows."""
+    pv = views_to_products(views) if views is not None else product_views(logs)
+    return pv.groupBy("uid", "item_id").agg(F.count("*").cast("double").alias("rating"))
 
 
 def implicit_view_ratings(spark, data_dir) -> DataFrame:
@@ -608,16 +636,17 @@ def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_it
     )
 
 
-def _recommender(spark, data_dir):
-    ratings = checkpointed(spark, view_ratings(_t(spark, data_dir, "access_logs")))
+def _recommender(spark, data_dir, views: DataFrame | None = None):
+    ratings = checkpointed(spark, view_ratings(_t(spark, data_dir, "access_logs"), views))
     model, mapping = fit_recommender(spark, ratings, f"{output_root(spark, data_dir)}/models/recommender")
     return ratings, model, mapping
 
 
-def recommend_products(spark, data_dir, n: int = 5) -> DataFrame:
+def recommend_products(spark, data_dir, n: int = 5, views: DataFrame | None = None) -> DataFrame:
     """Top-n products per user from implicit ALS; upserted into the
-    recommendation table and exported as comma-joined lists."""
-    _, model, mapping = _recommender(spark, data_dir)
+    recommendation table and exported as comma-joined lists.  ``views``
+    (shared de-duplicated logs of a batch) saves a pass over the logs."""
+    _, model, mapping = _recommender(spark, data_dir, views)
     recs = recommend_for_users(model, mapping, n)
     root = output_root(spark, data_dir)
     previous = read_latest(spark, f"{root}/recommendations")
@@ -875,8 +904,10 @@ def run_all_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: boo
     """All twelve models: one profile snapshot and the recommendation table."""
     from tagspark.plans.batch import ALL_PROFILE_MODELS, run_models
 
-    profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published)
-    recommend_products(spark, data_dir)
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    views = shared_log_views(spark, data_dir, ALL_PROFILE_MODELS + (models.PRODUCT_PREFERENCE,), cat)
+    profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published, views=views)
+    recommend_products(spark, data_dir, views=views)
     return profile
 
 

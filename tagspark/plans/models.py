@@ -109,7 +109,11 @@ def rfm_scores_from_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def rfe_scores(logs: DataFrame, as_of) -> DataFrame:
-    m = rfe_metrics(logs, as_of)
+    return rfe_scores_from_metrics(rfe_metrics(logs, as_of))
+
+
+def rfe_scores_from_metrics(m: DataFrame) -> DataFrame:
+    """RFE scores from (uid, recency, frequency, engagements)."""
     return m.select(
         "uid",
         band_score(F.col("recency"), RFE_RECENCY_CUTS, descending=True).alias("r_score"),
@@ -220,7 +224,11 @@ def customer_value_from_scores(spark, scores, children, model_base=None, k=7, se
 
 def activity(spark, logs, children, as_of, model_base=None, k=4, max_iter=10, seed=31) -> DataFrame:
     """RFE score triples in k ranked clusters."""
-    scores = rfe_scores(logs, as_of)
+    return activity_from_scores(spark, rfe_scores(logs, as_of), children, model_base, k, max_iter, seed)
+
+
+def activity_from_scores(spark, scores, children, model_base=None, k=4, max_iter=10, seed=31) -> DataFrame:
+    """Activity tags from per-visitor RFE scores."""
     return clustered_tags(
         spark, scores, RFE_COLS, children, model_base,
         lambda f: ml.fit_kmeans(f, RFE_COLS, k, max_iter, seed),

@@ -302,3 +302,14 @@ def test_ingest_from_text_files(spark, sf001, tmp_path):
     from_text = ingest_log_files(spark, text_dir, str(tmp_path / "out"))
     from_table = ingest_access_logs(spark, sf001)
     assert rows(from_text, "id", "log_time") == rows(from_table, "id", "log_time")
+
+
+def test_shared_views_give_the_same_metrics_and_ratings(spark, sf001):
+    from tagspark.operators.metrics import distinct_views, rfe_metrics, rfe_metrics_from_views
+    from tagspark.plans.jobs import view_ratings
+
+    logs = spark.read.parquet(f"{sf001}/access_logs.parquet")
+    views = distinct_views(logs)
+    assert rows(rfe_metrics_from_views(views, "2026-07-01"), "uid", "recency", "frequency", "engagements") == \
+        rows(rfe_metrics(logs, "2026-07-01"), "uid", "recency", "frequency", "engagements")
+    assert rows(view_ratings(logs, views), "uid", "item_id", "rating") == rows(view_ratings(logs), "uid", "item_id", "rating")
