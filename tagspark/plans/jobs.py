@@ -925,28 +925,29 @@ def tag_rule_coverage(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     how many got a value tag and how many matched no rule (unknown codes,
     unparseable birthdays, payment codes without a tag), to catch catalog gaps
     before a run.  Members are the population of member models, buyers
-    (non-NULL memberid) of order models."""
+    (non-NULL memberid) of order models.  The models run as in a batch
+    (shared scans), and every count is an aggregation - no join."""
+    from tagspark.plans.batch import merged_assignments
+
     cat = TagCatalog(spark, catalog(spark, data_dir))
-    members = _t(spark, data_dir, "members").select(F.col("id").alias("uid"))
-    buyers = _t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()).select(
-        F.col("memberid").alias("uid")
+    assigned = merged_assignments(spark, data_dir, COVERAGE_MODELS, as_of, cat)
+    tagged = {
+        r["family"]: r["tagged"]
+        for r in assigned.groupBy("family").agg(F.count_distinct("uid").alias("tagged")).collect()
+    }
+    n_members = _t(spark, data_dir, "members").select("id").distinct().count()
+    n_buyers = (
+        _t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()).select("memberid").distinct().count()
     )
     names = {r["id"]: r["name"] for r in cat.rows}
-    parts = []
+    rows = []
     for tag_id in COVERAGE_MODELS:
-        population = buyers if tag_id in (models.CONSUME_CYCLE, models.PAY_TYPE) else members
-        tagged = model_assignments(spark, data_dir, tag_id, as_of, cat).select("uid").distinct()
-        counts = population.distinct().join(
-            tagged.withColumn("_tagged", F.lit(1)), "uid", "left"
-        ).agg(F.count("*").alias("population"), F.count("_tagged").alias("tagged"))
-        parts.append(counts.select(
-            F.lit(tag_id).cast("bigint").alias("tag_id"), F.lit(names.get(tag_id)).alias("name"),
-            "population", "tagged", (F.col("population") - F.col("tagged")).alias("untagged"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        population = n_buyers if tag_id in (models.CONSUME_CYCLE, models.PAY_TYPE) else n_members
+        hit = int(tagged.get(tag_id, 0))
+        rows.append((tag_id, names.get(tag_id), population, hit, population - hit))
+    return spark.createDataFrame(
+        rows, "tag_id bigint, name string, population bigint, tagged bigint, untagged bigint"
+    )
 
 
 def profile_family_conflicts(spark, data_dir) -> DataFrame:
