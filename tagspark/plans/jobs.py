@@ -93,7 +93,7 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{workspace(spark)}/{name}-{digest}"
 
 
-def _t(spark, data_dir, name) -> DataFrame:
+def _t(spark: SparkSession, data_dir: str, name) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
@@ -114,7 +114,7 @@ def publish_profile(spark: SparkSession, data_dir: str, profile: DataFrame) -> s
     return write_snapshot(profile, f"{output_root(spark, data_dir)}/profiles")
 
 
-def catalog(spark, data_dir) -> DataFrame:
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "tag_catalog")
 
 
@@ -219,7 +219,7 @@ def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
     return match_tags_many(source, KEYED_ROW_KEY, fields, cat.family_rules(wanted)), tuple(wanted)
 
 
-def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_and_merge(spark: SparkSession, data_dir: str, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
     family, publish the snapshot and return the assignments."""
     cat = TagCatalog(spark, catalog(spark, data_dir))
@@ -231,86 +231,86 @@ def tag_and_merge(spark, data_dir, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 
-def tag_family_rules(spark, data_dir, tag_id: int = 338) -> DataFrame:
+def tag_family_rules(spark: SparkSession, data_dir: str, tag_id: int = 338) -> DataFrame:
     """A business tag and its value tags with their rules, by level and id."""
     return tag_family(catalog(spark, data_dir), tag_id)
 
 
-def parse_source_specs(spark, data_dir) -> DataFrame:
+def parse_source_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business tag's source rule as key/value settings."""
     return parse_specs(catalog(spark, data_dir))
 
 
-def catalog_rule_check(spark, data_dir) -> DataFrame:
+def catalog_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog problems: orphans, duplicate or overlapping rules, no source."""
     return check_catalog(catalog(spark, data_dir))
 
 
-def load_tag_source(spark, data_dir, tag_id: int = 380, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_tag_source(spark: SparkSession, data_dir: str, tag_id: int = 380, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The rows a business tag's rule names, lookback applied, fields in order."""
     return load_source(spark, data_dir, source_spec(catalog(spark, data_dir), tag_id), as_of)
 
 
 # ---------------------------------------------------------------- orders
 
-def filter_by_conditions(spark, data_dir,
+def filter_by_conditions(spark: SparkSession, data_dir: str,
                          conditions: str = "orderstatus[eq]5,orderamount[GE]500,paymentcode[ne]card") -> DataFrame:
     """Order rows passing 'field[op]value' terms compared in each column's type."""
     orders = _t(spark, data_dir, "shop_orders")
     return filter_conditions(orders, conditions).select("id", "ordersn", "memberid", "orderamount", "paymentcode")
 
 
-def orders_in_lookback(spark, data_dir, rule: str = "modified#day#30", as_of=DEFAULT_AS_OF) -> DataFrame:
+def orders_in_lookback(spark: SparkSession, data_dir: str, rule: str = "modified#day#30", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order rows whose field lies in the lookback window before as_of."""
     field, unit, n = parse_lookback(rule)
     orders = _t(spark, data_dir, "shop_orders")
     return orders.where(lookback_condition(F.col(field), unit, n, as_of)).select("id", "ordersn", "modified")
 
 
-def days_since_last_order(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def days_since_last_order(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: latest finish time and whole days from it to as_of."""
     return days_since_last(_t(spark, data_dir, "shop_orders"), as_of)
 
 
-def rfm_metrics(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: recency, frequency and monetary totals."""
     return metric_ops.rfm_metrics(_t(spark, data_dir, "shop_orders"), as_of)
 
 
-def rfm_scores(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: RFM scores 1-5 by the customer-value cut points."""
     return models.rfm_scores(_t(spark, data_dir, "shop_orders"), as_of)
 
 
-def scale_rfm_features(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def scale_rfm_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: RFM metrics min-max scaled to [0, 1]."""
     m = metric_ops.rfm_metrics(_t(spark, data_dir, "shop_orders"), as_of).where(F.col("recency").isNotNull())
     return ml.min_max_scale(m, ["recency", "frequency", "monetary"])
 
 
-def price_sensitivity_metrics(spark, data_dir) -> DataFrame:
+def price_sensitivity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: discount counts and totals and the price-sensitivity score."""
     return psm_metrics(_t(spark, data_dir, "shop_orders"))
 
 
-def most_frequent_pay_code(spark, data_dir) -> DataFrame:
+def most_frequent_pay_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: most used payment code and its order count."""
     return most_frequent(_t(spark, data_dir, "shop_orders"), "memberid", "paymentcode", "id")
 
 
 # ---------------------------------------------------------------- click logs
 
-def rfe_metrics(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rfe_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per visitor: recency, frequency and engagements."""
     return metric_ops.rfe_metrics(_t(spark, data_dir, "access_logs"), as_of)
 
 
-def rfe_scores(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rfe_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per visitor: RFE scores 1-5 by the activity cut points."""
     return models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of)
 
 
-def approx_engagements(spark, data_dir) -> DataFrame:
+def approx_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor: estimated distinct pages (distinct 64-bit URL fingerprints)."""
     return approx_engagement_counts(_t(spark, data_dir, "access_logs"))
 
@@ -326,7 +326,7 @@ def product_views(logs: DataFrame) -> DataFrame:
     return views.distinct()
 
 
-def extract_product_views(spark, data_dir) -> DataFrame:
+def extract_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product id viewed by each click-log row, once per log id."""
     return product_views(_t(spark, data_dir, "access_logs"))
 
@@ -345,12 +345,12 @@ def view_ratings(logs: DataFrame, views: DataFrame | None = None) -> DataFrame:
     return pv.groupBy("uid", "item_id").agg(F.count("*").cast("double").alias("rating"))
 
 
-def implicit_view_ratings(spark, data_dir) -> DataFrame:
+def implicit_view_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implicit rating per (user, product): number of distinct views."""
     return view_ratings(_t(spark, data_dir, "access_logs"))
 
 
-def product_view_leaders(spark, data_dir, n: int = 10) -> DataFrame:
+def product_view_leaders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top-n products by distinct viewers (then views, then smaller id)."""
     views = product_views(_t(spark, data_dir, "access_logs"))
     per_item = views.groupBy("item_id").agg(
@@ -364,7 +364,7 @@ def product_view_leaders(spark, data_dir, n: int = 10) -> DataFrame:
     return ranked.select("rank", "item_id", "viewers", "views")
 
 
-def access_log_quality(spark, data_dir) -> DataFrame:
+def access_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts of the click logs."""
     logs = _t(spark, data_dir, "access_logs")
     per_id = logs.select(
@@ -413,7 +413,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFr
     return keyed.select(*ACCESS_LOG_FIELDS)
 
 
-def ingest_access_logs(spark, data_dir) -> DataFrame:
+def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw log lines of the data folder into the keyed eleven-field
     log table; quarantine lines with the wrong field count; report the counts."""
     return ingest_lines(spark, _t(spark, data_dir, "log_lines"), output_root(spark, data_dir))
@@ -426,44 +426,44 @@ def ingest_log_files(spark, text_path: str, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order lines
 
-def attribute_order_lines(spark, data_dir) -> DataFrame:
+def attribute_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order's buyer."""
     out = attribute_lines(_t(spark, data_dir, "order_goods"), _t(spark, data_dir, "shop_orders"))
     return out.select("id", "cordersn", "memberid", "ogcolor", "producttype", "modified")
 
 
-def orphan_order_lines(spark, data_dir) -> DataFrame:
+def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose order number matches no order, written to quarantine."""
     out = orphan_lines(_t(spark, data_dir, "order_goods"), _t(spark, data_dir, "shop_orders"))
     path = write_snapshot(out, f"{output_root(spark, data_dir)}/quarantine/orphan_order_lines")
     return spark.read.parquet(path)
 
 
-def encode_goods_dimensions(spark, data_dir) -> DataFrame:
+def encode_goods_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour and product-type dimension ids of each order line (0 unknown)."""
     enc = encode_dimensions(_t(spark, data_dir, "order_goods"), _t(spark, data_dir, "goods_colors"),
                             _t(spark, data_dir, "goods_types"))
     return enc.select("id", "color_id", "type_id")
 
 
-def label_goods_lines(spark, data_dir) -> DataFrame:
+def label_goods_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weak label of each order line: 1 for the listed colours or types."""
     return label_lines(_t(spark, data_dir, "order_goods")).select("id", "label")
 
 
-def _encoded_labelled_lines(spark, data_dir) -> DataFrame:
+def _encoded_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _t(spark, data_dir, "order_goods")
     enc = encode_dimensions(lines, _t(spark, data_dir, "goods_colors"), _t(spark, data_dir, "goods_types"))
     return label_lines(enc).select("id", "color_id", "type_id", "label")
 
 
-def index_goods_categories(spark, data_dir, max_categories: int = 30) -> DataFrame:
+def index_goods_categories(spark: SparkSession, data_dir: str, max_categories: int = 30) -> DataFrame:
     """Dimension ids re-indexed as categories (0-based, ascending values)."""
     enc = _encoded_labelled_lines(spark, data_dir).select("id", "color_id", "type_id")
     return ml.index_categories(enc, ["color_id", "type_id"], max_categories, ["color_index", "type_index"])
 
 
-def fit_goods_tree(spark, data_dir, impurity: str = "gini", seed: int = 42) -> DataFrame:
+def fit_goods_tree(spark: SparkSession, data_dir: str, impurity: str = "gini", seed: int = 42) -> DataFrame:
     """Fit the line classifier on ~80% of lines; predictions and test flags."""
     lines = checkpointed(spark, models.with_holdout(_encoded_labelled_lines(spark, data_dir), "id", seed=seed))
     model = ml.fit_tree(lines.where(~F.col("in_test")), models.GOODS_FEATURES, "label", impurity)
@@ -472,14 +472,14 @@ def fit_goods_tree(spark, data_dir, impurity: str = "gini", seed: int = 42) -> D
     return pred.select("id", "label", "prediction", "in_test")
 
 
-def tune_goods_tree(spark, data_dir, seed: int = 42) -> DataFrame:
+def tune_goods_tree(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Validation accuracy of gini and entropy trees; the better one chosen."""
     lines = checkpointed(spark, _encoded_labelled_lines(spark, data_dir))
     rows, _ = models.tune_tree(lines, seed=seed)
     return spark.createDataFrame(rows, "impurity string, accuracy double, chosen boolean")
 
 
-def _window_lines(spark, data_dir, as_of) -> DataFrame:
+def _window_lines(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     """Order lines of the shopping-gender model's lookback window (from its spec)."""
     spec = source_spec(catalog(spark, data_dir), models.SHOPPING_GENDER)
     lines = _t(spark, data_dir, "order_goods")
@@ -489,7 +489,7 @@ def _window_lines(spark, data_dir, as_of) -> DataFrame:
     return lines
 
 
-def shopping_gender_vote(spark, data_dir, as_of=DEFAULT_AS_OF, threshold: float = 0.6) -> DataFrame:
+def shopping_gender_vote(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, threshold: float = 0.6) -> DataFrame:
     """Per buyer: weak-label vote of recent order lines and its tag."""
     lines = models.buyer_lines(
         _window_lines(spark, data_dir, as_of), _t(spark, data_dir, "shop_orders"),
@@ -505,69 +505,69 @@ def shopping_gender_vote(spark, data_dir, as_of=DEFAULT_AS_OF, threshold: float
 
 # ---------------------------------------------------------------- tag models
 
-def tag_gender(spark, data_dir) -> DataFrame:
+def tag_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender tags by exact code; merged into a new profile snapshot."""
     return tag_and_merge(spark, data_dir, models.GENDER)
 
 
-def tag_job(spark, data_dir) -> DataFrame:
+def tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupation tags by exact code; merged into a new profile snapshot."""
     return tag_and_merge(spark, data_dir, models.JOB)
 
 
-def tag_political_status(spark, data_dir) -> DataFrame:
+def tag_political_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Political-status tags by exact code; merged into a new profile snapshot."""
     return tag_and_merge(spark, data_dir, models.POLITICAL_STATUS)
 
 
-def tag_nationality(spark, data_dir) -> DataFrame:
+def tag_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationality tags by exact code; merged into a new profile snapshot."""
     return tag_and_merge(spark, data_dir, models.NATIONALITY)
 
 
-def tag_age_range(spark, data_dir) -> DataFrame:
+def tag_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth-cohort tags by closed date range; merged into a new snapshot."""
     return tag_and_merge(spark, data_dir, models.AGE_RANGE)
 
 
-def tag_consume_cycle(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_consume_cycle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Purchase-recency tags by day range; merged into a new snapshot."""
     return tag_and_merge(spark, data_dir, models.CONSUME_CYCLE, as_of)
 
 
-def tag_pay_type(spark, data_dir) -> DataFrame:
+def tag_pay_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-used payment method tags; merged into a new snapshot."""
     return tag_and_merge(spark, data_dir, models.PAY_TYPE)
 
 
-def tag_customer_value(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_customer_value(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Seven ranked RFM value groups; model saved and reused; merged."""
     return tag_and_merge(spark, data_dir, models.CUSTOMER_VALUE, as_of)
 
 
-def tag_activity(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Four ranked RFE activity groups; model saved and reused; merged."""
     return tag_and_merge(spark, data_dir, models.ACTIVITY, as_of)
 
 
-def tag_price_sensitivity(spark, data_dir) -> DataFrame:
+def tag_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five ranked price-sensitivity groups; model saved and reused; merged."""
     return tag_and_merge(spark, data_dir, models.PRICE_SENSITIVITY)
 
 
-def tag_shopping_gender(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tree-predicted shopping gender per buyer; model saved; merged."""
     return tag_and_merge(spark, data_dir, models.SHOPPING_GENDER, as_of)
 
 
-def load_or_fit_activity_model(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_or_fit_activity_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Activity tags from the saved model when there is one, else fit and save."""
     cat = catalog(spark, data_dir)
     base = f"{output_root(spark, data_dir)}/models/activity_scoring"
     return models.activity(spark, _t(spark, data_dir, "access_logs"), value_tags(cat, models.ACTIVITY), as_of, base)
 
 
-def purchase_recency_band_counts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def purchase_recency_band_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Buyers per purchase-recency band: orders -> tags -> profile -> counts.
 
     Tags buyers by days since their latest finished order, merges the tags
@@ -585,7 +585,7 @@ def purchase_recency_band_counts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFr
     )
 
 
-def buyer_value_by_cycle(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def buyer_value_by_cycle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Revenue and orders per purchase-recency band (0 for empty bands)."""
     cat = catalog(spark, data_dir)
     orders = _t(spark, data_dir, "shop_orders")
@@ -609,14 +609,14 @@ def buyer_value_by_cycle(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering and ML reports
 
-def tune_kmeans_iterations(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 7, seed: int = 31) -> DataFrame:
+def tune_kmeans_iterations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 7, seed: int = 31) -> DataFrame:
     """Customer-value clustering cost per max_iter and the chosen fit."""
     scores = models.rfm_scores(_t(spark, data_dir, "shop_orders"), as_of)
     _, rows = models.tune_kmeans(scores, models.RFM_COLS, k, seed=seed)
     return spark.createDataFrame(rows, "max_iter int, cost double, centres int, chosen boolean")
 
 
-def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_iter: int = 10,
+def kmeans_holdout_cost(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 4, max_iter: int = 10,
                         seed: int = 31) -> DataFrame:
     """Activity clustering fit on ~80% of visitors, cost on the held-out 20%."""
     scores = checkpointed(spark, models.with_holdout(
@@ -636,13 +636,13 @@ def kmeans_holdout_cost(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 4, max_it
     )
 
 
-def _recommender(spark, data_dir, views: DataFrame | None = None):
+def _recommender(spark: SparkSession, data_dir: str, views: DataFrame | None = None):
     ratings = checkpointed(spark, view_ratings(_t(spark, data_dir, "access_logs"), views))
     model, mapping = fit_recommender(spark, ratings, f"{output_root(spark, data_dir)}/models/recommender")
     return ratings, model, mapping
 
 
-def recommend_products(spark, data_dir, n: int = 5, views: DataFrame | None = None) -> DataFrame:
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 5, views: DataFrame | None = None) -> DataFrame:
     """Top-n products per user from implicit ALS; upserted into the
     recommendation table and exported as comma-joined lists.  ``views``
     (shared de-duplicated logs of a batch) saves a pass over the logs."""
@@ -660,13 +660,13 @@ def recommend_products(spark, data_dir, n: int = 5, views: DataFrame | None = No
     return latest.join(recs.select("uid").distinct(), "uid", "left_semi") if previous is not None else latest
 
 
-def recommend_users_for_products(spark, data_dir, n: int = 5) -> DataFrame:
+def recommend_users_for_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top-n users per viewed product from the same implicit ALS model."""
     _, model, mapping = _recommender(spark, data_dir)
     return recommend_for_items(model, mapping, n)
 
 
-def als_training_rmse(spark, data_dir) -> DataFrame:
+def als_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnostic RMSE of ALS preference against view counts (training rows)."""
     ratings, model, mapping = _recommender(spark, data_dir)
     rmse = training_rmse(model, mapping, ratings)
@@ -676,24 +676,24 @@ def als_training_rmse(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and index
 
-def parse_tag_profiles(spark, data_dir) -> DataFrame:
+def parse_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored comma-joined tag strings as clean sorted lists."""
     return stored_profile(spark, data_dir)
 
 
-def export_profile_strings(spark, data_dir) -> DataFrame:
+def export_profile_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles in the stored exchange form (comma-joined ids)."""
     return export_profiles(stored_profile(spark, data_dir))
 
 
-def merge_profile_append(spark, data_dir) -> DataFrame:
+def merge_profile_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender tags appended to the stored profiles; published as a snapshot."""
     assigned = model_assignments(spark, data_dir, models.GENDER)
     merged = merge_append(stored_profile(spark, data_dir), assigned)
     return spark.read.parquet(publish_profile(spark, data_dir, merged))
 
 
-def merge_profile_replace(spark, data_dir) -> DataFrame:
+def merge_profile_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender tags replacing the gender family in the stored profiles;
     published as a snapshot."""
     cat = TagCatalog(spark, catalog(spark, data_dir))
@@ -703,7 +703,7 @@ def merge_profile_replace(spark, data_dir) -> DataFrame:
     return spark.read.parquet(publish_profile(spark, data_dir, merged))
 
 
-def index_path(spark, data_dir) -> str:
+def index_path(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark, data_dir)}/tag_index"
 
 
@@ -718,13 +718,13 @@ def write_index(index: DataFrame, base: str) -> str:
     return write_snapshot(ranged, base, partition_by=["tag_id"], sort_within=["tag_id", "uid"])
 
 
-def build_tag_index(spark, data_dir) -> DataFrame:
+def build_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag-to-user posting index of the stored profiles, partitioned by tag."""
     path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
     return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
 
 
-def sync_tag_index(spark, data_dir) -> DataFrame:
+def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last profile change per user to the index; keep each user's
     last applied seq."""
     root = output_root(spark, data_dir)
@@ -736,7 +736,7 @@ def sync_tag_index(spark, data_dir) -> DataFrame:
     return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
 
 
-def stream_tag_index(spark, data_dir, batch_files: int | None = None) -> DataFrame:
+def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:
     """Tag index kept current by streaming profile changes (restartable)."""
     from tagspark.streaming.index_stream import run_index_stream
 
@@ -750,12 +750,12 @@ def stream_tag_index(spark, data_dir, batch_files: int | None = None) -> DataFra
     )
 
 
-def audience_select(spark, data_dir, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+def audience_select(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
     """Users matching an all-of / any-of / none-of tag query."""
     return audience(stored_profile(spark, data_dir), all_of, any_of, none_of)
 
 
-def delete_blacklisted_profiles(spark, data_dir) -> DataFrame:
+def delete_blacklisted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles minus blacklisted members; a delete change per removed user."""
     profile = stored_profile(spark, data_dir)
     black = _t(spark, data_dir, "members").where(F.col("is_blacklist") == 1).select(F.col("id").alias("uid"))
@@ -768,18 +768,18 @@ def delete_blacklisted_profiles(spark, data_dir) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def tag_user_counts(spark, data_dir) -> DataFrame:
+def tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per level-5 catalog tag, unused tags with 0."""
     return tag_coverage(stored_profile(spark, data_dir), catalog(spark, data_dir))
 
 
-def approx_tag_user_counts(spark, data_dir) -> DataFrame:
+def approx_tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per level-5 tag from the posting index."""
     index = build_index(stored_profile(spark, data_dir))
     return approx_tag_coverage(index, catalog(spark, data_dir))
 
 
-def tag_cooccurrence(spark, data_dir) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per pair of level-5 tags held together.
 
     Users are first counted per distinct tag list (bounded by the catalog's
@@ -801,7 +801,7 @@ def tag_cooccurrence(spark, data_dir) -> DataFrame:
     )
 
 
-def tag_family_crosstab(spark, data_dir, family_a: int = 318, family_b: int = 338) -> DataFrame:
+def tag_family_crosstab(spark: SparkSession, data_dir: str, family_a: int = 318, family_b: int = 338) -> DataFrame:
     """Users per (tag of family a, tag of family b) held together."""
     cat = catalog(spark, data_dir)
     a_ids, b_ids = family_ids(cat, family_a), family_ids(cat, family_b)
@@ -821,7 +821,7 @@ def tag_family_crosstab(spark, data_dir, family_a: int = 318, family_b: int = 33
     )
 
 
-def audience_revenue(spark, data_dir, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+def audience_revenue(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
     """Audience size, buyers, orders and revenue."""
     aud = audience(stored_profile(spark, data_dir), all_of, any_of, none_of)
     orders = distinct_orders(_t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()),
@@ -838,7 +838,7 @@ def audience_revenue(spark, data_dir, all_of=(320,), any_of=(326, 327), none_of=
     )
 
 
-def audience_tag_breakdown(spark, data_dir, family: int = 338, all_of=(320,), any_of=(326, 327),
+def audience_tag_breakdown(spark: SparkSession, data_dir: str, family: int = 338, all_of=(320,), any_of=(326, 327),
                            none_of=(383,)) -> DataFrame:
     """Audience users per tag of a family (birth cohorts by default)."""
     profile = stored_profile(spark, data_dir)
@@ -853,7 +853,7 @@ def audience_tag_breakdown(spark, data_dir, family: int = 338, all_of=(320,), an
     )
 
 
-def profile_change_diff(spark, data_dir) -> DataFrame:
+def profile_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user touched by the profile changes: tags gained and lost."""
     changes = last_changes(_t(spark, data_dir, "profile_changes"))
     return change_diff(stored_profile(spark, data_dir), changes.select("uid", "tag_ids"))
@@ -861,17 +861,17 @@ def profile_change_diff(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- members store
 
-def member_cells(spark, data_dir) -> DataFrame:
+def member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_cells(_t(spark, data_dir, "members"), "id")
 
 
-def bulk_load_member_cells(spark, data_dir) -> DataFrame:
+def bulk_load_member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members as key/qualifier/value cells sorted for a keyed store."""
     path = bulk_load(_t(spark, data_dir, "members"), "id", f"{output_root(spark, data_dir)}/member_cells")
     return spark.read.parquet(path).orderBy("row_key", "qualifier")
 
 
-def sync_member_updates(spark, data_dir) -> DataFrame:
+def sync_member_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member database changes applied to the member cells; NULL or blank
     values never erase stored cells."""
     cells = sync_cells(member_cells(spark, data_dir), _t(spark, data_dir, "member_updates"))
@@ -880,7 +880,7 @@ def sync_member_updates(spark, data_dir) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_members(spark, data_dir) -> DataFrame:
+def upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed member changes upserted by id; NULL keeps the stored value."""
     accepted, rejected = reject_null_keys(_t(spark, data_dir, "member_updates"))
     root = output_root(spark, data_dir)
@@ -891,7 +891,7 @@ def upsert_members(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- batches
 
-def run_rule_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
+def run_rule_tag_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """All rule and statistics models, merged once into one profile snapshot.
     ``from_published`` merges into the newest published snapshot instead of
     the tag_profiles table (for scheduled reruns)."""
@@ -900,7 +900,7 @@ def run_rule_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: bo
     return run_models(spark, data_dir, RULE_AND_STATISTICS, as_of, from_published=from_published)
 
 
-def run_all_tag_models(spark, data_dir, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
+def run_all_tag_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """All twelve models: one profile snapshot and the recommendation table."""
     from tagspark.plans.batch import ALL_PROFILE_MODELS, run_models
 
@@ -920,7 +920,7 @@ COVERAGE_MODELS = (
 )
 
 
-def tag_rule_coverage(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_rule_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per rule or statistics business tag: how many users its source offers,
     how many got a value tag and how many matched no rule (unknown codes,
     unparseable birthdays, payment codes without a tag), to catch catalog gaps
@@ -950,7 +950,7 @@ def tag_rule_coverage(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def profile_family_conflicts(spark, data_dir) -> DataFrame:
+def profile_family_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored profiles holding two or more value tags of one business tag (a
     user cannot be both male and female): uid, family, the conflicting tags.
     These are what a replace-merge repairs when the family's model runs."""
@@ -962,14 +962,14 @@ def profile_family_conflicts(spark, data_dir) -> DataFrame:
     return per_family.where(F.size("tag_ids") > 1)
 
 
-def recommendation_export(spark, data_dir, n: int = 5) -> DataFrame:
+def recommendation_export(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per user the recommended product ids and their scores as two
     comma-joined lists in rank order, the exchange form other systems load."""
     _, model, mapping = _recommender(spark, data_dir)
     return export_recommendations(recommend_for_users(model, mapping, n))
 
 
-def audience_select_by_index(spark, data_dir, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
     """The audience query answered from the posting index instead of the
     profiles: only the postings of the named tags are read (with the index
     partitioned by tag, the other tags' files are pruned)."""
