@@ -53,9 +53,12 @@ def complete_versions(spark: SparkSession, base: str) -> list[str]:
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest committed version, or None when there is none."""
-    versions = complete_versions(spark, base)
-    return f"{base}/{versions[-1]}" if versions else None
+    """Path of the newest committed version, or None when there is none
+    (checks versions newest first and stops at the first committed one)."""
+    for name in reversed(list_dirs(spark, base)):
+        if name.startswith("v") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
+    return None
 
 
 def write_snapshot(

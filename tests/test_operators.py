@@ -313,3 +313,17 @@ def test_shared_views_give_the_same_metrics_and_ratings(spark, sf001):
     assert rows(rfe_metrics_from_views(views, "2026-07-01"), "uid", "recency", "frequency", "engagements") == \
         rows(rfe_metrics(logs, "2026-07-01"), "uid", "recency", "frequency", "engagements")
     assert rows(view_ratings(logs, views), "uid", "item_id", "rating") == rows(view_ratings(logs), "uid", "item_id", "rating")
+
+
+def test_snapshots_take_the_newest_committed_version(spark, tmp_path):
+    from tagspark.sources.snapshots import complete_versions, latest_snapshot, read_latest, write_snapshot
+
+    base = str(tmp_path / "table")
+    assert latest_snapshot(spark, base) is None and read_latest(spark, base) is None
+    first = write_snapshot(spark.createDataFrame([(1,)], "x int"), base)
+    second = write_snapshot(spark.createDataFrame([(2,)], "x int"), base)
+    # a version folder without the commit marker, as a failed write leaves it
+    (tmp_path / "table" / "v999999999999999-broken").mkdir()
+    assert latest_snapshot(spark, base) == second
+    assert [r.x for r in read_latest(spark, base).collect()] == [2]
+    assert len(complete_versions(spark, base)) == 2 and first < second
