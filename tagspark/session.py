@@ -84,6 +84,9 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 <<
       ones and splits skewed join partitions at run time.
     * Broadcasts stay at Spark's default size limit; the library broadcasts
       only tables whose row count it has checked.
+    * Checkpoint files of DataFrames that are no longer referenced are
+      removed by Spark's cleaner (a start-up setting: pass these to the
+      session builder).
     """
     shuffle_parts = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
@@ -94,4 +97,5 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 <<
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_parts),
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
