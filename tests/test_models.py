@@ -257,3 +257,20 @@ def test_recommender_reuses_fit_of_same_ratings(spark, sf001):
     assert m2.uid == m1.uid
     m3, _ = fit_recommender(spark, ratings.where("rating > 1"), base)
     assert m3.uid != m1.uid
+
+
+def test_recommender_maps_ids_beyond_32_bits(spark):
+    from tagspark.operators.recommend import fit_recommender, recommend_for_items, recommend_for_users
+
+    big = 2**40
+    # made-up ratings for the test: five users with 64-bit ids, four products
+    rows = [(big + u, item, float(1 + (u + item) % 3)) for u in range(5) for item in range(4) if (u + item) % 2 == 0]
+    ratings = spark.createDataFrame(rows, "uid bigint, item_id int, rating double")
+    model, mapping = fit_recommender(spark, ratings)
+    assert mapping is not None
+    ids = [r._als_uid for r in mapping.collect()]
+    assert sorted(ids) == list(range(5))
+    recs = recommend_for_users(model, mapping, 2).collect()
+    assert {r.uid for r in recs} == {big + u for u in range(5)}
+    items = recommend_for_items(model, mapping, 2).collect()
+    assert {r.uid for r in items} <= {big + u for u in range(5)}

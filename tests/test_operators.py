@@ -327,3 +327,34 @@ def test_snapshots_take_the_newest_committed_version(spark, tmp_path):
     assert latest_snapshot(spark, base) == second
     assert [r.x for r in read_latest(spark, base).collect()] == [2]
     assert len(complete_versions(spark, base)) == 2 and first < second
+
+
+def test_loader_reads_every_source_kind(spark, tmp_path):
+    import uuid
+
+    from tagspark.sources.loader import load_source
+    from tagspark.sources.text import write_delimited
+
+    t1 = dt.datetime(2026, 6, 20, tzinfo=UTC)
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    # made-up member rows for the test
+    df = spark.createDataFrame([(1, "2", t1), (2, " 1", t0)], "id bigint, gender string, modified timestamp")
+    lookback = {"selectFieldNames": "id,gender", "whereFieldNames": "modified#day#30"}
+
+    name = f"members_{uuid.uuid4().hex[:8]}"
+    df.write.option("path", str(tmp_path / "wh")).saveAsTable(name)
+    hive = load_source(spark, "unused", {"inType": "hive", "hiveTable": name, **lookback}, "2026-07-01")
+    assert rows(hive, "id", "gender") == [(1, "2")]
+
+    text = write_delimited(df, str(tmp_path / "tsv"), "\t")
+    hdfs = load_source(spark, "unused", {"inType": "hdfs", "inPath": text, "sperator": "\t",
+                                         "selectFieldNames": "id,gender"}, "2026-07-01")
+    assert rows(hdfs, "id", "gender") == [("1", "2"), ("2", " 1")]
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    df.write.format("jdbc").option("url", url).option("dbtable", "M").option("driver", driver).save()
+    mysql = load_source(spark, "unused", {"inType": "MySQL", "url": url, "driver": driver,
+                                          "sql": 'SELECT "id", "gender" FROM M WHERE "id" = 2',
+                                          "selectFieldNames": "id,gender"}, "2026-07-01")
+    assert rows(mysql, "id", "gender") == [(2, " 1")]
