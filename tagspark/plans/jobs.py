@@ -74,7 +74,8 @@ from tagspark.sources.catalog import (
 )
 from tagspark.operators.matching import match_tags_many
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
-from tagspark.sources.snapshots import read_latest, write_snapshot
+from tagspark.sources.profile_store import configured_buckets, read_profile_version, write_bucketed
+from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
 
@@ -102,16 +103,21 @@ def stored_profile(spark: SparkSession, data_dir: str, published: bool = False)
     tag_profiles table, or with ``published`` the newest profile snapshot a
     previous run published (falling back to the table when there is none)."""
     if published:
-        latest = read_latest(spark, f"{output_root(spark, data_dir)}/profiles")
+        latest = latest_snapshot(spark, f"{output_root(spark, data_dir)}/profiles")
         if latest is not None:
-            return latest.select("uid", "tag_ids")
+            return read_profile_version(spark, latest)
     return parse_profiles(_t(spark, data_dir, "tag_profiles"))
 
 
 def publish_profile(spark: SparkSession, data_dir: str, profile: DataFrame) -> str:
     """Write a profile as a new snapshot; readers keep the previous one until
-    the write commits."""
-    return write_snapshot(profile, f"{output_root(spark, data_dir)}/profiles")
+    the write commits.  With ``tagspark.profile.buckets`` set the snapshot is
+    bucketed by uid, so merges into it do not shuffle it."""
+    base = f"{output_root(spark, data_dir)}/profiles"
+    buckets = configured_buckets(spark)
+    if buckets:
+        return write_bucketed(profile, base, buckets)
+    return write_snapshot(profile, base)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -690,7 +696,7 @@ def merge_profile_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender tags appended to the stored profiles; published as a snapshot."""
     assigned = model_assignments(spark, data_dir, models.GENDER)
     merged = merge_append(stored_profile(spark, data_dir), assigned)
-    return spark.read.parquet(publish_profile(spark, data_dir, merged))
+    return read_profile_version(spark, publish_profile(spark, data_dir, merged))
 
 
 def merge_profile_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -700,7 +706,7 @@ def merge_profile_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = model_assignments(spark, data_dir, models.GENDER, cat=cat)
     merged = merge_replace(stored_profile(spark, data_dir), assigned,
                            {models.GENDER: cat.family_ids(models.GENDER)})
-    return spark.read.parquet(publish_profile(spark, data_dir, merged))
+    return read_profile_version(spark, publish_profile(spark, data_dir, merged))
 
 
 def index_path(spark: SparkSession, data_dir: str) -> str:
@@ -765,7 +771,7 @@ def delete_blacklisted_profiles(spark: SparkSession, data_dir: str) -> DataFrame
     root = output_root(spark, data_dir)
     write_snapshot(removed, f"{root}/index_deletes")
     path = publish_profile(spark, data_dir, delete_users(profile, black))
-    return spark.read.parquet(path)
+    return read_profile_version(spark, path)
 
 
 def tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,23 @@ def test_command_line_lists_and_runs_jobs(sf001, capsys, spark):
     assert "run_all_tag_models" in names and "stored_profile" not in names
     main(["tag_family_rules", sf001])
     assert capsys.readouterr().out.strip().splitlines()[-1] == "9"
+
+
+def test_bucketed_profiles_merge_without_shuffling_the_profile(spark, sf001):
+    from tagspark.operators.profiles import merge_replace
+
+    plain = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001).collect())
+    spark.conf.set("tagspark.profile.buckets", "8")
+    try:
+        first = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001).collect())
+        again = sorted(tuple(r) for r in jobs.run_rule_tag_models(spark, sf001, from_published=True).collect())
+        profile = jobs.stored_profile(spark, sf001, published=True)
+        cat = TagCatalog(spark, jobs.catalog(spark, sf001))
+        merged = merge_replace(profile, jobs.model_assignments(spark, sf001, 318, cat=cat), {318: cat.family_ids(318)})
+        p = plan(merged).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.unset("tagspark.profile.buckets")
+    assert first == plain and again == plain
+    assert "Bucketed: true" in p
+    # only the assignments are exchanged; the profile scan feeds the join directly
+    assert p.count("Exchange hashpartitioning") == 1
