@@ -38,9 +38,12 @@ from tagspark.operators.metrics import (
     share_vote,
 )
 from tagspark.operators import metrics as metric_ops
+from tagspark.functions.tags import ids_literal
 from tagspark.operators.profiles import (
     approx_tag_coverage,
     audience,
+    audience_filter,
+    audience_from_index,
     build_index,
     change_diff,
     delete_users,
@@ -78,6 +81,7 @@ from tagspark.sources.profile_store import configured_buckets, read_profile_vers
 from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
+from tagspark.streaming.index_stream import run_index_stream
 
 log = logging.getLogger(__name__)
 
@@ -744,8 +748,6 @@ def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:
     """Tag index kept current by streaming profile changes (restartable)."""
-    from tagspark.streaming.index_stream import run_index_stream
-
     root = output_root(spark, data_dir)
     return run_index_stream(
         spark,
@@ -812,8 +814,6 @@ def tag_family_crosstab(spark: SparkSession, data_dir: str, family_a: int = 318,
     cat = catalog(spark, data_dir)
     a_ids, b_ids = family_ids(cat, family_a), family_ids(cat, family_b)
     sets = tag_set_counts(stored_profile(spark, data_dir), a_ids + b_ids)
-    from tagspark.functions.tags import ids_literal
-
     pairs = sets.select(
         F.explode(F.flatten(F.transform(
             F.array_intersect("tags", ids_literal(a_ids)),
@@ -848,8 +848,6 @@ def audience_tag_breakdown(spark: SparkSession, data_dir: str, family: int = 338
                            none_of=(383,)) -> DataFrame:
     """Audience users per tag of a family (birth cohorts by default)."""
     profile = stored_profile(spark, data_dir)
-    from tagspark.operators.profiles import audience_filter
-
     aud = profile.where(audience_filter(all_of, any_of, none_of))
     # one posting per (tag, user): a profile has one row per user
     counts = build_index(aud).groupBy("tag_id").agg(F.count("*").alias("users"))
@@ -979,8 +977,6 @@ def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,),
     """The audience query answered from the posting index instead of the
     profiles: only the postings of the named tags are read (with the index
     partitioned by tag, the other tags' files are pruned)."""
-    from tagspark.operators.profiles import audience_from_index
-
     path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
     index = spark.read.parquet(path)
     return audience_from_index(index, all_of, any_of, none_of)
