@@ -747,14 +747,17 @@ def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:
-    """Tag index kept current by streaming profile changes (restartable)."""
+    """Tag index kept current by streaming the profile_changes files of the
+    data folder (``batch_files`` files per micro-batch); a rerun resumes from
+    the checkpoint and applies only files it has not seen."""
     root = output_root(spark, data_dir)
     return run_index_stream(
         spark,
         profile=stored_profile(spark, data_dir),
         changes_dir=data_dir,
-        changes_glob="profile_changes.parquet",
+        changes_glob="profile_changes*.parquet",
         state_root=f"{root}/index_stream",
+        max_files_per_trigger=batch_files,
     )
 
 
