@@ -118,7 +118,7 @@ def current_index(spark: SparkSession, state_root: str) -> DataFrame:
     latest = applied.groupBy("uid").agg(F.max(F.struct("seq", "op", "tag_ids")).alias("_c")).select(
         "uid", F.col("_c.op").alias("op"), F.col("_c.tag_ids").alias("tag_ids")
     )
-    kept = base.join(latest.select("uid"), "uid", "left_anti")
+    kept = base.join(latest.select("uid"), "uid", "left_anti").select("tag_id", "uid")
     puts = build_index(latest.where(F.col("op") == "put").select("uid", "tag_ids"))
     return kept.unionByName(puts.select("tag_id", "uid"))
 
