@@ -983,3 +983,21 @@ def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,),
     path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
     index = spark.read.parquet(path)
     return audience_from_index(index, all_of, any_of, none_of)
+
+
+def readable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored profile with its tags' catalog names, in tag id order and
+    joined by '; ' - the form campaign teams read.  Ids that are not catalog
+    tags are left out of the names; users without a named tag get ''."""
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    names = F.broadcast(spark.createDataFrame(
+        [(r["id"], r["name"]) for r in cat.rows], "tag_id bigint, name string"
+    ))
+    profile = stored_profile(spark, data_dir)
+    named = build_index(profile).join(names, "tag_id").groupBy("uid").agg(
+        F.array_sort(F.collect_list(F.struct("tag_id", "name"))).alias("_t")
+    )
+    return profile.select("uid").join(named, "uid", "left").select(
+        "uid",
+        F.coalesce(F.array_join(F.transform("_t", lambda t: t["name"]), "; "), F.lit("")).alias("tag_names"),
+    )
