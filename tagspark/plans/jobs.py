@@ -1001,3 +1001,39 @@ def readable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "uid",
         F.coalesce(F.array_join(F.transform("_t", lambda t: t["name"]), "; "), F.lit("")).alias("tag_names"),
     )
+
+
+def rule_batch_preview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What a rule and statistics batch would change, per business tag, before
+    it is published: users whose family tags stay the same (kept), change
+    (changed), appear for the first time (added), or are not assigned and keep
+    their old tags (untouched).  Aggregations and one join on (user, family);
+    nothing is written."""
+    from tagspark.plans.batch import RULE_AND_STATISTICS, merged_assignments
+
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    families = list(RULE_AND_STATISTICS)
+    parents = F.broadcast(spark.createDataFrame(
+        [(r["id"], r["pid"]) for r in cat.rows if r["pid"] in families], "tag_id bigint, family bigint"
+    ))
+    old = (
+        build_index(stored_profile(spark, data_dir)).join(parents, "tag_id")
+        .groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("_old"))
+    )
+    new = (
+        merged_assignments(spark, data_dir, RULE_AND_STATISTICS, as_of, cat)
+        .groupBy("uid", "family").agg(F.array_sort(F.collect_set(F.col("tag_id").cast("bigint"))).alias("_new"))
+    )
+    status = (
+        F.when(F.col("_new").isNull(), "untouched")
+        .when(F.col("_old").isNull(), "added")
+        .when(F.col("_old") == F.col("_new"), "kept")
+        .otherwise("changed")
+    )
+    per = old.join(new, ["uid", "family"], "full_outer").groupBy("family").agg(
+        *[F.count_if(status == s).alias(s) for s in ("kept", "changed", "added", "untouched")]
+    )
+    tags = spark.createDataFrame([(f,) for f in families], "tag_id bigint")
+    return tags.join(per, tags["tag_id"] == per["family"], "left").select(
+        "tag_id", *[F.coalesce(s, F.lit(0)).cast("bigint").alias(s) for s in ("kept", "changed", "added", "untouched")]
+    )
