@@ -39,6 +39,7 @@ def job_names() -> list[str]:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and write, show or count its rows."""
     parser = argparse.ArgumentParser(prog="tagspark", description="Run a tagspark job on a data folder.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding one Parquet dataset per table")

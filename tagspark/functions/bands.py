@@ -22,6 +22,7 @@ RFE_ENGAGEMENT_CUTS = (50, 150, 200, 250)
 
 
 def cuts_at_or_below(value: Column, cuts) -> Column:
+    """How many of the cut points are at or below the value."""
     n = F.lit(0)
     for cut in sorted(cuts):
         n = n + F.when(value >= F.lit(cut), 1).otherwise(0)

@@ -23,6 +23,7 @@ def join_tag_list(ids: Column) -> Column:
 
 
 def empty_ids() -> Column:
+    """An empty array<bigint> literal."""
     return F.array().cast("array<bigint>")
 
 

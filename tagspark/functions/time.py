@@ -14,6 +14,7 @@ LOOKBACK_UNIT_DAYS = {"day": 1, "month": 30, "year": 365}
 
 
 def as_date(as_of: str | dt.date) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, dt.date):

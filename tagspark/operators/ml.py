@@ -79,6 +79,7 @@ def cached_fit_input(points: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- k-means
 
 def kmeans_estimator(cols: list[str], k: int, max_iter: int, seed: int, weighted: bool = True) -> Pipeline:
+    """Assembler + k-means pipeline writing ``cluster``; weighted by ``weight`` rows."""
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster")
     if weighted:
         km = km.setWeightCol("weight")
@@ -99,6 +100,7 @@ def fit_kmeans(df: DataFrame, cols: list[str], k: int, max_iter: int, seed: int)
 
 
 def centres_of(model: PipelineModel) -> list[list[float]]:
+    """Cluster centres of a fitted k-means pipeline as plain lists."""
     return [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
 
 
@@ -186,6 +188,7 @@ def cluster_crosstab(df: DataFrame, label: str = "label", cluster: str = "cluste
 
 def tree_pipeline(cols: list[str], label: str, impurity: str, max_depth: int = 5,
                   max_bins: int = 32, max_categories: int = 30, seed: int = 7) -> Pipeline:
+    """Assembler, category indexer and decision tree, weighted by ``weight`` rows."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw_features"),
         VectorIndexer(inputCol="_raw_features", outputCol="features",

@@ -125,6 +125,7 @@ def publish_profile(spark: SparkSession, data_dir: str, profile: DataFrame) -> s
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag catalog table of the data folder."""
     return _t(spark, data_dir, "tag_catalog")
 
 
@@ -714,6 +715,7 @@ def merge_profile_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_path(spark: SparkSession, data_dir: str) -> str:
+    """Workspace folder of the published tag index versions."""
     return f"{output_root(spark, data_dir)}/tag_index"
 
 
@@ -869,6 +871,7 @@ def profile_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- members store
 
 def member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members table as key/qualifier/value cells (unsorted)."""
     return to_cells(_t(spark, data_dir, "members"), "id")
 
 

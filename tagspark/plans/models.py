@@ -94,6 +94,7 @@ def pay_type(orders: DataFrame, children: DataFrame, checked: bool = False) -> D
 # ---------------------------------------------------------------- score triples
 
 def rfm_scores(orders: DataFrame, as_of) -> DataFrame:
+    """Per-buyer RFM scores 1-5 from the orders (buyers with a recency)."""
     return rfm_scores_from_metrics(rfm_metrics(orders, as_of))
 
 
@@ -109,6 +110,7 @@ def rfm_scores_from_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def rfe_scores(logs: DataFrame, as_of) -> DataFrame:
+    """Per-visitor RFE scores 1-5 from the click logs."""
     return rfe_scores_from_metrics(rfe_metrics(logs, as_of))
 
 

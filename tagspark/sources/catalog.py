@@ -34,6 +34,7 @@ def value_tags(catalog: DataFrame, tag_id: int) -> DataFrame:
 
 
 def family_ids(catalog: DataFrame, tag_id: int) -> list[int]:
+    """Ids of a business tag's value tags."""
     """Ids of a business tag's value tags (a handful of catalog rows)."""
     return sorted(r[0] for r in value_tags(catalog, tag_id).select("tag_id").collect())
 
@@ -167,6 +168,7 @@ class TagCatalog:
             self.specs.setdefault(r["tag_id"], {})[r["spec_key"]] = r["spec_value"]
 
     def spec(self, tag_id: int) -> dict[str, str]:
+        """A business tag's source spec as a dict."""
         if tag_id not in self.specs:
             raise ValueError(f"business tag {tag_id} has no source spec in the catalog")
         return self.specs[tag_id]

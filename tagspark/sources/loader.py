@@ -59,6 +59,7 @@ def read_source(spark: SparkSession, data_dir: str, spec: dict[str, str]) -> Dat
 
 
 def apply_spec_filters(df: DataFrame, spec: dict[str, str], as_of) -> DataFrame:
+    """The spec's lookback windows and row conditions applied to ``df``."""
     for term in [t.strip() for t in spec.get("whereFieldNames", "").split(",") if t.strip()]:
         field, unit, n = parse_lookback(term)
         df = df.where(lookback_condition(F.col(field), unit, n, as_of))

@@ -24,6 +24,7 @@ PROFILE_DDL = "uid BIGINT, tag_ids ARRAY<BIGINT>"
 
 
 def configured_buckets(spark: SparkSession) -> int | None:
+    """Bucket count for published profiles, or None when not configured."""
     value = spark.conf.get(BUCKETS_CONF, None)
     return int(value) if value else None
 

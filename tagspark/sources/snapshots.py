@@ -24,6 +24,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 

@@ -20,6 +20,7 @@ SHOP_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
