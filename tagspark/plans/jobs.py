@@ -230,12 +230,16 @@ def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
     return match_tags_many(source, KEYED_ROW_KEY, fields, cat.family_rules(wanted)), tuple(wanted)
 
 
-def tag_and_merge(spark: SparkSession, data_dir: str, tag_id, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_and_merge(spark: SparkSession, data_dir: str, tag_id, as_of=DEFAULT_AS_OF,
+                  from_published: bool = False) -> DataFrame:
     """Run one model, merge its tags into the stored profile replacing its
-    family, publish the snapshot and return the assignments."""
+    family, publish the snapshot and return the assignments.  The stored
+    profile is the tag_profiles table, or with ``from_published`` the newest
+    published snapshot."""
     cat = TagCatalog(spark, catalog(spark, data_dir))
     assigned = checkpointed(spark, model_assignments(spark, data_dir, tag_id, as_of, cat))
-    merged = merge_replace(stored_profile(spark, data_dir), assigned, {tag_id: cat.family_ids(tag_id)})
+    stored = stored_profile(spark, data_dir, published=from_published)
+    merged = merge_replace(stored, assigned, {tag_id: cat.family_ids(tag_id)})
     publish_profile(spark, data_dir, merged)
     return assigned
 
@@ -516,59 +520,59 @@ def shopping_gender_vote(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 # ---------------------------------------------------------------- tag models
 
-def tag_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_gender(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Gender tags by exact code; merged into a new profile snapshot."""
-    return tag_and_merge(spark, data_dir, models.GENDER)
+    return tag_and_merge(spark, data_dir, models.GENDER, DEFAULT_AS_OF, from_published)
 
 
-def tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_job(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Occupation tags by exact code; merged into a new profile snapshot."""
-    return tag_and_merge(spark, data_dir, models.JOB)
+    return tag_and_merge(spark, data_dir, models.JOB, DEFAULT_AS_OF, from_published)
 
 
-def tag_political_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_political_status(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Political-status tags by exact code; merged into a new profile snapshot."""
-    return tag_and_merge(spark, data_dir, models.POLITICAL_STATUS)
+    return tag_and_merge(spark, data_dir, models.POLITICAL_STATUS, DEFAULT_AS_OF, from_published)
 
 
-def tag_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_nationality(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Nationality tags by exact code; merged into a new profile snapshot."""
-    return tag_and_merge(spark, data_dir, models.NATIONALITY)
+    return tag_and_merge(spark, data_dir, models.NATIONALITY, DEFAULT_AS_OF, from_published)
 
 
-def tag_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_age_range(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Birth-cohort tags by closed date range; merged into a new snapshot."""
-    return tag_and_merge(spark, data_dir, models.AGE_RANGE)
+    return tag_and_merge(spark, data_dir, models.AGE_RANGE, DEFAULT_AS_OF, from_published)
 
 
-def tag_consume_cycle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_consume_cycle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """Purchase-recency tags by day range; merged into a new snapshot."""
-    return tag_and_merge(spark, data_dir, models.CONSUME_CYCLE, as_of)
+    return tag_and_merge(spark, data_dir, models.CONSUME_CYCLE, as_of, from_published)
 
 
-def tag_pay_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_pay_type(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Most-used payment method tags; merged into a new snapshot."""
-    return tag_and_merge(spark, data_dir, models.PAY_TYPE)
+    return tag_and_merge(spark, data_dir, models.PAY_TYPE, DEFAULT_AS_OF, from_published)
 
 
-def tag_customer_value(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_customer_value(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """Seven ranked RFM value groups; model saved and reused; merged."""
-    return tag_and_merge(spark, data_dir, models.CUSTOMER_VALUE, as_of)
+    return tag_and_merge(spark, data_dir, models.CUSTOMER_VALUE, as_of, from_published)
 
 
-def tag_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """Four ranked RFE activity groups; model saved and reused; merged."""
-    return tag_and_merge(spark, data_dir, models.ACTIVITY, as_of)
+    return tag_and_merge(spark, data_dir, models.ACTIVITY, as_of, from_published)
 
 
-def tag_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_price_sensitivity(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Five ranked price-sensitivity groups; model saved and reused; merged."""
-    return tag_and_merge(spark, data_dir, models.PRICE_SENSITIVITY)
+    return tag_and_merge(spark, data_dir, models.PRICE_SENSITIVITY, DEFAULT_AS_OF, from_published)
 
 
-def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def tag_shopping_gender(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
     """Tree-predicted shopping gender per buyer; model saved; merged."""
-    return tag_and_merge(spark, data_dir, models.SHOPPING_GENDER, as_of)
+    return tag_and_merge(spark, data_dir, models.SHOPPING_GENDER, as_of, from_published)
 
 
 def load_or_fit_activity_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -274,3 +274,11 @@ def test_recommender_maps_ids_beyond_32_bits(spark):
     assert {r.uid for r in recs} == {big + u for u in range(5)}
     items = recommend_for_items(model, mapping, 2).collect()
     assert {r.uid for r in items} <= {big + u for u in range(5)}
+
+
+def test_single_model_merges_into_published_snapshot(spark, sf001):
+    batch_profile = {r.uid: r.tag_ids for r in jobs.run_rule_tag_models(spark, sf001).collect()}
+    jobs.tag_gender(spark, sf001, from_published=True)
+    latest = {r.uid: r.tag_ids for r in jobs.stored_profile(spark, sf001, published=True).collect()}
+    # gender was already merged by the batch, so merging it again changes nothing
+    assert latest == batch_profile
