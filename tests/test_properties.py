@@ -127,3 +127,34 @@ def test_sync_index_equals_rebuild(spark, prof, feed):
             after.pop(uid, None)
     want = sorted((tag, u) for u, ts in after.items() for tag in ts)
     assert got == want
+
+
+url_parts = st.lists(
+    st.sampled_from(["/product/", ".html", "/Product/", "7", "007", "+4", "-2", "x", " ", "?q=", "2147483648",
+                     "99", "/", "a.htm", "http://shop.example"]),
+    max_size=7,
+)
+
+
+def _brute_product_id(url):
+    if url is None:
+        return None
+    p, h = url.find("/product/"), url.find(".html")
+    if p < 0 or h < p + len("/product/"):
+        return None
+    cand = url[p + len("/product/"):h]
+    body = cand[1:] if cand[:1] in "+-" else cand
+    if not (body.isdigit() and body.isascii()):
+        return None
+    v = int(cand)
+    return v if -(2**31) <= v < 2**31 else None
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(url_parts.map("".join), min_size=1, max_size=8))
+def test_product_id_matches_python(spark, urls):
+    from tagspark.functions.urls import product_id
+
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r[0] for r in df.select(product_id(F.col("u"))).collect()]
+    assert got == [_brute_product_id(u) for u in urls]
