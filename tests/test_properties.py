@@ -158,3 +158,38 @@ def test_product_id_matches_python(spark, urls):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     got = [r[0] for r in df.select(product_id(F.col("u"))).collect()]
     assert got == [_brute_product_id(u) for u in urls]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 5), st.integers(0, 1)), min_size=1, max_size=40))
+def test_share_vote_matches_python(spark, lines):
+    from tagspark.operators.metrics import share_vote
+
+    df = spark.createDataFrame(lines, "uid bigint, label int")
+    got = {r.uid: (r.lines, r.vote) for r in share_vote(df, "uid", "label").collect()}
+    want = {}
+    for uid in {u for u, _ in lines}:
+        labels = [lab for u, lab in lines if u == uid]
+        n0, n1 = labels.count(0), labels.count(1)
+        vote = 0 if 5 * n0 >= 3 * len(labels) else 1 if 5 * n1 >= 3 * len(labels) else -1
+        want[uid] = (len(labels), vote)
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-10, 500)), min_size=1, max_size=20))
+def test_band_score_matches_python(spark, values):
+    from tagspark.functions.bands import RFE_FREQUENCY_CUTS, RFE_RECENCY_CUTS, band_score
+
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    got = [tuple(r) for r in df.select(
+        band_score(F.col("v"), RFE_FREQUENCY_CUTS), band_score(F.col("v"), RFE_RECENCY_CUTS, descending=True)
+    ).collect()]
+
+    def score(v, cuts, desc):
+        if v is None:
+            return None
+        n = sum(v >= c for c in cuts)
+        return 5 - n if desc else 1 + n
+
+    assert got == [(score(v, RFE_FREQUENCY_CUTS, False), score(v, RFE_RECENCY_CUTS, True)) for v in values]
