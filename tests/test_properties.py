@@ -193,3 +193,27 @@ def test_band_score_matches_python(spark, values):
         return 5 - n if desc else 1 + n
 
     assert got == [(score(v, RFE_FREQUENCY_CUTS, False), score(v, RFE_RECENCY_CUTS, True)) for v in values]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 30), st.integers(1, 4),
+                          st.sampled_from(["card", "bank", " Card", "cod", None])), min_size=1, max_size=40))
+def test_most_frequent_matches_python(spark, orders):
+    from tagspark.operators.metrics import most_frequent
+
+    # an order id keeps one buyer and code, as redelivered copies do
+    first = {}
+    for oid, uid, code in orders:
+        first.setdefault(oid, (uid, code))
+    rows_ = [(oid, *first[oid]) for oid, _, _ in orders]
+    df = spark.createDataFrame(rows_, "id bigint, memberid bigint, paymentcode string")
+    got = {r.uid: (r.paymentcode, r.orders) for r in most_frequent(df, "memberid", "paymentcode", "id").collect()}
+    want = {}
+    for uid in {u for u, _ in first.values()}:
+        counts = {}
+        for oid, (u, code) in first.items():
+            if u == uid:
+                counts[code] = counts.get(code, 0) + 1
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, (kv[0] or "").encode()))[0]
+        want[uid] = best
+    assert got == want
