@@ -282,3 +282,21 @@ def test_single_model_merges_into_published_snapshot(spark, sf001):
     latest = {r.uid: r.tag_ids for r in jobs.stored_profile(spark, sf001, published=True).collect()}
     # gender was already merged by the batch, so merging it again changes nothing
     assert latest == batch_profile
+
+
+def test_tag_estimate_is_exact_for_small_tags_and_close_for_large(spark):
+    from tagspark.operators.profiles import approx_tag_coverage
+
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    cat = spark.createDataFrame(
+        [(1, "small", "1", 5, 9, t, t), (2, "large", "2", 5, 9, t, t), (3, "unused", "3", 5, 9, t, t)],
+        "id bigint, name string, rule string, level int, pid bigint, ctime timestamp, utime timestamp",
+    )
+    # made-up postings for the test: 48 users of tag 1 (each twice), 30,000 of tag 2
+    small = spark.range(48).selectExpr("1L AS tag_id", "id AS uid")
+    large = spark.range(30000).selectExpr("2L AS tag_id", "id * 7919 AS uid")
+    index = small.unionByName(small).unionByName(large)
+    est = {r.tag_id: r.users_est for r in approx_tag_coverage(index, cat).collect()}
+    assert est[1] == 48.0 and est[3] == 0.0
+    assert abs(est[2] - 30000) <= 0.02 * 30000
