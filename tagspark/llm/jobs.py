@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontaminate, languages, lines, mixing, quality, toxicity, urls
+from tagspark.llm import decontaminate, languages, lines, mixing, neardup, quality, toxicity, urls
 from tagspark.llm.samples import fold, held_out
 from tagspark.session import checkpointed
 
@@ -77,3 +77,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability in a mix with flattened source, language and topic shares, and whether it is drawn."""
     docs = mixing.describe(read(spark, data_dir, "documents")).select("doc_id", "source", "lang", "topic", "tokens", "draw_key")
     return mixing.sample_mix(checkpointed(spark, docs)).drop("draw_key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and its number of links."""
+    return neardup.classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
