@@ -7,11 +7,12 @@ returns one row per input row, led by the document's or page's id.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontaminate, languages, lines, mixing, neardup, quality, toxicity, urls
+from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, toxicity, urls
 from tagspark.llm.samples import fold, held_out
 from tagspark.session import checkpointed
 
@@ -82,3 +83,16 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, and its number of links."""
     return neardup.classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's probability over all subword segmentations, learned from six sevenths of them.
+
+    ``vocabulary`` is the path of a SentencePiece model on the driver; the
+    default is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", held_out("doc_id", 7, 2).alias("held_out"), F.coalesce(fold("doc_id", 7) != 2, F.lit(False)).alias("learn"), "text"
+    )
+    return likelihood.score(docs, Path(path).read_bytes())
