@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, toxicity, urls
+from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls
 from tagspark.llm.samples import fold, held_out
 from tagspark.session import checkpointed
 
@@ -96,3 +96,8 @@ def document_likelihood(spark: SparkSession, data_dir: str, vocabulary: str | No
         "doc_id", held_out("doc_id", 7, 2).alias("held_out"), F.coalesce(fold("doc_id", 7) != 2, F.lit(False)).alias("learn"), "text"
     )
     return likelihood.score(docs, Path(path).read_bytes())
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when byte strings that occur again anywhere are removed."""
+    return substrings.removal_report(read(spark, data_dir, "documents"))
