@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = " \t\n\x0b\f\r"
+from tagspark.llm.lines import let
+
 SYMBOLS = "#*$%&|<>"
 
 #: Rule name to the condition under which a text fails it.  A rule's bit is its
@@ -40,14 +41,6 @@ POLICIES = {
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
-def _count(text: Column, characters: str) -> Column:
-    """How often the ASCII ``characters`` occur: each one removed makes the text a byte shorter."""
-    return reduce(
-        lambda a, b: a + b,
-        [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters],
-    ).cast("long")
-
-
 def _repeat_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more.
 
@@ -55,41 +48,50 @@ def _repeat_words(words: Column) -> Column:
     positions of those with an equal neighbour, in order, add three words each,
     or fewer where the window before already covers some.
     """
-    most = F.size(words) + 1
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    pairs = F.zip_with(hashes, F.slice(hashes, F.lit(2), most), lambda a, b: F.xxhash64(a, b))
-    triples = F.slice(
-        F.zip_with(pairs, F.slice(hashes, F.lit(3), most), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))
-    )
-    repeated = F.when(F.size(F.array_distinct(triples)) < F.size(triples), triples).otherwise(F.slice(triples, 1, 0))
-    ordered = F.array_sort(F.transform(repeated, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twins = F.zip_with(
-        ordered, F.slice(ordered, F.lit(2), most), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>"))
-    )
-    return F.aggregate(
-        F.array_sort(F.array_distinct(F.flatten(twins))),
-        F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("total")),
-        lambda s, i: F.struct(i.alias("last"), (s["total"] + F.least(F.lit(3), i - s["last"])).alias("total")),
-        lambda s: s["total"],
+
+    windows = F.slice(
+        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
+        F.lit(1),
+        F.greatest(F.size(words) - 2, F.lit(0)),
     )
 
+    def covered(ordered: Column) -> Column:
+        twins = F.zip_with(ordered, F.slice(ordered, F.lit(2), F.size(ordered) + 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+        return F.aggregate(
+            F.array_sort(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull())))),
+            F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("total")),
+            lambda s, i: F.struct(i.alias("last"), (s["total"] + F.least(F.lit(3), i - s["last"])).alias("total")),
+            lambda s: s["total"],
+        )
+
+    def repeats(found: Column) -> Column:
+        ordered = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(let(ordered, covered))
+
+    return let(windows, repeats)
+
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the ``MEASURES`` of each text; they replace columns of the same names."""
+    """``docs`` with the ``MEASURES`` of each text; they replace columns of the same names.
+
+    Words and lines are split once each: ``let`` hands them to all that reads them.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
-    words = F.array_remove(F.split(whole, "[ \\t\\n\\x0B\\f\\r]+"), "")
-    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike("[^ \\t\\n\\x0B\\f\\r]"))
-    return docs.withColumns(
-        {
-            "n_words": F.size(words).cast("long"),
-            "word_chars": F.char_length(whole) - _count(whole, SPACE),
-            "n_symbols": _count(whole, SYMBOLS),
-            "n_exclamations": _count(whole, "!"),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-            "n_repeat_words": _repeat_words(words),
-        }
+    by_word = let(
+        F.array_remove(F.split(whole, "[ \\t\\n\\x0B\\f\\r]+"), ""),
+        lambda words: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _repeat_words(words).cast("long").alias("n_repeat_words"),
+        ),
+    )
+    by_line = let(
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike("[^ \\t\\n\\x0B\\f\\r]")),
+        lambda lines: F.struct(F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines")),
     )
+    measured = docs.withColumns({"_words": by_word, "_lines": by_line, "n_symbols": F.regexp_count(whole, F.lit(f"[{SYMBOLS}]")).cast("long"), "n_exclamations": F.regexp_count(whole, F.lit("!")).cast("long")})
+    own = {m: F.col(f"{'_lines' if 'line' in m else '_words'}.{m}") for m in MEASURES if m not in ("n_symbols", "n_exclamations")}
+    return measured.withColumns(own).drop("_words", "_lines")
 
 
 def ledger(measured: DataFrame) -> DataFrame:
