@@ -212,10 +212,10 @@ def score(docs: DataFrame, vocabulary: bytes, head_words: int = HEAD_WORDS) -> D
         place = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
         known = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
         place, known = place[token], known[token]
-        sums = [np.bincount(of[known], values[place[known], k], len(part)) for k in range(3)]
+        sums = [np.bincount(of[known], values[place[known], k], len(part)).astype(float) for k in range(3)]
         return [
             pa.array(np.bincount(of, minlength=len(part)) + 1, pa.int64()),
-            *map(pa.array, sums),
+            *(pa.array(s, pa.float64()) for s in sums),
             lists(pa.array(own[token[~known]]), np.bincount(of[~known], minlength=len(part))),
         ]
 

@@ -112,8 +112,8 @@ def _linked(group: pa.Table, runs_of: Runs, similarity: float) -> tuple[np.ndarr
             shared += have @ have.T
     link = shared >= similarity * (size[:, None] + size - shared) - 1e-9
     np.fill_diagonal(link, False)
-    block = group.column("block").to_numpy()
-    if (block != block[0]).any():
+    if group.column("low")[0] != group.column("high")[0]:  # pairs within a block have a task of their own
+        block = group.column("block").to_numpy()
         link &= block[:, None] != block
     here = group.column("bucket")[0].as_py()
     earlier = [{g for g in x if g < here} for x in group.column("buckets").to_pylist()]
