@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def parse_tag_list(text: Column) -> Column:

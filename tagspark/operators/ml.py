@@ -48,10 +48,6 @@ def min_max_scale(df: DataFrame, cols: list[str], suffix: str = "_s") -> DataFra
     )
 
 
-# Rows per task when fitting on distinct feature rows.
-FIT_ROWS_PER_TASK = 200_000
-
-
 def weighted_points(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct feature rows with their multiplicity as ``weight``."""
     return (
@@ -62,18 +58,9 @@ def weighted_points(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def cached_fit_input(points: DataFrame) -> DataFrame:
-    """Persist fit input sized to its row count: a few hundred distinct rows
-    fit in one task (iterative fits pay per task), millions spread over
-    ``rows / FIT_ROWS_PER_TASK`` tasks."""
-    points = points.persist()
-    n = points.count()
-    parts = max(1, min(points.rdd.getNumPartitions(), -(-n // FIT_ROWS_PER_TASK)))
-    if parts < points.rdd.getNumPartitions():
-        small = points.coalesce(parts).persist()
-        small.count()
-        points.unpersist()
-        return small
-    return points
+    """Persist fit input that an iterative fit reads again and again;
+    adaptive execution sizes its partitions."""
+    return points.persist()
 
 
 # ---------------------------------------------------------------- k-means
@@ -145,13 +132,13 @@ def nearest_centre(cols: list[str], centres: list[list[float]]):
 
 
 def settle_centres(points: DataFrame, cols: list[str], centres: list[list[float]],
-                   max_rounds: int = 100) -> list[list[float]]:
+                   tolerance: float = 1e-9) -> list[list[float]]:
     """Continue Lloyd steps from ``centres`` over weighted distinct points
-    until no centre moves, so every row ends nearest the mean of its own
+    until no centre moves by more than ``tolerance`` (relative beyond 1), so every row ends nearest the mean of its own
     group.  Each step is one aggregation to k rows; a centre that loses all
     its rows keeps its place (its group is then empty)."""
     centres = [list(c) for c in centres]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("cluster", nearest_centre(cols, centres))
         sums = assigned.groupBy("cluster").agg(
             F.sum("weight").alias("_w"),
@@ -160,10 +147,9 @@ def settle_centres(points: DataFrame, cols: list[str], centres: list[list[float]
         new = [list(c) for c in centres]
         for r in sums:
             new[r["cluster"]] = [r[f"_s{i}"] / r["_w"] for i in range(len(cols))]
-        if all(abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)):
+        if all(abs(a - b) <= tolerance * max(1.0, abs(a)) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)):
             return new
         centres = new
-    return centres
 
 
 def rank_clusters(assigned: DataFrame, cols: list[str], descending: bool = True) -> DataFrame:

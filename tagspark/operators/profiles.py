@@ -203,32 +203,15 @@ def tag_coverage(profile: DataFrame, catalog: DataFrame, pid: int | None = None,
     )
 
 
-def approx_tag_coverage(index: DataFrame, catalog: DataFrame, rsd: float = 0.005,
-                        exact_below: int = 10_000) -> DataFrame:
+def approx_tag_coverage(index: DataFrame, catalog: DataFrame, log_registers: int = 16) -> DataFrame:
     """Estimated users per level-5 tag from the index.
 
-    One pass keeps, per tag, its posting count and a HyperLogLog++ sketch of
-    its users (one sketch per tag, bounded by the catalog; about 50 KB at
-    the default relative error of 0.5%, so a 2 percent bound is four standard
-    errors), with no shuffle of postings.  Tags
-    with at most ``exact_below`` postings are then counted exactly - a second
-    pass that moves only those few postings - because a sketch's rare hash
-    collision is a large relative error on a small count.  Duplicate postings
-    never inflate either count."""
-    per_tag = index.groupBy("tag_id").agg(
-        F.count("*").alias("_n"), F.approx_count_distinct("uid", rsd).alias("_est")
-    )
-    small = per_tag.where(F.col("_n") <= exact_below).select("tag_id")
-    # the small tags are a subset of the catalog's tags: a bounded broadcast
-    exact = (
-        index.join(F.broadcast(small), "tag_id")
-        .groupBy("tag_id")
-        .agg(F.count_distinct("uid").alias("_exact"))
-    )
+    One pass keeps a HyperLogLog sketch of each tag's users, combined inside
+    each task, so no postings are shuffled.  2^16 registers hold the relative
+    error near 0.4 percent at any size.  Duplicate postings do not count."""
+    per_tag = index.groupBy("tag_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_registers)).alias("_est"))
     tags = catalog.where(F.col("level") == 5).select(F.col("id").alias("tag_id"))
-    return tags.join(per_tag, "tag_id", "left").join(exact, "tag_id", "left").select(
-        "tag_id", F.coalesce("_exact", "_est", F.lit(0)).cast("double").alias("users_est")
-    )
+    return tags.join(per_tag, "tag_id", "left").select("tag_id", F.coalesce("_est", F.lit(0)).cast("double").alias("users_est"))
 
 
 def delete_users(profile: DataFrame, users: DataFrame | None = None, all_of=(), any_of=(),

@@ -68,6 +68,7 @@ from tagspark.plans import models
 from tagspark.session import checkpointed, workspace
 from tagspark.sources.catalog import (
     TagCatalog,
+    assert_catalog_usable,
     catalog_rule_check as check_catalog,
     family_ids,
     parse_source_specs as parse_specs,
@@ -75,13 +76,13 @@ from tagspark.sources.catalog import (
     tag_family,
     value_tags,
 )
-from tagspark.operators.matching import match_tags_many
+from tagspark.operators.matching import bounded_broadcast, match_tags_many
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.profile_store import configured_buckets, read_profile_version, write_bucketed
 from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
-from tagspark.streaming.index_stream import run_index_stream
+from tagspark.streaming.index_stream import read_index, run_index_stream
 
 log = logging.getLogger(__name__)
 
@@ -236,7 +237,9 @@ def tag_and_merge(spark: SparkSession, data_dir: str, tag_id, as_of=DEFAULT_AS_O
     family, publish the snapshot and return the assignments.  The stored
     profile is the tag_profiles table, or with ``from_published`` the newest
     published snapshot."""
-    cat = TagCatalog(spark, catalog(spark, data_dir))
+    raw = catalog(spark, data_dir)
+    assert_catalog_usable(raw)
+    cat = TagCatalog(spark, raw)
     assigned = checkpointed(spark, model_assignments(spark, data_dir, tag_id, as_of, cat))
     stored = stored_profile(spark, data_dir, published=from_published)
     merged = merge_replace(stored, assigned, {tag_id: cat.family_ids(tag_id)})
@@ -414,17 +417,16 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFr
     rows, rejects = ingest_tsv(lines)
     day = F.when(F.col("log_time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring("log_time", 1, 10))
     rows_path = write_snapshot(
-        rows.withColumn("log_date", day), f"{out_root}/access_logs_keyed",
+        rows.withColumn("log_date", day).repartitionByRange("log_date", "id"), f"{out_root}/access_logs_keyed",
         partition_by=["log_date"], sort_within=["log_date", "id"],
     )
     rejects_path = write_snapshot(rejects, f"{out_root}/quarantine/log_lines")
-    n_rows = spark.read.parquet(rows_path).count()
-    n_rejects = spark.read.parquet(rejects_path).count()
-    log.info("ingested %d keyed log rows, quarantined %d lines", n_rows, n_rejects)
     # partition values are read back as text, like the other fields
     keyed = spark.read.option("basePath", rows_path).schema(
         ", ".join(f"{f} string" for f in ACCESS_LOG_FIELDS) + ", log_date string"
     ).parquet(rows_path)
+    n_rejects = spark.read.schema(rejects.schema).parquet(rejects_path).count()
+    log.info("ingested %d keyed log rows, quarantined %d lines", keyed.count(), n_rejects)
     return keyed.select(*ACCESS_LOG_FIELDS)
 
 
@@ -737,7 +739,7 @@ def write_index(index: DataFrame, base: str) -> str:
 def build_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag-to-user posting index of the stored profiles, partitioned by tag."""
     path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
-    return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
+    return read_index(spark, path)
 
 
 def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -749,7 +751,7 @@ def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = sync_index(index, changes)
     write_snapshot(changes.select("uid", F.col("seq").alias("last_seq"), "op"), f"{root}/index_seq")
     path = write_index(updated, index_path(spark, data_dir))
-    return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
+    return read_index(spark, path)
 
 
 def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:
@@ -953,7 +955,7 @@ def tag_rule_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     n_buyers = (
         _t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()).select("memberid").distinct().count()
     )
-    names = {r["id"]: r["name"] for r in cat.rows}
+    names = {r["id"]: r["name"] for r in cat.df.select("id", "name").collect()}
     rows = []
     for tag_id in COVERAGE_MODELS:
         population = n_buyers if tag_id in (models.CONSUME_CYCLE, models.PAY_TYPE) else n_members
@@ -983,12 +985,15 @@ def recommendation_export(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return export_recommendations(recommend_for_users(model, mapping, n))
 
 
-def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
-    """The audience query answered from the posting index instead of the
-    profiles: only the postings of the named tags are read (with the index
-    partitioned by tag, the other tags' files are pruned)."""
-    path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
-    index = spark.read.parquet(path)
+def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,),
+                             published: bool = False) -> DataFrame:
+    """The audience query answered from postings, reading only the named tags'.
+
+    With ``published`` they come from the newest written index (by
+    ``build_tag_index`` or ``sync_tag_index``), whose other tags' folders are
+    pruned; otherwise from the stored profiles.  Nothing is written."""
+    path = latest_snapshot(spark, index_path(spark, data_dir)) if published else None
+    index = read_index(spark, path) if path else build_index(stored_profile(spark, data_dir))
     return audience_from_index(index, all_of, any_of, none_of)
 
 
@@ -996,10 +1001,8 @@ def readable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored profile with its tags' catalog names, in tag id order and
     joined by '; ' - the form campaign teams read.  Ids that are not catalog
     tags are left out of the names; users without a named tag get ''."""
-    cat = TagCatalog(spark, catalog(spark, data_dir))
-    names = F.broadcast(spark.createDataFrame(
-        [(r["id"], r["name"]) for r in cat.rows], "tag_id bigint, name string"
-    ))
+    cat = catalog(spark, data_dir)
+    names = bounded_broadcast(cat.select(F.col("id").alias("tag_id"), "name"))
     profile = stored_profile(spark, data_dir)
     named = build_index(profile).join(names, "tag_id").groupBy("uid").agg(
         F.array_sort(F.collect_list(F.struct("tag_id", "name"))).alias("_t")
@@ -1020,9 +1023,7 @@ def rule_batch_preview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
     cat = TagCatalog(spark, catalog(spark, data_dir))
     families = list(RULE_AND_STATISTICS)
-    parents = F.broadcast(spark.createDataFrame(
-        [(r["id"], r["pid"]) for r in cat.rows if r["pid"] in families], "tag_id bigint, family bigint"
-    ))
+    parents = F.broadcast(cat.family_rules(families).select("tag_id", "family"))
     old = (
         build_index(stored_profile(spark, data_dir)).join(parents, "tag_id")
         .groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("_old"))

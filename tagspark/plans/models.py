@@ -64,7 +64,7 @@ def birthday_value(birthday):
     """yyyyMMdd integer of a birthday: every '-' removed, exactly eight digits
     left, else NULL ('1987/05/12', NULL); '0000-00-00' gives 0."""
     digits = F.regexp_replace(birthday, "-", "")
-    return F.when(digits.rlike("^[0-9]{8}$"), digits.cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]{8}\z"), digits.cast("bigint"))
 
 
 def age_range(members: DataFrame, children: DataFrame, checked: bool = False) -> DataFrame:
@@ -134,8 +134,7 @@ def tune_kmeans(df: DataFrame, cols: list[str], k: int, max_iters=(5, 10, 20), s
         fits = []
         for it in max_iters:
             model = ml.kmeans_estimator(cols, k, it, seed).fit(points)
-            # the weighted training cost: sum over rows of squared distance to the nearest centre
-            cost = float(model.stages[-1].summary.trainingCost)
+            cost = ml.weighted_cost(model, points, cols)
             centres = {tuple(c) for c in ml.centres_of(model)}
             fits.append((it, cost, len(centres), model))
     finally:
@@ -266,21 +265,11 @@ def buyer_lines(lines, orders, colors, types) -> DataFrame:
     )
 
 
-def with_holdout(df: DataFrame, key: str, flag: str = "in_test", fraction: float = 0.2,
+def with_holdout(df: DataFrame, key: str, flag: str = "in_test", share: int = 5,
                  seed: int = 42) -> DataFrame:
-    """Add a boolean ``flag`` marking about ``fraction`` of the rows as held out.
-
-    The choice is a deterministic function of the key: rows whose seeded
-    64-bit hash falls below the hash's ``fraction`` quantile.  The quantile
-    comes from Spark's distributed quantile summary (0.1% rank error), so the
-    held-out share stays within a fraction of a percent of the target even on
-    a few hundred rows, where a plain hash bucket would wander by chance.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed)))
-    cut = hashed.approxQuantile("_h", [fraction], 0.001)
-    if not cut:
-        return hashed.withColumn(flag, F.lit(False)).drop("_h")
-    return hashed.withColumn(flag, F.col("_h") < F.lit(int(cut[0]))).drop("_h")
+    """Add a boolean ``flag`` that holds out one row in ``share``, by a seeded
+    hash of the key alone: new rows never change the flag of old ones."""
+    return df.withColumn(flag, F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(share)) == 0)
 
 
 def tune_tree(lines: DataFrame, impurities=("gini", "entropy"), seed: int = 42):

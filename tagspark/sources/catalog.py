@@ -138,35 +138,37 @@ def catalog_rule_check(catalog: DataFrame) -> DataFrame:
 
 def assert_catalog_usable(catalog: DataFrame) -> None:
     """Raise when the catalog has problems other than orphaned value tags."""
-    bad = catalog_rule_check(catalog).where(F.col("problem") != "orphan").limit(20).collect()
+    bad = catalog_rule_check(catalog).where(F.col("problem") != "orphan").collect()
     if bad:
         listed = ", ".join(f"{r['tag_id']}:{r['problem']}" for r in bad)
         raise ValueError(f"tag catalog has problems: {listed}")
 
 
 class TagCatalog:
-    """The catalog's rules collected once per run.
+    """The catalog's rules, read as a run names them.
 
-    The catalog holds rules, not data (tens to a few thousand rows), so a run
-    reads it once: source specs, family ids and value-tag tables then come
-    from driver memory, and value-tag tables are small local relations whose
-    size is known, so they are broadcast without a counting job.
+    A family of value tags is collected when it is first asked for: rules, not
+    data, so value-tag tables are small local relations whose size is known and
+    are broadcast without a counting job.
     """
 
-    # A catalog is a tree of rules; beyond this many rows it is data, not
-    # rules, and must not be held on the driver or broadcast.
-    MAX_ROWS = 1_000_000
-
     def __init__(self, spark, catalog: DataFrame):
         self.spark = spark
         self.df = catalog
-        self.rows = catalog.select("id", "name", "rule", "level", "pid").limit(self.MAX_ROWS + 1).collect()
-        if len(self.rows) > self.MAX_ROWS:
-            raise ValueError(f"tag catalog has more than {self.MAX_ROWS} rows")
+        self._families: dict[int, list] = {}
         self.specs: dict[int, dict[str, str]] = {}
         for r in parse_source_specs(catalog).collect():
             self.specs.setdefault(r["tag_id"], {})[r["spec_key"]] = r["spec_value"]
 
+    def families(self, tag_ids) -> list:
+        """Rows (id, name, rule, pid) of the value tags of some business tags."""
+        missing = [t for t in tag_ids if t not in self._families]
+        if missing:
+            self._families.update({t: [] for t in missing})
+            for r in self.df.where(F.col("pid").isin(missing)).select("id", "name", "rule", "pid").collect():
+                self._families[r["pid"]].append(r)
+        return [r for t in tag_ids for r in self._families[t]]
+
     def spec(self, tag_id: int) -> dict[str, str]:
         """A business tag's source spec as a dict."""
         if tag_id not in self.specs:
@@ -174,17 +176,16 @@ class TagCatalog:
         return self.specs[tag_id]
 
     def family_ids(self, tag_id: int) -> list[int]:
-        return sorted(r["id"] for r in self.rows if r["pid"] == tag_id)
+        return sorted(r["id"] for r in self.families([tag_id]))
 
     def family_rules(self, tag_ids) -> DataFrame:
         """(family, tag_id, rule) of several business tags (a local relation)."""
-        wanted = set(tag_ids)
-        rows = [(r["pid"], r["id"], r["rule"]) for r in self.rows if r["pid"] in wanted]
+        rows = [(r["pid"], r["id"], r["rule"]) for r in self.families(sorted(set(tag_ids)))]
         return self.spark.createDataFrame(rows, "family bigint, tag_id bigint, rule string")
 
     def children(self, tag_id: int) -> DataFrame:
         """Value tags of a business tag (tag_id, name, rule), broadcast-hinted:
         their row count is known on the driver."""
-        rows = [(r["id"], r["name"], r["rule"]) for r in self.rows if r["pid"] == tag_id]
+        rows = [(r["id"], r["name"], r["rule"]) for r in self.families([tag_id])]
         local = self.spark.createDataFrame(rows, "tag_id bigint, name string, rule string")
         return F.broadcast(local)

@@ -142,6 +142,16 @@ def compact(spark: SparkSession, state_root: str) -> str | None:
     return folder
 
 
+def changes_path(folder: str, glob: str | None) -> str:
+    """Where the change files are; the pattern fits files and folders of part files alike."""
+    return f"{folder.rstrip('/')}/{glob}" if glob else folder
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """(tag_id, uid) of a written index, which may be empty."""
+    return spark.read.schema("tag_id bigint, uid bigint").parquet(path).select("tag_id", "uid")
+
+
 def run_index_stream(
     spark: SparkSession,
     profile: DataFrame,
@@ -157,11 +167,9 @@ def run_index_stream(
     if _base_path(spark, state_root) is None:
         write_snapshot(build_index(profile), f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
-    if changes_glob:
-        reader = reader.option("pathGlobFilter", changes_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(changes_dir)
+    stream = reader.load(changes_path(changes_dir, changes_glob))
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
         .option("checkpointLocation", f"{state_root}/checkpoint")
@@ -173,7 +181,7 @@ def run_index_stream(
         compact(spark, state_root)
     index = current_index(spark, state_root).repartitionByRange("tag_id", "uid")
     path = write_snapshot(index, f"{state_root}/index", partition_by=["tag_id"], sort_within=["tag_id", "uid"])
-    return spark.read.parquet(path).select(F.col("tag_id").cast("bigint").alias("tag_id"), "uid")
+    return read_index(spark, path)
 
 
 def start_index_stream(
@@ -191,12 +199,10 @@ def start_index_stream(
     if _base_path(spark, state_root) is None:
         write_snapshot(build_index(profile), f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
-    if changes_glob:
-        reader = reader.option("pathGlobFilter", changes_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
-        reader.load(changes_dir)
+        reader.load(changes_path(changes_dir, changes_glob))
         .writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(processingTime=every)

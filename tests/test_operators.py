@@ -358,3 +358,50 @@ def test_loader_reads_every_source_kind(spark, tmp_path):
                                           "sql": 'SELECT "id", "gender" FROM M WHERE "id" = 2',
                                           "selectFieldNames": "id,gender"}, "2026-07-01")
     assert rows(mysql, "id", "gender") == [(2, " 1")]
+
+
+def test_ingest_with_rejects_only(spark, tmp_path):
+    from tagspark.plans.jobs import ingest_lines
+
+    lines = spark.createDataFrame([("too few fields",), ("",)], "line string")
+    assert ingest_lines(spark, lines, str(tmp_path)).count() == 0
+
+
+def test_index_without_postings(spark, tmp_path):
+    from tagspark.plans.jobs import write_index
+    from tagspark.streaming.index_stream import read_index
+
+    path = write_index(spark.createDataFrame([], "tag_id bigint, uid bigint"), str(tmp_path / "index"))
+    assert read_index(spark, path).count() == 0
+
+
+def test_digits_before_a_line_end_are_not_numbers(spark):
+    from tagspark.functions.tags import parse_tag_list
+    from tagspark.functions.urls import product_id
+
+    row = spark.createDataFrame([("/product/12\n.html", "3,4\t\n")], "url string, tags string")
+    assert row.select(product_id(F.col("url"))).first()[0] is None
+    assert row.select(parse_tag_list(F.col("tags"))).first()[0] == [3]
+
+
+def test_held_out_rows_depend_on_their_id_alone(spark):
+    from tagspark.plans.models import with_holdout
+
+    few, many = (
+        {r.id for r in with_holdout(spark.range(n), "id").where("in_test").collect()} for n in (500, 5000)
+    )
+    assert few == {i for i in many if i < 500} and 0.17 < len(many) / 5000 < 0.23
+
+
+def test_change_stream_reads_a_folder_of_files(spark, sf0001, tmp_path):
+    from tagspark.streaming.index_stream import run_index_stream
+
+    profile = spark.createDataFrame([(1, [319])], "uid bigint, tag_ids array<bigint>")
+    changes = spark.read.parquet(f"{sf0001}/profile_changes.parquet")
+    changes.repartition(3).write.parquet(str(tmp_path / "in" / "profile_changes.parquet"))
+    changes.write.parquet(str(tmp_path / "one"))
+    found = [
+        run_index_stream(spark, profile, str(tmp_path / folder), str(tmp_path / f"state-{folder}"), glob).collect()
+        for folder, glob in (("in", "profile_changes*.parquet"), ("one", None))
+    ]
+    assert sorted(found[0]) == sorted(found[1]) and len(found[0]) > 1
