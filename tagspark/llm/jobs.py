@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls
-from tagspark.llm.samples import fold, held_out
+from tagspark.llm.samples import fold, held_out, sample_by_class
+from tagspark.operators.matching import bounded_broadcast
 from tagspark.session import checkpointed
 
 #: Documents scored at least this high count as toxic.
@@ -41,7 +42,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labels."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(fold("doc_id", 3) != 1).join(labels, "doc_id"))
+    sample = bounded_broadcast(sample_by_class(labels.where("toxic in (0, 1)"), "toxic", "doc_id", toxicity.FIT_TEXTS))
+    model = toxicity.fit(checkpointed(spark, docs.join(sample, "doc_id")))
     found = toxicity.score(docs, model, keep=["doc_id"])
     return found.select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
