@@ -36,11 +36,14 @@ def attribute_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose cordersn is NULL or equals no order number (anti join)."""
-    numbers = orders.select(F.col("ordersn").alias("_sn")).where(F.col("_sn").isNotNull()).distinct()
-    return lines.join(numbers, lines["cordersn"] == numbers["_sn"], "left_anti").select(
-        "id", "cordersn", "productid"
-    )
+    """Lines whose cordersn is NULL or equals no order number (anti join).
+
+    Lines without a number pass around the join, which would send them all to
+    one task."""
+    lines = lines.select("id", "cordersn", "productid")
+    numbers = orders.select(F.col("ordersn").alias("cordersn")).where(F.col("cordersn").isNotNull()).distinct()
+    unmatched = lines.where(F.col("cordersn").isNotNull()).join(numbers, "cordersn", "left_anti")
+    return unmatched.select(*lines.columns).unionByName(lines.where(F.col("cordersn").isNull()))
 
 
 def encode_dimensions(df: DataFrame, colors: DataFrame, types: DataFrame) -> DataFrame:

@@ -99,22 +99,20 @@ def rfe_metrics_from_views(views: DataFrame, as_of) -> DataFrame:
 
 
 def approx_engagements(logs: DataFrame) -> DataFrame:
-    """uid, engagements_est: distinct 64-bit fingerprints of the visitor's URLs.
-
-    Exact distinct counting is costly because every distinct (visitor, URL)
-    pair crosses the shuffle with its full text (URLs carry long campaign
-    parameters).  Counting distinct xxhash64 fingerprints instead moves 16
-    bytes per pair, partially aggregated map-side, and spreads a hot visitor
-    over many tasks.  The estimate is low only when two URLs of one visitor
-    collide in 64 bits (probability about n^2 / 2^65).  Copies of a log row
-    carry the same URL, so they never change it.
+    """uid, engagements_est: estimated distinct URLs of the visitor.
+
+    Exact distinct counting sends every distinct (visitor, URL) pair across the
+    shuffle.  Here each task keeps one HyperLogLog sketch per visitor and only
+    those move: a visitor with few pages has a short list of hashes, one with
+    very many at most 2^14 registers (relative error near 0.8 percent).  Copies
+    of a log row carry the same URL, so they never change the estimate.
     """
     url = F.col("loc_url")
-    fingerprint = F.when(url.isNotNull(), F.xxhash64(url))
+    fingerprint = F.when(url.isNotNull(), F.xxhash64(url))  # a sketch would pass over an empty text
     return (
         logs.where(F.col("global_user_id").isNotNull())
         .groupBy(F.col("global_user_id").alias("uid"))
-        .agg(F.count_distinct(fingerprint).cast("double").alias("engagements_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 14)).cast("double").alias("engagements_est"))
     )
 
 

@@ -264,11 +264,12 @@ def latest_model_dir(spark: SparkSession, base: str, tables: tuple[str, ...] = (
     return None
 
 
-def save_model_version(spark: SparkSession, base: str, model: PipelineModel,
+def save_model_version(spark: SparkSession, base: str, model: PipelineModel | None = None,
                        tables: dict[str, DataFrame] | None = None) -> str:
-    """Save a model and its side tables as a new version; mark it complete last."""
+    """Save a model, its tables or both as a new version; mark it complete last."""
     path = f"{base}/{new_version_name()}"
-    model.write().save(f"{path}/model")
+    if model is not None:
+        model.write().save(f"{path}/model")
     for name, table in (tables or {}).items():
         table.write.parquet(f"{path}/{name}")
     spark.createDataFrame([(1,)], "ok int").write.parquet(f"{path}/done")

@@ -241,6 +241,27 @@ def change_diff(before: DataFrame, after_changed: DataFrame) -> DataFrame:
     return out.where((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Change-feed rows that turn one state of the profiles into the other: a
+    put for each user whose tags differ, a delete for each user that is gone.
+
+    ``seq`` is the time in microseconds, so later rows always count."""
+    now = F.current_timestamp()
+    old = before.where("uid is not null").select(F.col("uid").alias("user_id"), F.col("tag_ids").alias("_old"))
+    new = after.where("uid is not null").select(
+        F.col("uid").alias("user_id"), F.col("tag_ids").alias("_new"), F.lit(True).alias("_there")
+    )
+    both = old.join(new, "user_id", "full_outer").where(F.col("_there").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
+    return both.select(
+        F.unix_micros(now).alias("seq"),
+        "user_id",
+        F.when(F.col("_there"), "put").otherwise("delete").alias("op"),
+        join_tag_list(F.coalesce("_new", empty_ids())).alias("tag_ids"),
+        now.alias("change_time"),
+        now.alias("arrived_at"),
+    )
+
+
 def tag_set_counts(profile: DataFrame, keep_ids=None) -> DataFrame:
     """Users per distinct tag list: (tags, users).
 

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagspark.functions.time import utc_text
+from tagspark.operators.matching import bounded_broadcast
+from tagspark.session import checkpointed
 
 # Whitespace-only values never overwrite stored cells.
 NON_BLANK = r"\S"
+# Names of up to this many updated cells (some 30 bytes each) are broadcast.
+BROADCAST_CELLS = 1_000_000
 
 
 def as_text(field: T.StructField) -> Column:
@@ -58,9 +62,10 @@ def sync_cells(stored: DataFrame, updates: DataFrame, key: str = "id",
     Update rows with a NULL key are skipped; NULL or blank update values are
     skipped, so they never erase stored cells.  Per cell the update with the
     latest ``order`` wins (the greatest value on a tie) and any update beats
-    the stored value.  Idempotent.  Picked with a max over a struct: a plain
-    aggregation that combines map-side, so a hot key never lands whole in one
-    task before reduction.
+    the stored value.  Idempotent.  Only the updates are aggregated; the stored
+    cells they replace are dropped by an anti join, which moves no stored cell
+    while the updated cells are few enough to broadcast.  ``stored`` has each
+    cell once.
     """
     upd = updates.where(F.col(key).isNotNull())
     rows = upd.select(
@@ -72,16 +77,11 @@ def sync_cells(stored: DataFrame, updates: DataFrame, key: str = "id",
     upd_cells = rows.unpivot(["row_key", "_ord"], names, "qualifier", "value").where(
         F.col("value").isNotNull() & F.col("value").rlike(NON_BLANK)
     )
-    ranked = upd_cells.select(
-        "row_key", "qualifier", F.struct(F.lit(1).alias("src"), F.col("_ord").alias("ord"), F.col("value").alias("v")).alias("_k")
-    ).unionByName(
-        stored.select(
-            "row_key", "qualifier",
-            F.struct(F.lit(0).alias("src"), F.lit(None).cast(rows.schema["_ord"].dataType).alias("ord"), F.col("value").alias("v")).alias("_k"),
-        )
-    )
-    best = ranked.groupBy("row_key", "qualifier").agg(F.max("_k").alias("_k"))
-    return best.select("row_key", "qualifier", F.col("_k.v").alias("value"))
+    latest = upd_cells.groupBy("row_key", "qualifier").agg(F.max(F.struct("_ord", "value"))["value"].alias("value"))
+    latest = checkpointed(stored.sparkSession, latest)
+    replaced = bounded_broadcast(latest.select("row_key", "qualifier"), BROADCAST_CELLS)
+    kept = stored.select("row_key", "qualifier", "value").join(replaced, ["row_key", "qualifier"], "left_anti")
+    return kept.unionByName(latest)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str = "id", order: str = "modified") -> DataFrame:
@@ -130,12 +130,3 @@ def bulk_load(df: DataFrame, key: str, base: str) -> str:
     from tagspark.sources.snapshots import write_snapshot
 
     return write_snapshot(sort_cells(to_cells(df, key)), base)
-
-
-def sync_table(stored_cells: DataFrame, source: DataFrame, key: str = "id",
-               order: str = "modified") -> DataFrame:
-    """Copy a database table's change rows (read with
-    ``tagspark.sources.external.read_jdbc``) onto a keyed table's cells:
-    column names lower-cased, values as text, NULL or blank values skipped.
-    The same rules as ``sync_cells``; returns the new cells."""
-    return sync_cells(stored_cells, source, key, order)

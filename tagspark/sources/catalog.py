@@ -34,7 +34,6 @@ def value_tags(catalog: DataFrame, tag_id: int) -> DataFrame:
 
 
 def family_ids(catalog: DataFrame, tag_id: int) -> list[int]:
-    """Ids of a business tag's value tags."""
     """Ids of a business tag's value tags (a handful of catalog rows)."""
     return sorted(r[0] for r in value_tags(catalog, tag_id).select("tag_id").collect())
 

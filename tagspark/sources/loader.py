@@ -8,7 +8,9 @@ the rows are and which fields a model reads:
   like a key-value store's row key, so models can count distinct rows.
 * ``inType=hive``: a catalog table named by ``hiveTable``.
 * ``inType=mysql``: a JDBC query (``url``, ``sql``, ``driver``, ``user``,
-  ``password``).
+  ``password``).  With ``partitionColumn``, a numeric column of the query, many
+  tasks read a range of it each; ``lowerBound``, ``upperBound`` and
+  ``numPartitions`` are optional.
 * ``inType=hdfs``: delimited text with a header (``inPath``, ``sperator``).
 
 ``selectFieldNames`` lists the fields; ``whereFieldNames`` holds lookback
@@ -52,7 +54,16 @@ def read_source(spark: SparkSession, data_dir: str, spec: dict[str, str]) -> Dat
         return read_warehouse(spark, spec["hiveTable"])
     if in_type == "mysql":
         opts = {k: spec[k] for k in ("driver", "user", "password") if k in spec}
-        return read_jdbc(spark, spec["url"], query=spec["sql"], **opts)
+        if not spec.get("partitionColumn"):
+            return read_jdbc(spark, spec["url"], query=spec["sql"], **opts)
+        bounds = {
+            name: int(spec[key])
+            for name, key in (("lower_bound", "lowerBound"), ("upper_bound", "upperBound"), ("num_partitions", "numPartitions"))
+            if spec.get(key)
+        }
+        return read_jdbc(
+            spark, spec["url"], table=f"({spec['sql']}) source", partition_column=spec["partitionColumn"], **bounds, **opts
+        )
     if in_type == "hdfs":
         return read_delimited(spark, spec["inPath"], spec.get("sperator", spec.get("separator", "\t")))
     raise ValueError(f"unknown source inType {spec.get('inType')!r}")

@@ -27,14 +27,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table.  Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def scan_keyed(
-    spark: SparkSession, data_dir: str, name: str, fields: list[str]
-) -> DataFrame:
-    """Read the named columns of a keyed table; columns keep their stored types."""
-    df = read_table(spark, data_dir, name)
-    missing = [f for f in fields if f not in df.columns]
-    if missing:
-        raise ValueError(f"table {name} has no field(s) {missing}")
-    return df.select(*fields)

@@ -405,3 +405,18 @@ def test_change_stream_reads_a_folder_of_files(spark, sf0001, tmp_path):
         for folder, glob in (("in", "profile_changes*.parquet"), ("one", None))
     ]
     assert sorted(found[0]) == sorted(found[1]) and len(found[0]) > 1
+
+
+def test_database_spec_with_partition_column_is_read_in_ranges(spark, monkeypatch):
+    from tagspark.sources import loader
+
+    asked = []
+    monkeypatch.setattr(loader, "read_jdbc", lambda spark, url, **how: asked.append(how))
+    # made-up database settings for the test
+    spec = {"inType": "mysql", "url": "jdbc:x", "sql": "select id from members", "user": "reader"}
+    loader.read_source(spark, "", spec)
+    loader.read_source(spark, "", spec | {"partitionColumn": "id", "numPartitions": "8"})
+    assert asked == [
+        {"query": "select id from members", "user": "reader"},
+        {"table": "(select id from members) source", "partition_column": "id", "num_partitions": 8, "user": "reader"},
+    ]
