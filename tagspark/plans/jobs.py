@@ -46,6 +46,7 @@ from tagspark.operators.profiles import (
     audience_from_index,
     build_index,
     change_diff,
+    changes_between,
     delete_users,
     export_profiles,
     last_changes,
@@ -303,6 +304,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
 def scale_rfm_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per buyer: RFM metrics min-max scaled to [0, 1]."""
     m = metric_ops.rfm_metrics(_t(spark, data_dir, "shop_orders"), as_of).where(F.col("recency").isNotNull())
+    m = checkpointed(spark, m)  # read for the bounds and again for the scaling
     return ml.min_max_scale(m, ["recency", "frequency", "monetary"])
 
 
@@ -508,11 +510,8 @@ def _window_lines(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
 
 def shopping_gender_vote(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, threshold: float = 0.6) -> DataFrame:
     """Per buyer: weak-label vote of recent order lines and its tag."""
-    lines = models.buyer_lines(
-        _window_lines(spark, data_dir, as_of), _t(spark, data_dir, "shop_orders"),
-        _t(spark, data_dir, "goods_colors"), _t(spark, data_dir, "goods_types"),
-    )
-    votes = share_vote(lines, "uid", "label", threshold)
+    lines = attribute_lines(_window_lines(spark, data_dir, as_of), _t(spark, data_dir, "shop_orders"))
+    votes = share_vote(label_lines(lines).where(F.col("memberid").isNotNull()), "memberid", "label", threshold)
     children = value_tags(catalog(spark, data_dir), models.SHOPPING_GENDER)
     tags = children.select(F.col("tag_id").cast("bigint").alias("tag_id"), F.col("rule").alias("_rule"))
     return votes.join(F.broadcast(tags), F.col("vote").cast("string") == F.col("_rule"), "left").select(
@@ -605,15 +604,10 @@ def purchase_recency_band_counts(spark: SparkSession, data_dir: str, as_of=DEFAU
 def buyer_value_by_cycle(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Revenue and orders per purchase-recency band (0 for empty bands)."""
     cat = catalog(spark, data_dir)
-    orders = _t(spark, data_dir, "shop_orders")
-    tags = models.consume_cycle(orders, value_tags(cat, models.CONSUME_CYCLE), as_of)
-    per_buyer = (
-        distinct_orders(orders.where(F.col("memberid").isNotNull()), ["memberid", "orderamount"])
-        .groupBy(F.col("memberid").alias("uid"))
-        .agg(F.count("*").alias("_orders"), F.sum("orderamount").alias("_revenue"))
-    )
-    per_band = tags.join(per_buyer, "uid").groupBy("tag_id").agg(
-        F.count("*").alias("buyers"), F.sum("_orders").alias("orders"), F.sum("_revenue").alias("revenue")
+    buyers = checkpointed(spark, metric_ops.buyer_order_metrics(_t(spark, data_dir, "shop_orders"), as_of))
+    tags = models.consume_cycle_from_days(buyers, value_tags(cat, models.CONSUME_CYCLE))
+    per_band = tags.join(buyers, "uid").groupBy("tag_id").agg(
+        F.count("*").alias("buyers"), F.sum("frequency").alias("orders"), F.sum("monetary").alias("revenue")
     )
     bands = value_tags(cat, models.CONSUME_CYCLE).select(F.col("tag_id").cast("bigint").alias("tag_id"))
     return bands.join(per_band, "tag_id", "left").select(
@@ -664,17 +658,16 @@ def recommend_products(spark: SparkSession, data_dir: str, n: int = 5, views: Da
     recommendation table and exported as comma-joined lists.  ``views``
     (shared de-duplicated logs of a batch) saves a pass over the logs."""
     _, model, mapping = _recommender(spark, data_dir, views)
-    recs = recommend_for_users(model, mapping, n)
+    # every user is scored against every item here, once; all else reads the result
+    recs = checkpointed(spark, recommend_for_users(model, mapping, n))
     root = output_root(spark, data_dir)
     previous = read_latest(spark, f"{root}/recommendations")
+    table = recs
     if previous is not None:
-        recs_table = previous.join(recs.select("uid").distinct(), "uid", "left_anti").unionByName(recs)
-    else:
-        recs_table = recs
-    path = write_snapshot(recs_table, f"{root}/recommendations")
-    latest = spark.read.parquet(path)
+        table = previous.join(recs.select("uid").distinct(), "uid", "left_anti").unionByName(recs)
+    latest = spark.read.parquet(write_snapshot(table, f"{root}/recommendations"))
     write_snapshot(export_recommendations(latest), f"{root}/recommendation_export")
-    return latest.join(recs.select("uid").distinct(), "uid", "left_semi") if previous is not None else latest
+    return recs
 
 
 def recommend_users_for_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -693,14 +686,14 @@ def als_training_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and index
 
-def parse_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_tag_profiles(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Stored comma-joined tag strings as clean sorted lists."""
-    return stored_profile(spark, data_dir)
+    return stored_profile(spark, data_dir, published)
 
 
-def export_profile_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_profile_strings(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Profiles in the stored exchange form (comma-joined ids)."""
-    return export_profiles(stored_profile(spark, data_dir))
+    return export_profiles(stored_profile(spark, data_dir, published))
 
 
 def merge_profile_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -736,9 +729,9 @@ def write_index(index: DataFrame, base: str) -> str:
     return write_snapshot(ranged, base, partition_by=["tag_id"], sort_within=["tag_id", "uid"])
 
 
-def build_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_tag_index(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Tag-to-user posting index of the stored profiles, partitioned by tag."""
-    path = write_index(build_index(stored_profile(spark, data_dir)), index_path(spark, data_dir))
+    path = write_index(build_index(stored_profile(spark, data_dir, published)), index_path(spark, data_dir))
     return read_index(spark, path)
 
 
@@ -769,43 +762,66 @@ def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None
     )
 
 
-def audience_select(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+def audience_select(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,),
+                    published: bool = False) -> DataFrame:
     """Users matching an all-of / any-of / none-of tag query."""
-    return audience(stored_profile(spark, data_dir), all_of, any_of, none_of)
+    return audience(stored_profile(spark, data_dir, published), all_of, any_of, none_of)
 
 
-def delete_blacklisted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_blacklisted_profiles(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Profiles minus blacklisted members; a delete change per removed user."""
-    profile = stored_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir, published)
     black = _t(spark, data_dir, "members").where(F.col("is_blacklist") == 1).select(F.col("id").alias("uid"))
-    removed = profile.join(black, "uid", "left_semi").select(
-        "uid", F.lit("delete").alias("op"), F.current_timestamp().alias("change_time")
-    )
-    root = output_root(spark, data_dir)
-    write_snapshot(removed, f"{root}/index_deletes")
     path = publish_profile(spark, data_dir, delete_users(profile, black))
-    return read_profile_version(spark, path)
+    left = read_profile_version(spark, path)
+    write_snapshot(changes_between(profile, left), f"{output_root(spark, data_dir)}/index_deletes")
+    return left
+
 
+def sync_published_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag index of the newest published profiles, for audiences to search.
+
+    Users whose tags differ from the snapshot indexed last become rows of a
+    change feed, however many models or deletions lie between, and the index
+    stream applies them.  The first call indexes the whole snapshot.  A run that
+    stops half-way is made up for by the next: repeated changes alter nothing."""
+    root = output_root(spark, data_dir)
+    newest = latest_snapshot(spark, f"{root}/profiles")
+    if newest is None:
+        raise ValueError("no profiles are published yet")
+    profile = read_profile_version(spark, newest)
+    indexed = read_latest(spark, f"{root}/indexed_profiles")
+    before = profile if indexed is None else read_profile_version(spark, indexed.first()["path"])
+    write_snapshot(changes_between(before, profile), f"{root}/profile_feed")
+    index = run_index_stream(spark, before, f"{root}/profile_feed/*", published_index_root(spark, data_dir))
+    write_snapshot(spark.createDataFrame([(newest,)], "path string"), f"{root}/indexed_profiles")
+    return index
 
-def tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def published_index_root(spark: SparkSession, data_dir: str) -> str:
+    """Workspace folder of the index of published profiles and its stream's state."""
+    return f"{output_root(spark, data_dir)}/published_index"
+
+
+def tag_user_counts(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users per level-5 catalog tag, unused tags with 0."""
-    return tag_coverage(stored_profile(spark, data_dir), catalog(spark, data_dir))
+    return tag_coverage(stored_profile(spark, data_dir, published), catalog(spark, data_dir))
 
 
-def approx_tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tag_user_counts(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Estimated users per level-5 tag from the posting index."""
-    index = build_index(stored_profile(spark, data_dir))
+    index = build_index(stored_profile(spark, data_dir, published))
     return approx_tag_coverage(index, catalog(spark, data_dir))
 
 
-def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Users per pair of level-5 tags held together.
 
     Users are first counted per distinct tag list (bounded by the catalog's
     combinations); pairs are generated per distinct list and weighted."""
     cat = catalog(spark, data_dir)
     leaves = [r[0] for r in cat.where(F.col("level") == 5).select("id").collect()]
-    sets = tag_set_counts(stored_profile(spark, data_dir), leaves)
+    sets = tag_set_counts(stored_profile(spark, data_dir, published), leaves)
     pairs = sets.select(
         F.explode(
             F.flatten(F.transform(
@@ -820,11 +836,12 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_family_crosstab(spark: SparkSession, data_dir: str, family_a: int = 318, family_b: int = 338) -> DataFrame:
+def tag_family_crosstab(spark: SparkSession, data_dir: str, family_a: int = 318, family_b: int = 338,
+                        published: bool = False) -> DataFrame:
     """Users per (tag of family a, tag of family b) held together."""
     cat = catalog(spark, data_dir)
     a_ids, b_ids = family_ids(cat, family_a), family_ids(cat, family_b)
-    sets = tag_set_counts(stored_profile(spark, data_dir), a_ids + b_ids)
+    sets = tag_set_counts(stored_profile(spark, data_dir, published), a_ids + b_ids)
     pairs = sets.select(
         F.explode(F.flatten(F.transform(
             F.array_intersect("tags", ids_literal(a_ids)),
@@ -838,9 +855,10 @@ def tag_family_crosstab(spark: SparkSession, data_dir: str, family_a: int = 318,
     )
 
 
-def audience_revenue(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,)) -> DataFrame:
+def audience_revenue(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(326, 327), none_of=(383,),
+                     published: bool = False) -> DataFrame:
     """Audience size, buyers, orders and revenue."""
-    aud = audience(stored_profile(spark, data_dir), all_of, any_of, none_of)
+    aud = audience(stored_profile(spark, data_dir, published), all_of, any_of, none_of)
     orders = distinct_orders(_t(spark, data_dir, "shop_orders").where(F.col("memberid").isNotNull()),
                              ["memberid", "orderamount"])
     per_buyer = orders.groupBy(F.col("memberid").alias("uid")).agg(
@@ -856,9 +874,9 @@ def audience_revenue(spark: SparkSession, data_dir: str, all_of=(320,), any_of=(
 
 
 def audience_tag_breakdown(spark: SparkSession, data_dir: str, family: int = 338, all_of=(320,), any_of=(326, 327),
-                           none_of=(383,)) -> DataFrame:
+                           none_of=(383,), published: bool = False) -> DataFrame:
     """Audience users per tag of a family (birth cohorts by default)."""
-    profile = stored_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir, published)
     aud = profile.where(audience_filter(all_of, any_of, none_of))
     # one posting per (tag, user): a profile has one row per user
     counts = build_index(aud).groupBy("tag_id").agg(F.count("*").alias("users"))
@@ -917,14 +935,15 @@ def run_rule_tag_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def run_all_tag_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, from_published: bool = False) -> DataFrame:
-    """All twelve models: one profile snapshot and the recommendation table."""
+    """All twelve models: the recommendation table and one profile snapshot.
+    The profiles are published last, so a failed model leaves the old ones."""
     from tagspark.plans.batch import ALL_PROFILE_MODELS, run_models
 
-    cat = TagCatalog(spark, catalog(spark, data_dir))
-    views = shared_log_views(spark, data_dir, ALL_PROFILE_MODELS + (models.PRODUCT_PREFERENCE,), cat)
-    profile = run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published, views=views)
+    raw = catalog(spark, data_dir)
+    assert_catalog_usable(raw)
+    views = shared_log_views(spark, data_dir, ALL_PROFILE_MODELS + (models.PRODUCT_PREFERENCE,), TagCatalog(spark, raw))
     recommend_products(spark, data_dir, views=views)
-    return profile
+    return run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published, views=views)
 
 
 # ---------------------------------------------------------------- data-quality reports
@@ -966,13 +985,13 @@ def tag_rule_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     )
 
 
-def profile_family_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_family_conflicts(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Stored profiles holding two or more value tags of one business tag (a
     user cannot be both male and female): uid, family, the conflicting tags.
     These are what a replace-merge repairs when the family's model runs."""
     cat = catalog(spark, data_dir)
     leaves = cat.where(F.col("level") == 5).select(F.col("id").alias("tag_id"), F.col("pid").alias("family"))
-    postings = build_index(stored_profile(spark, data_dir))
+    postings = build_index(stored_profile(spark, data_dir, published))
     held = postings.join(F.broadcast(leaves), "tag_id")
     per_family = held.groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("tag_ids"))
     return per_family.where(F.size("tag_ids") > 1)
@@ -989,21 +1008,21 @@ def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,),
                              published: bool = False) -> DataFrame:
     """The audience query answered from postings, reading only the named tags'.
 
-    With ``published`` they come from the newest written index (by
-    ``build_tag_index`` or ``sync_tag_index``), whose other tags' folders are
-    pruned; otherwise from the stored profiles.  Nothing is written."""
-    path = latest_snapshot(spark, index_path(spark, data_dir)) if published else None
-    index = read_index(spark, path) if path else build_index(stored_profile(spark, data_dir))
+    With ``published`` they come from the index that ``sync_published_index``
+    keeps, whose other tags' folders are pruned; otherwise, or before its first
+    run, from the profiles themselves.  Nothing is written."""
+    path = latest_snapshot(spark, f"{published_index_root(spark, data_dir)}/index") if published else None
+    index = read_index(spark, path) if path else build_index(stored_profile(spark, data_dir, published))
     return audience_from_index(index, all_of, any_of, none_of)
 
 
-def readable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def readable_profiles(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Each stored profile with its tags' catalog names, in tag id order and
     joined by '; ' - the form campaign teams read.  Ids that are not catalog
     tags are left out of the names; users without a named tag get ''."""
     cat = catalog(spark, data_dir)
     names = bounded_broadcast(cat.select(F.col("id").alias("tag_id"), "name"))
-    profile = stored_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir, published)
     named = build_index(profile).join(names, "tag_id").groupBy("uid").agg(
         F.array_sort(F.collect_list(F.struct("tag_id", "name"))).alias("_t")
     )
@@ -1013,7 +1032,8 @@ def readable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_batch_preview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rule_batch_preview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       published: bool = False) -> DataFrame:
     """What a rule and statistics batch would change, per business tag, before
     it is published: users whose family tags stay the same (kept), change
     (changed), appear for the first time (added), or are not assigned and keep
@@ -1025,7 +1045,7 @@ def rule_batch_preview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     families = list(RULE_AND_STATISTICS)
     parents = F.broadcast(cat.family_rules(families).select("tag_id", "family"))
     old = (
-        build_index(stored_profile(spark, data_dir)).join(parents, "tag_id")
+        build_index(stored_profile(spark, data_dir, published)).join(parents, "tag_id")
         .groupBy("uid", "family").agg(F.array_sort(F.collect_set("tag_id")).alias("_old"))
     )
     new = (

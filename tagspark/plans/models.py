@@ -36,7 +36,6 @@ from tagspark.operators.metrics import (
     rfm_metrics,
     share_vote,
 )
-from tagspark.operators.recommend import fit_recommender, recommend_for_users
 from tagspark.session import checkpointed
 
 # Business tag ids of the models, as the catalog numbers them.
@@ -145,35 +144,36 @@ def tune_kmeans(df: DataFrame, cols: list[str], k: int, max_iters=(5, 10, 20), s
 
 
 def cluster_tags(ranks: DataFrame, children: DataFrame) -> DataFrame:
-    """(cluster, tag_id): the value tag whose rule is the cluster's rank."""
+    """(cluster, rank, tag_id): the value tag whose rule is the cluster's rank."""
     return ranks.join(
         children.select(F.col("tag_id").cast("bigint").alias("tag_id"), F.trim("rule").alias("_rank")),
         F.col("rank").cast("string") == F.col("_rank"),
-    ).select("cluster", "tag_id")
+    ).select("cluster", "rank", "tag_id")
 
 
 def load_or_fit_clusters(
     spark: SparkSession,
     features: DataFrame,
     cols: list[str],
+    children: DataFrame,
     model_base: str | None,
     fit,
 ):
-    """Return (centres, ranks): load the newest saved version under
+    """Return (centres, tags): load the newest saved version under
     ``model_base``, or fit with ``fit(features)``, settle the centres, rank
-    the groups and save.
+    the groups and save.  ``tags`` names each cluster's rank and value tag;
+    together with the centres it is all that scoring needs.
 
     The fit runs its given iteration limit; the centres are then settled with
     further Lloyd steps on the same weighted points, so each row is nearest the
     mean of its own group even when the limit stopped the fit early.
     """
     if model_base:
-        saved = ml.latest_model_dir(spark, model_base, ("centres", "ranks"))
+        saved = ml.latest_model_dir(spark, model_base, ("centres", "tags"))
         if saved:
             table = spark.read.parquet(f"{saved}/centres").orderBy("cluster").collect()
             centres = [list(r["centre"]) for r in table]
-            ranks = spark.read.parquet(f"{saved}/ranks")
-            return centres, ranks
+            return centres, spark.read.parquet(f"{saved}/tags")
     model = fit(features)
     points = ml.cached_fit_input(ml.weighted_points(ml._as_double(features, cols), cols))
     try:
@@ -183,13 +183,15 @@ def load_or_fit_clusters(
     assigned = ml._as_double(features.dropna(subset=cols), cols).withColumn(
         "cluster", ml.nearest_centre(cols, centres)
     )
-    ranks = spark.createDataFrame(ml.rank_clusters(assigned, cols).collect(), "cluster int, rank int")
+    # one row per cluster
+    tags = cluster_tags(ml.rank_clusters(assigned, cols), children).collect()
+    tags = spark.createDataFrame(tags, "cluster int, rank int, tag_id bigint")
     if model_base:
         table = spark.createDataFrame(
             [(j, [float(v) for v in c]) for j, c in enumerate(centres)], "cluster int, centre array<double>"
         )
-        ml.save_model_version(spark, model_base, model, {"centres": table, "ranks": ranks})
-    return centres, ranks
+        ml.save_model_version(spark, model_base, tables={"centres": table, "tags": tags})
+    return centres, tags
 
 
 def clustered_tags(
@@ -202,12 +204,11 @@ def clustered_tags(
 ) -> DataFrame:
     """(uid, tag_id): each row's group, tagged by the group's rank."""
     features = checkpointed(spark, features)
-    centres, ranks = load_or_fit_clusters(spark, features, cols, model_base, fit)
+    centres, tags = load_or_fit_clusters(spark, features, cols, children, model_base, fit)
     assigned = ml._as_double(features.dropna(subset=cols), cols).withColumn(
         "cluster", ml.nearest_centre(cols, centres)
     )
-    mapping = bounded_broadcast(cluster_tags(ranks, children))
-    return assigned.join(mapping, "cluster").select("uid", "tag_id")
+    return assigned.join(bounded_broadcast(tags), "cluster").select("uid", "tag_id")
 
 
 def customer_value(spark, orders, children, as_of, model_base=None, k=7, seed=31) -> DataFrame:
@@ -310,12 +311,3 @@ def shopping_gender(spark, lines, orders, colors, types, children,
     predicted = ml.predict_tree(model, recent, GOODS_FEATURES)
     votes = share_vote(predicted, "uid", "prediction", threshold)
     return match_tag(votes, "uid", "vote", children)
-
-
-# ---------------------------------------------------------------- product preference
-
-def product_preference(spark, ratings: DataFrame, n: int = 5, model_base: str | None = None,
-                       seed: int = 42):
-    """(uid, rank, item_id, score): top-n products per user from implicit ALS."""
-    model, ids = fit_recommender(spark, ratings, model_base=model_base, seed=seed)
-    return recommend_for_users(model, ids, n)

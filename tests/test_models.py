@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tagspark.operators import ml
+from tagspark.operators.profiles import build_index
 from tagspark.plans import batch, jobs, models
+from tagspark.sources.snapshots import complete_versions
 from tagspark.sources.tables import read_table
 from tagspark.streaming.index_stream import run_index_stream
 
@@ -186,8 +189,6 @@ def test_als_rmse_matches_factor_products(spark, sf001):
 
 
 def test_kmeans_holdout_split_and_cost(spark, sf001):
-    from tagspark.operators import ml
-
     row = jobs.kmeans_holdout_cost(spark, sf001).collect()[0]
     total = row.train_users + row.test_users
     assert total == jobs.rfe_scores(spark, sf001).count()
@@ -300,3 +301,44 @@ def test_tag_estimate_is_close_for_small_and_large_tags(spark):
     est = {r.tag_id: r.users_est for r in approx_tag_coverage(index, cat).collect()}
     assert abs(est[1] - 48) <= 0.02 * 48 and est[3] == 0.0
     assert abs(est[2] - 30000) <= 0.02 * 30000
+
+
+def test_published_profiles_reach_audience_searches(spark, sf001):
+    def postings(index):
+        return sorted(map(tuple, index.select("tag_id", "uid").collect()))
+
+    def published():
+        return postings(build_index(jobs.stored_profile(spark, sf001, published=True)))
+
+    jobs.publish_profile(spark, sf001, jobs.stored_profile(spark, sf001))
+    before = postings(jobs.sync_published_index(spark, sf001))
+    assert before == published()
+    jobs.run_rule_tag_models(spark, sf001)
+    after = postings(jobs.sync_published_index(spark, sf001))
+    assert after == published() and set(after) - set(before)
+    found = {r.uid for r in jobs.audience_select_by_index(spark, sf001, published=True).collect()}
+    assert found == {r.uid for r in jobs.audience_select(spark, sf001, published=True).collect()}
+    black = {r.id for r in read_table(spark, sf001, "members").where("is_blacklist = 1").select("id").collect()}
+    assert black & {uid for _, uid in after}
+    jobs.delete_blacklisted_profiles(spark, sf001, published=True)
+    left = postings(jobs.sync_published_index(spark, sf001))
+    assert left == published() and not black & {uid for _, uid in left}
+
+
+def test_failed_recommender_publishes_no_profiles(spark, sf001, monkeypatch):
+    def fail(*args, **kwargs):
+        raise RuntimeError("no recommendations")
+
+    base = f"{jobs.output_root(spark, sf001)}/profiles"
+    before = complete_versions(spark, base)
+    monkeypatch.setattr(jobs, "recommend_products", fail)
+    with pytest.raises(RuntimeError, match="no recommendations"):
+        jobs.run_all_tag_models(spark, sf001)
+    assert complete_versions(spark, base) == before
+
+
+def test_saved_clusters_name_their_tags(spark, sf001):
+    jobs.load_or_fit_activity_model(spark, sf001)
+    saved = ml.latest_model_dir(spark, f"{jobs.output_root(spark, sf001)}/models/activity_scoring", ("centres", "tags"))
+    tags = sorted(map(tuple, spark.read.parquet(f"{saved}/tags").select("rank", "tag_id").collect()))
+    assert tags == [(k, 370 + k) for k in range(len(tags))] and tags
