@@ -83,7 +83,7 @@ from tagspark.sources.profile_store import configured_buckets, read_profile_vers
 from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
-from tagspark.streaming.index_stream import read_index, run_index_stream
+from tagspark.streaming.index_stream import current_index, latest_compaction, read_index, run_index_stream
 
 log = logging.getLogger(__name__)
 
@@ -1011,8 +1011,11 @@ def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,),
     With ``published`` they come from the index that ``sync_published_index``
     keeps, whose other tags' folders are pruned; otherwise, or before its first
     run, from the profiles themselves.  Nothing is written."""
-    path = latest_snapshot(spark, f"{published_index_root(spark, data_dir)}/index") if published else None
-    index = read_index(spark, path) if path else build_index(stored_profile(spark, data_dir, published))
+    state = published_index_root(spark, data_dir)
+    if published and latest_compaction(spark, state):
+        index = current_index(spark, state)
+    else:
+        index = build_index(stored_profile(spark, data_dir, published))
     return audience_from_index(index, all_of, any_of, none_of)
 
 

@@ -15,11 +15,11 @@ Design
   replay writes a fresh one.  The query's checkpoint records source progress,
   so a restart resumes where it stopped.
 * Index: the base index (built once from the stored profiles) minus every
-  user with an applied change, plus the postings of each user's latest put;
-  published partitioned by tag_id.
-* Compaction: ``compact`` folds the committed batches into a new base index
-  and a per-user seq table, so the state a batch reads stays proportional to
-  the users, not to the history of changes.
+  user with an applied change, plus the postings of each user's latest put.
+* Compaction: ``compact`` folds the committed batches into a new base index,
+  partitioned by tag_id, and a per-user seq table.  A long-running stream does
+  so every ``COMPACT_EVERY`` batches, so the state a batch reads stays
+  proportional to the users, not to the history of changes.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tagspark.operators.profiles import build_index, last_changes
 from tagspark.sources.snapshots import latest_snapshot, list_dirs, path_exists, write_snapshot
 
+COMPACT_EVERY = 100
 CHANGE_SCHEMA = (
     "seq bigint, user_id bigint, op string, tag_ids string, change_time timestamp, arrived_at timestamp"
 )
@@ -76,7 +77,7 @@ def _state(spark: SparkSession, state_root: str):
         base = spark.read.parquet(_base_path(spark, state_root)).select("tag_id", "uid")
         return base, None, _applied(spark, state_root)
     last, folder = comp
-    base = spark.read.parquet(f"{folder}/index").select("tag_id", "uid")
+    base = read_index(spark, f"{folder}/index")
     return base, spark.read.parquet(f"{folder}/seq"), _applied(spark, state_root, last)
 
 
@@ -135,7 +136,8 @@ def compact(spark: SparkSession, state_root: str) -> str | None:
     if comp is not None and comp[0] >= last:
         return comp[1]
     folder = f"{state_root}/compactions/batch={last:012d}-{uuid.uuid4().hex[:8]}"
-    current_index(spark, state_root).write.parquet(f"{folder}/index")
+    index = current_index(spark, state_root).repartitionByRange("tag_id", "uid").sortWithinPartitions("tag_id", "uid")
+    index.write.partitionBy("tag_id").parquet(f"{folder}/index")
     seq = last_applied_seq(spark, state_root)
     seq.write.parquet(f"{folder}/seq")
     spark.createDataFrame([(last,)], "batch bigint").write.parquet(f"{folder}/done")
@@ -159,11 +161,10 @@ def run_index_stream(
     state_root: str,
     changes_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_after: bool = True,
 ) -> DataFrame:
-    """Run the change stream until all available changes are applied; publish
-    and return the index.  Calling it again resumes from the checkpoint.
-    ``compact_after`` folds the applied batches into a new base at the end."""
+    """Run the change stream until all available changes are applied, fold them
+    into a new base and return the index, which ``current_index`` reads later.
+    Calling it again resumes from the checkpoint."""
     if _base_path(spark, state_root) is None:
         write_snapshot(build_index(profile), f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
@@ -177,11 +178,8 @@ def run_index_stream(
         .start()
     )
     query.awaitTermination()
-    if compact_after:
-        compact(spark, state_root)
-    index = current_index(spark, state_root).repartitionByRange("tag_id", "uid")
-    path = write_snapshot(index, f"{state_root}/index", partition_by=["tag_id"], sort_within=["tag_id", "uid"])
-    return read_index(spark, path)
+    compact(spark, state_root)
+    return current_index(spark, state_root)
 
 
 def start_index_stream(
@@ -192,10 +190,17 @@ def start_index_stream(
     every: str = "1 minute",
     changes_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Start the change stream as a long-running query (one micro-batch every
     ``every``) and return the StreamingQuery; ``current_index`` reads the
-    index at any time and ``compact`` folds the applied batches."""
+    index at any time.  The applied batches are folded every ``compact_every``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, batch_id, state_root)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, state_root)
+
     if _base_path(spark, state_root) is None:
         write_snapshot(build_index(profile), f"{state_root}/base")
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
@@ -203,7 +208,7 @@ def start_index_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.load(changes_path(changes_dir, changes_glob))
-        .writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bid, state_root))
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(processingTime=every)
         .start()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagspark.operators.profiles import apply_changes, build_index, last_changes
 from tagspark.plans import jobs
 from tagspark.sources.tables import read_table
-from tagspark.streaming.index_stream import compact, current_index, start_index_stream
+from tagspark.streaming.index_stream import compact, current_index, latest_compaction, start_index_stream
 
 
 def test_running_stream_follows_new_files(spark, sf001):
@@ -20,7 +20,7 @@ def test_running_stream_follows_new_files(spark, sf001):
     state = tempfile.mkdtemp(prefix="state-") + "/s"
     profile = jobs.stored_profile(spark, sf001)
     ordered.where("_part = 1").drop("_part").write.parquet(f"{feed}/p1")
-    query = start_index_stream(spark, profile, f"{feed}/*", state, every="1 second")
+    query = start_index_stream(spark, profile, f"{feed}/*", state, every="1 second", compact_every=2)
     try:
         query.processAllAvailable()
         first = last_changes(ordered.where("_part = 1"))
@@ -30,6 +30,7 @@ def test_running_stream_follows_new_files(spark, sf001):
         for part in (2, 3):
             ordered.where(f"_part = {part}").drop("_part").write.parquet(f"{feed}/p{part}")
         query.processAllAvailable()
+        assert latest_compaction(spark, state) is not None
     finally:
         query.stop()
     compact(spark, state)
