@@ -74,16 +74,44 @@ def test_quality_measures(spark, docs):
     assert quality.measure(docs.limit(0)).count() == 0
 
 
-def test_line_chunks_give_the_text_back_and_repeats_go(spark, docs):
-    joined = docs.select("text", F.array_join(lines.chunks(), "\n").alias("back")).collect()
-    assert all(r.text == r.back for r in joined)
-    passage = "\n".join(words(12, k) for k in range(100, 140))
-    rows = [(k, words(9, k) + "\n" + passage + "\n" + words(9, -k), "x", "s", None) for k in range(1, 4)]
-    found = {r.doc_id: r for r in lines.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found[1].text == rows[0][1] and found[1].n_removed == 0
-    for k in (2, 3):  # all but the chunks at the passage's ends
-        assert found[k].n_removed > 0 and len(found[k].text) < len(passage) / 2
-        assert found[k].text.startswith(words(9, k)) and found[k].text.endswith(words(9, -k))
+def without_repeats(rows: list[tuple]) -> list[str | None]:
+    """The texts without the lines of any passage that occurs earlier, by comparing all passages."""
+    seen, left = {}, []
+    for k, (_, text) in enumerate(rows):
+        own = (text or "").split("\n")
+        gone = set()
+        for i in range(len(own)):
+            for j in range(i + 2, len(own) + 1):
+                if len(SPACED.findall(" ".join(own[i:j]))) >= 10:
+                    of, end = seen.setdefault(tuple(own[i:j]), (k, j))
+                    if of != k or end <= i:
+                        gone |= set(range(i, j))
+        left.append(text and "\n".join(line for i, line in enumerate(own) if i not in gone))
+    return left
+
+
+def test_passages_of_any_length_and_place_go_where_they_occur_again(spark):
+    draw = random.Random(5)
+    pool = [words(draw.choice((1, 2, 4, 12)), k) for k in range(60)] + ["", "same line " * 6]
+    rows = [(0, None), (1, ""), (2, "\n".join([pool[-1]] * 5))]
+    for k in range(3, 60):
+        own = [words(draw.randint(1, 12), 1000 * k + i) for i in range(draw.randint(0, 6))]
+        for _ in range(draw.randint(0, 2)):
+            i, at = draw.randrange(len(pool)), draw.randint(0, len(own))
+            own[at:at] = pool[i : i + draw.randint(1, 8)]
+        rows.append((k, "\n".join(own)))
+    found = lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == without_repeats(rows)
+    assert all((r.n_removed > 0) == (r.text != text) for r, (_, text) in zip(found, rows, strict=True))
+
+
+def test_short_passages_go_whole_and_odd_rows_stay(spark, docs):
+    for n in (2, 4, 8, 40):
+        passage = "\n".join(words(12, k) for k in range(100, 100 + n))
+        rows = [(k, words(9, k) + "\n" + passage + "\n" + words(9, -k), "x", "s", None) for k in range(1, 4)]
+        found = {r.doc_id: r for r in lines.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert found[1].text == rows[0][1] and found[1].n_removed == 0
+        assert all(found[k].text == words(9, k) + "\n" + words(9, -k) and found[k].n_removed == 1 for k in (2, 3))
     assert lines.remove_repeats(docs).count() == len(odd_rows())
     assert lines.remove_repeats(docs.limit(0)).count() == 0
 
