@@ -133,6 +133,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     pieces = pieces.select("doc_id", "text_hash", F.inline(F.arrays_zip("wanted", "pieces"))).select("doc_id", "text_hash", "wanted.*", F.col("pieces").alias("bytes"))
     pieces = checkpointed(spark, pieces)
     firsts = pieces.groupBy("hash", "bytes").agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("first"))
+    firsts = checkpointed(spark, firsts)  # so that the join can split a passage that very many texts share
     overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") < F.col("first.at") + F.col("n"))
     later = pieces.join(firsts, ["hash", "bytes"]).where(~overlaps)
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "n")).alias("repeats"))

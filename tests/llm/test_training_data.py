@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -116,6 +117,15 @@ def test_short_passages_go_whole_and_odd_rows_stay(spark, docs):
     assert lines.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_whole_copies_leave_nothing_behind(spark):
+    texts = ["\n".join(words(3 + (k * i) % 17, 100 * k + i) for i in range(2 + k % 7)) for k in range(4, 40)]
+    rows = [(100 * copy + k, text) for copy in range(3) for k, text in enumerate(texts)]
+    left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    whole = [len(SPACED.findall(text)) >= 10 for text in texts]
+    assert sum(whole) > 30
+    same(left.collect(), [row for row in rows if row[0] < 100 or not whole[row[0] % 100]])
+
+
 def brute_links(texts: list[str | None]) -> list[int]:
     sets = []
     for text in texts:
