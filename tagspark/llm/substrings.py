@@ -12,7 +12,10 @@ merged suffix order, the order behind the Burrows-Wheeler transform:
    are sorted, and shards are merged by refining their interleave: every round
    doubles the prefix for which it is right, merging runs that are in order
    already instead of sorting again.  Suffixes that no round tells apart have a
-   common prefix of ``LENGTH`` bytes and form the repeated intervals.
+   common prefix of ``LENGTH`` bytes and form the repeated intervals.  Where more
+   than ``UNIT_STRETCHES`` different stretches share a lowest hash (a header in
+   very many texts, say), their strings are counted by a hash of all ``LENGTH``
+   bytes instead, which spreads them over all tasks.
 3. The intervals are laid back over the texts.
 
 Texts are judged as they are, so the result does not depend on any order.  Odd
@@ -84,6 +87,21 @@ def _extract(part: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array([[t.encode()[w["start"] : w["start"] + w["strings"] + LENGTH - 1] for w in ws] for t, ws in zip(texts, wanted, strict=True)], pa.list_(pa.binary()))]
 
 
+def _string_hashes():
+    hasher = SpanHasher()
+
+    def compute(part: pa.RecordBatch) -> list[pa.Array]:
+        """A hash of each ``LENGTH``-byte string of the wanted stretches."""
+        data, offsets = text_bytes(part.column("text"))
+        out = []
+        for low, wanted in zip(offsets[:-1].tolist(), part.column("wanted").to_pylist(), strict=True):
+            starts = [np.arange(low + w["start"], low + w["start"] + w["strings"]) for w in wanted]
+            out.append([hasher(data, at, at + LENGTH).view(np.int64) for at in starts])
+        return [pa.array(out, pa.list_(pa.list_(pa.int64())))]
+
+    return compute
+
+
 def _ranks(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order refined by ``keys``, and each suffix's rank; equal keys rank alike."""
     order = order[np.argsort(keys[order], kind="stable")]
@@ -138,6 +156,20 @@ def _partial_repeats(unit: pa.Table) -> pa.Table:
     )
 
 
+def _common_repeats(keyed: DataFrame, common: DataFrame) -> DataFrame:
+    """(k1, k2, first, last): the same as ``_partial_repeats``, for stretches too many to gather by their lowest hash."""
+    spark = keyed.sparkSession
+    wanted = checkpointed(spark, common.groupBy("k1", "k2").agg(F.collect_list(F.struct("low", "n", "start", "strings")).alias("wanted")))
+    texts = keyed.join(bounded_broadcast(wanted, BROADCAST_ROWS), ["k1", "k2"])
+    hashed = with_results(texts, _string_hashes(), [StructField("hashes", ArrayType(ArrayType(LongType())))], keep=["k1", "k2", "wanted"])
+    hashed = checkpointed(spark, hashed).select("k1", "k2", F.inline(F.arrays_zip("wanted", "hashes")))
+    strings = hashed.select("k1", "k2", "wanted.*", F.posexplode("hashes").alias("at", "hash")).withColumn("at", F.col("start") + F.col("at"))
+    place = F.xxhash64("k1", "k2", "at")  # copies of a text are one place
+    often = strings.groupBy("low", "hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other").select("low", "hash")
+    again = strings.where("n = 1").join(bounded_broadcast(checkpointed(spark, often), BROADCAST_ROWS), ["low", "hash"], "left_semi")
+    return again.select("k1", "k2", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(k1, k2, runs) of texts with repeats; each run has the first and last start of repeated strings."""
     spark = docs.sparkSession
@@ -149,7 +181,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     kinds = checkpointed(spark, kinds)
     groups = kinds.groupBy("low").agg(F.sum("n").alias("all"), F.sum((F.col("n") == 1).cast("int")).alias("single"), F.count("*").alias("kinds")).where("all > 1")
     kinds = checkpointed(spark, kinds.join(groups, "low"))
-    mixed = kinds.where("single > 0")
+    mixed = kinds.where("single > 0").where(F.col("kinds") <= UNIT_STRETCHES)
+    common = kinds.where("single > 0").where(F.col("kinds") > UNIT_STRETCHES)
     units = max(1, mixed.count() // UNIT_STRETCHES)
     wanted = mixed.groupBy("k1", "k2").agg(F.collect_list(F.struct("low", "n", "start", "strings")).alias("wanted"))
     texts = keyed.join(bounded_broadcast(checkpointed(spark, wanted), BROADCAST_ROWS), ["k1", "k2"])
@@ -162,6 +195,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     partial = shards.groupBy("unit").applyInArrow(_partial_repeats, "k1 long, k2 long, first int, last int")
     whole = bounded_broadcast(kinds.where("n > 1").select("low", "hash"), BROADCAST_ROWS)
     full = each.join(whole, ["low", "hash"], "left_semi").select("k1", "k2", F.col("start").alias("first"), (F.col("start") + F.col("strings") - 1).alias("last"))
+    if not common.isEmpty():
+        partial = partial.union(_common_repeats(keyed, common))
     return full.union(partial).groupBy("k1", "k2").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 

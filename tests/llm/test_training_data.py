@@ -187,9 +187,20 @@ def test_lattice_sums_over_all_segmentations():
     assert np.allclose(np.exp(found), [brute(w) for w in own])
 
 
-def test_repeated_substrings_match_brute_force(spark):
+@pytest.mark.parametrize("unit_stretches", [2000, 10])
+def test_repeated_substrings_match_brute_force(spark, monkeypatch, unit_stretches):
+    gather = substrings._partial_repeats
+
+    def bounded(unit):
+        assert len(unit) < 100 or unit_stretches > 10, "a common passage was gathered in one task"
+        return gather(unit)
+
+    monkeypatch.setattr(substrings, "UNIT_STRETCHES", unit_stretches)
+    monkeypatch.setattr(substrings, "_partial_repeats", bounded)
     shared = words(80, 7)
     texts = [r[1] for r in odd_rows()] + [words(30, 8) + shared + words(30, 9), shared[5:] + "é" + words(50, 10), "tick " * 200, shared[:199], shared[:200]]
+    header = words(25, 11)
+    texts += [words(40, 5000 + k) + header + words(40, 6000 + k // (1 + k % 2)) for k in range(150)]
     raw = [(t or "").encode() for t in texts]
     counts = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
     expected = []
