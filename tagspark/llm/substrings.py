@@ -59,7 +59,12 @@ def _stretches():
         at = np.arange(max(0, len(data) - LENGTH + 1))
         text = np.repeat(np.arange(len(part)), np.diff(offsets))[: len(at)]
         gram = np.arange(max(0, len(data) - GRAM + 1))
-        low = (hasher(data, gram, gram + GRAM) >> _PLACE << _PLACE) | (gram.astype(np.uint64) & np.uint64((1 << 20) - 1))
+        key, order = hasher(data, gram, gram + GRAM) >> _PLACE, None
+        if len(gram) <= 1 << 20:
+            low = (key << _PLACE) | gram.astype(np.uint64)
+        else:  # a longer text: places need more bits than are free, so ranks stand for hash and place
+            order, low = np.argsort(key, kind="stable"), np.empty(len(gram), np.uint64)
+            low[order] = gram.astype(np.uint64)
         span, reach = LENGTH - GRAM + 1, 1
         while 2 * reach <= span:
             low = np.minimum(low[:-reach], low[reach:])
@@ -68,12 +73,13 @@ def _stretches():
         inside = at + LENGTH <= offsets[text + 1]
         new = np.flatnonzero(inside & np.concatenate(([True], (low[1:] != low[:-1]) | (text[1:] != text[:-1])))[: len(at)])
         last = np.flatnonzero(inside & np.concatenate(((low[1:] != low[:-1]) | ~inside[1:] | (text[1:] != text[:-1]), [True]))[-len(at) :]) if len(at) else new
+        lowest = low[new] >> _PLACE if order is None else key[order[low[new].astype(np.int64)]]
         count = np.bincount(text[new], minlength=len(part))
         column = lambda values: lists(values, count)
         return [
             column(pa.array(new - offsets[text[new]], pa.int32())),
             column(pa.array(last - new + 1, pa.int32())),
-            column(signed(low[new] >> _PLACE)),
+            column(signed(lowest)),
             column(signed(hasher(data, new, last + LENGTH))),
         ]
 

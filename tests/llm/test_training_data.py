@@ -216,6 +216,14 @@ def test_repeated_substrings_match_brute_force(spark, monkeypatch, unit_stretche
     assert substrings.removal_report(docs.limit(0)).count() == 0
 
 
+def test_a_periodic_run_far_into_a_long_text_goes(spark):
+    before, after = words(250_000, 12)[: (1 << 20) - 150], words(100, 13)
+    docs = spark.createDataFrame([(1, before + "-" * 250 + after)], "doc_id long, text string")
+    found = substrings.removal_report(docs).first()
+    assert (found.n_removed, found.n_spans) == (250, 1)
+    assert found.kept_sha256 == hashlib.sha256((before + after).encode()).hexdigest()
+
+
 @pytest.mark.parametrize("windows_per_pass", [5, 10**6])
 def test_benchmark_leaks_match_brute_force(spark, windows_per_pass):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
