@@ -71,7 +71,7 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, fit_texts: int = FIT_TEXTS, landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit on rows of (doc_id, text, lang); only presence bits of the sample reach the driver."""
-    chosen = sample_by_class(labelled.where("lang is not null and text is not null"), "lang", "text", fit_texts)
+    chosen = sample_by_class(labelled.where("lang is not null and text is not null"), "lang", "doc_id", fit_texts)
     rows = sorted(with_results(chosen, _packed, [StructField("grams", BinaryType())], keep=["lang"]).collect())
     languages = sorted({r.lang for r in rows})
     if not rows:

@@ -267,6 +267,21 @@ def test_languages_and_toxicity_on_unseen_texts(spark, docs):
     assert {r.score < 0.01 for r in toxicity.score(docs, toxicity.fit(labelled.limit(0))).collect()} == {True}
 
 
+def test_a_language_of_one_copied_text_is_learned_from_a_bounded_sample(spark, monkeypatch):
+    sizes, sample = [], languages.sample_by_class
+
+    def counted(*args):
+        chosen = sample(*args)
+        sizes.append(chosen.groupBy("lang").count().collect())
+        return chosen
+
+    monkeypatch.setattr(languages, "sample_by_class", counted)
+    rows = [(k, words(60, k % 2, ("abcdefg", "ghijklm")[k % 2]), ("one", "two")[k % 2]) for k in range(800)]
+    model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_texts=100)
+    assert model.languages == ["one", "two"]
+    assert all(60 < r["count"] < 140 for r in sizes[0])
+
+
 def test_url_rules(spark):
     pages = [
         ("http://Sub.Example.net/en/1?x=/de/", "sub.example.net", "/en/1", "example.net/en/", "allow"),
