@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls
+from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls, whitening
 from tagspark.llm.samples import fold, held_out, sample_by_class
 from tagspark.operators.matching import bounded_broadcast
 from tagspark.session import checkpointed
@@ -103,3 +103,21 @@ def document_likelihood(spark: SparkSession, data_dir: str, vocabulary: str | No
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when byte strings that occur again anywhere are removed."""
     return substrings.removal_report(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's eight strongest whitened components, one row each, with the fit's own figures."""
+    vectors = read(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model, "vec_id")
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    rows = found.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", shares.alias("explained"))).alias("at", "found"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "found.whitened",
+        "found.explained",
+        F.lit(model.identity_error).alias("identity_error"),
+    )
