@@ -12,13 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, substrings, toxicity, urls, whitening
+from tagspark.llm import decontaminate, languages, likelihood, lines, mixing, neardup, quality, quality_scores, substrings, toxicity, urls, whitening
 from tagspark.llm.samples import fold, held_out, sample_by_class
 from tagspark.operators.matching import bounded_broadcast
 from tagspark.session import checkpointed
 
 #: Documents scored at least this high count as toxic.
 TOXIC_FROM = 0.7
+#: Documents scored at least this high count as good.
+GOOD_FROM = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +52,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "quality")
+    sample = bounded_broadcast(sample_by_class(labels.where("quality in (0, 1)"), "quality", "doc_id", quality_scores.FIT_TEXTS))
+    model = quality_scores.fit(docs.join(sample, "doc_id"))
+    found = quality_scores.score(docs, model, keep=["doc_id"])
+    return found.select(
+        "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality ledger of every document and the verdict of the strict policy."""
     entries = quality.ledger(quality.measure(read(spark, data_dir, "documents").select("doc_id", "text")))
