@@ -34,6 +34,7 @@ from tagspark.session import checkpointed
 
 FIT_TEXTS = 8000
 FEATURES = 512
+FIT_TASKS = 8
 PENALTY = 1e-4
 SEED = 11
 
@@ -95,7 +96,8 @@ def fit(labelled: DataFrame, features: int = FEATURES) -> QualityModel:
         "text", F.col("quality").cast("double").alias("label"), F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).cast("int").alias("half")
     )
     numbers = [StructField("numbers", ArrayType(DoubleType()))]
-    rows = checkpointed(labelled.sparkSession, with_results(rows, _statistics, numbers, keep=["label", "half"]))
+    # few tasks, as each sends a whole matrix of sums
+    rows = checkpointed(labelled.sparkSession, with_results(rows, _statistics, numbers, keep=["label", "half"]).repartition(FIT_TASKS))
     sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return QualityModel(None, np.zeros(0), (np.zeros(1), np.array([float(1.0 in sizes)])))
