@@ -83,6 +83,7 @@ from tagspark.sources.profile_store import configured_buckets, read_profile_vers
 from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
+from tagspark.streaming.activity_stream import current_activity, start_activity_stream
 from tagspark.streaming.index_stream import current_index, latest_compaction, read_index, run_index_stream
 
 log = logging.getLogger(__name__)
@@ -330,6 +331,15 @@ def rfe_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     return models.rfe_scores(_t(spark, data_dir, "access_logs"), as_of)
 
 
+def stream_visitor_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, batch_files: int | None = None) -> DataFrame:
+    """Per visitor: recency, frequency and engagements over the stored click logs
+    and the raw lines streamed in since; a rerun loads only files it has not seen."""
+    state = f"{output_root(spark, data_dir)}/activity_stream"
+    lines = f"{data_dir.rstrip('/')}/log_lines*.parquet"
+    start_activity_stream(spark, _t(spark, data_dir, "access_logs"), lines, state, None, batch_files).awaitTermination()
+    return current_activity(spark, state, as_of)
+
+
 def approx_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor: estimated distinct pages (distinct 64-bit URL fingerprints)."""
     return approx_engagement_counts(_t(spark, data_dir, "access_logs"))

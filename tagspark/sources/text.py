@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators.store import as_text
@@ -42,6 +42,32 @@ def ingest_tsv(lines: DataFrame, fields=ACCESS_LOG_FIELDS, key: str = "id"):
     return rows.select(*fields), rejects
 
 
+def parse_views(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed click-log rows from raw lines, each with its ``line``: (rows, rejects).
+
+    A line is a row if it has eleven fields, ``id`` and (unless empty)
+    ``global_user_id`` are 64-bit numbers written in digits, and ``log_time``,
+    less one carriage return at its end, is a valid UTC time.  Empty fields are
+    NULL.  All other lines are rejects, kept as text.
+    """
+    parts = F.split("line", "\t", -1)
+    field = {name: F.nullif(F.get(parts, F.lit(k)), F.lit("")) for k, name in enumerate(ACCESS_LOG_FIELDS)}
+
+    def number(text: Column) -> Column:
+        return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+
+    time_text = F.regexp_replace(field["log_time"], r"\r\z", "")
+    time = F.when(time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.concat(time_text, F.lit("Z")).try_cast("timestamp"))
+    typed = field | {"id": number(field["id"]), "global_user_id": number(field["global_user_id"]), "log_time": time}
+    loaded = (
+        (F.size(parts) == len(ACCESS_LOG_FIELDS)) & typed["id"].isNotNull() & typed["log_time"].isNotNull()
+        & (field["global_user_id"].isNull() | typed["global_user_id"].isNotNull())
+    )
+    loaded = F.coalesce(loaded, F.lit(False))
+    rows = lines.where(loaded).select("line", *[c.alias(name) for name, c in typed.items()])
+    return rows, lines.where(~loaded).select("line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines (one 'line' column), split at line feeds only, so a
     carriage return ending a line stays part of it, as in the source."""

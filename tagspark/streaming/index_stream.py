@@ -54,16 +54,42 @@ def latest_compaction(spark: SparkSession, state_root: str) -> tuple[int, str] |
     return _batch_id(name), f"{state_root}/compactions/{name}"
 
 
+def batch_committed(spark: SparkSession, state_root: str, batch_id: int) -> bool:
+    """Whether a micro-batch was applied before, so that its replay does nothing."""
+    return path_exists(spark, f"{state_root}/commits/batch={batch_id:012d}/_SUCCESS")
+
+
+def new_batch_folder(state_root: str, batch_id: int) -> str:
+    """A fresh folder for a micro-batch's tables; nobody reads it before its commit."""
+    return f"{state_root}/applied/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_batch(spark: SparkSession, state_root: str, batch_id: int, folder: str) -> None:
+    """Make a micro-batch's folder count."""
+    entry = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+    entry.write.parquet(f"{state_root}/commits/batch={batch_id:012d}")
+
+
+def committed_folders(spark: SparkSession, state_root: str, after: int = -1) -> list[str]:
+    """Folders of the committed batches with an id above ``after``."""
+    commits = [
+        c for c in list_dirs(spark, f"{state_root}/commits")
+        if _batch_id(c) > after and path_exists(spark, f"{state_root}/commits/{c}/_SUCCESS")
+    ]
+    if not commits:
+        return []
+    return [r["folder"] for r in spark.read.parquet(*[f"{state_root}/commits/{c}" for c in commits]).collect()]
+
+
+def last_batch(spark: SparkSession, state_root: str) -> int:
+    """The highest committed batch id, or -1."""
+    return max((_batch_id(c) for c in list_dirs(spark, f"{state_root}/commits")), default=-1)
+
+
 def _applied(spark: SparkSession, state_root: str, after: int = -1) -> DataFrame | None:
     """Applied changes of committed batches with an id above ``after``."""
-    commits = [c for c in list_dirs(spark, f"{state_root}/commits") if _batch_id(c) > after]
-    if not commits:
-        return None
-    folders = [
-        r["folder"]
-        for r in spark.read.parquet(*[f"{state_root}/commits/{c}" for c in commits]).collect()
-    ]
-    return spark.read.parquet(*folders)
+    folders = committed_folders(spark, state_root, after)
+    return spark.read.parquet(*folders) if folders else None
 
 
 def _base_path(spark: SparkSession, state_root: str) -> str | None:
@@ -97,8 +123,7 @@ def last_applied_seq(spark: SparkSession, state_root: str) -> DataFrame | None:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Append the batch's effective changes to the applied table and commit."""
-    commit = f"{state_root}/commits/batch={batch_id:012d}"
-    if path_exists(spark, f"{commit}/_SUCCESS"):
+    if batch_committed(spark, state_root, batch_id):
         return
     last = last_changes(batch)
     prior = last_applied_seq(spark, state_root)
@@ -106,9 +131,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
         last = last.join(prior, "uid", "left").where(
             F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
         ).drop("last_seq")
-    folder = f"{state_root}/applied/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    folder = new_batch_folder(state_root, batch_id)
     last.select("uid", "seq", "op", "tag_ids").write.parquet(folder)
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.parquet(commit)
+    commit_batch(spark, state_root, batch_id, folder)
 
 
 def current_index(spark: SparkSession, state_root: str) -> DataFrame:
