@@ -241,25 +241,49 @@ def change_diff(before: DataFrame, after_changed: DataFrame) -> DataFrame:
     return out.where((F.size("added") > 0) | (F.size("removed") > 0))
 
 
-def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Change-feed rows that turn one state of the profiles into the other: a
-    put for each user whose tags differ, a delete for each user that is gone.
+def changed_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(uid, old, new): users whose list differs between two states of the
+    profiles.  ``old`` is NULL without a profile before, ``new`` without one after."""
+    old = before.where("uid is not null").select("uid", F.coalesce("tag_ids", empty_ids()).alias("old"))
+    new = after.where("uid is not null").select("uid", F.coalesce("tag_ids", empty_ids()).alias("new"))
+    return old.join(new, "uid", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
 
-    ``seq`` is the time in microseconds, so later rows always count."""
+
+def change_rows(changed: DataFrame, after_seq: int) -> DataFrame:
+    """Change-feed rows of ``changed_profiles``: a put with the whole new list, or
+    a delete.
+
+    ``seq`` counts up from ``after_seq`` + 1 without gaps.  Every partition numbers
+    its own rows, from where the partitions before it end; so ``changed`` must be
+    checkpointed or read from files, to have the same partitions each time."""
     now = F.current_timestamp()
-    old = before.where("uid is not null").select(F.col("uid").alias("user_id"), F.col("tag_ids").alias("_old"))
-    new = after.where("uid is not null").select(
-        F.col("uid").alias("user_id"), F.col("tag_ids").alias("_new"), F.lit(True).alias("_there")
+    placed = changed.select(
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
+        F.col("uid").alias("user_id"),
+        F.when(F.col("new").isNull(), "delete").otherwise("put").alias("op"),
+        join_tag_list(F.col("new")).alias("tag_ids"),
     )
-    both = old.join(new, "user_id", "full_outer").where(F.col("_there").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
-    return both.select(
-        F.unix_micros(now).alias("seq"),
-        "user_id",
-        F.when(F.col("_there"), "put").otherwise("delete").alias("op"),
-        join_tag_list(F.coalesce("_new", empty_ids())).alias("tag_ids"),
-        now.alias("change_time"),
-        now.alias("arrived_at"),
+    sizes = placed.groupBy("_part").count().orderBy("_part").collect()
+    starts, total = [], after_seq + 1
+    for r in sizes:
+        starts.append((r["_part"], total))
+        total += r["count"]
+    # one row for each partition
+    first = F.broadcast(changed.sparkSession.createDataFrame(starts, "_part int, _first bigint"))
+    return placed.join(first, "_part").select(
+        (F.col("_first") + F.col("_row")).alias("seq"), "user_id", "op", "tag_ids", now.alias("change_time"), now.alias("arrived_at")
+    )
+
+
+def posting_moves(changed: DataFrame) -> DataFrame:
+    """(tag_id, uid, gained): the postings that ``changed_profiles`` add or remove."""
+    old, new = F.coalesce("old", empty_ids()), F.coalesce("new", empty_ids())
+    moves = F.concat(
+        F.transform(F.array_except(new, old), lambda t: F.struct(t.alias("tag_id"), F.lit(True).alias("gained"))),
+        F.transform(F.array_except(old, new), lambda t: F.struct(t.alias("tag_id"), F.lit(False).alias("gained"))),
     )
+    return changed.select("uid", F.explode(moves).alias("m")).select("m.tag_id", "uid", "m.gained")
 
 
 def tag_set_counts(profile: DataFrame, keep_ids=None) -> DataFrame:

@@ -84,6 +84,25 @@ def sync_cells(stored: DataFrame, updates: DataFrame, key: str = "id",
     return kept.unionByName(latest)
 
 
+def latest_text(stored: DataFrame, updates: DataFrame, key: str = "id", order: str = "modified") -> DataFrame:
+    """The final cells of ``sync_cells`` as one row per key: ``key``, and each
+    other column as text, NULL without a cell.
+
+    The updates are reduced to one row per key before they meet the stored rows,
+    so both sides of the join have each key once."""
+    upd = updates.where(F.col(key).isNotNull())
+    text = {f.name: as_text(f) for f in upd.schema.fields if f.name != key}
+    latest = [
+        F.max(F.when(t.rlike(NON_BLANK), F.struct(F.col(order).alias("o"), t.alias("v"))))["v"].alias(name) for name, t in text.items()
+    ]
+    new = upd.groupBy(key).agg(*latest).alias("new")
+    old = stored.select(key, *[as_text(f).alias(f.name) for f in stored.schema.fields if f.name != key]).alias("old")
+    columns = [c for c in stored.columns if c != key]
+    return old.join(new, key, "full_outer").select(
+        key, *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) if c in text else F.col(f"old.{c}") for c in columns]
+    )
+
+
 def upsert(target: DataFrame, updates: DataFrame, key: str = "id", order: str = "modified") -> DataFrame:
     """Upsert typed rows by key.
 

@@ -46,7 +46,7 @@ from tagspark.operators.profiles import (
     audience_from_index,
     build_index,
     change_diff,
-    changes_between,
+    change_rows,
     delete_users,
     export_profiles,
     last_changes,
@@ -69,7 +69,6 @@ from tagspark.plans import models
 from tagspark.session import checkpointed, workspace
 from tagspark.sources.catalog import (
     TagCatalog,
-    assert_catalog_usable,
     catalog_rule_check as check_catalog,
     family_ids,
     parse_source_specs as parse_specs,
@@ -80,11 +79,11 @@ from tagspark.sources.catalog import (
 from tagspark.operators.matching import bounded_broadcast, match_tags_many
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.profile_store import configured_buckets, read_profile_version, write_bucketed
-from tagspark.sources.snapshots import latest_snapshot, read_latest, write_snapshot
+from tagspark.sources.snapshots import latest_snapshot, next_version_name, read_latest, write_snapshot
 from tagspark.sources.tables import read_table
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
 from tagspark.streaming.activity_stream import current_activity, start_activity_stream
-from tagspark.streaming.index_stream import current_index, latest_compaction, read_index, run_index_stream
+from tagspark.streaming.index_stream import read_index, run_index_stream
 
 log = logging.getLogger(__name__)
 
@@ -116,15 +115,16 @@ def stored_profile(spark: SparkSession, data_dir: str, published: bool = False)
     return parse_profiles(_t(spark, data_dir, "tag_profiles"))
 
 
-def publish_profile(spark: SparkSession, data_dir: str, profile: DataFrame) -> str:
+def publish_profile(spark: SparkSession, data_dir: str, profile: DataFrame, version: str | None = None) -> str:
     """Write a profile as a new snapshot; readers keep the previous one until
-    the write commits.  With ``tagspark.profile.buckets`` set the snapshot is
+    the write commits.  ``version`` names it, by default after the time.  With ``tagspark.profile.buckets`` set the snapshot is
     bucketed by uid, so merges into it do not shuffle it."""
     base = f"{output_root(spark, data_dir)}/profiles"
+    version = version or next_version_name(spark, base)
     buckets = configured_buckets(spark)
     if buckets:
-        return write_bucketed(profile, base, buckets)
-    return write_snapshot(profile, base)
+        return write_bucketed(profile, base, buckets, version)
+    return write_snapshot(profile, base, version=version)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +135,12 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEFAULT_AS_OF,
                       cat: DataFrame | TagCatalog | None = None,
                       buyers: DataFrame | None = None,
-                      views: DataFrame | None = None) -> DataFrame:
+                      views: DataFrame | None = None,
+                      tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run one tag model from its catalog family and source spec: (uid, tag_id).
 
+    ``tables`` stand in for tables of the data folder, by name.
+
     ``buyers`` (from ``shared_buyer_metrics``) lets the order-based models of a
     batch share one aggregation of the orders, and ``views`` (from
     ``shared_log_views``) lets the activity model and the recommender share
@@ -158,7 +161,7 @@ def model_assignments(spark: SparkSession, data_dir: str, tag_id: int, as_of=DEF
         scores = models.rfe_scores_from_metrics(metric_ops.rfe_metrics_from_views(views, as_of))
         return models.activity_from_scores(spark, scores, children, f"{root}/models/activity")
     spec = cat.spec(tag_id)
-    src = load_source(spark, data_dir, spec, as_of, with_key=True)
+    src = load_source(spark, data_dir, spec, as_of, with_key=True, tables=tables)
     if tag_id in models.RULE_FIELDS:
         return models.code_match(src, children, models.RULE_FIELDS[tag_id], checked=True)
     if tag_id == models.AGE_RANGE:
@@ -220,7 +223,7 @@ def shared_log_views(spark: SparkSession, data_dir: str, tag_ids, cat: TagCatalo
 
 
 def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
-                            cat: TagCatalog) -> tuple[DataFrame | None, tuple]:
+                            cat: TagCatalog, tables: dict[str, DataFrame] | None = None) -> tuple[DataFrame | None, tuple]:
     """Exact-code models of a batch whose specs read the same unfiltered keyed
     table, run as one scan and one broadcast join.  Returns (assignments with
     family, the business tags covered)."""
@@ -229,7 +232,7 @@ def shared_code_assignments(spark: SparkSession, data_dir: str, tag_ids, as_of,
     if table is None:
         return None, ()
     fields = {t: models.RULE_FIELDS[t] for t in wanted}
-    source = _t(spark, data_dir, table)
+    source = tables[table] if tables and table in tables else _t(spark, data_dir, table)
     return match_tags_many(source, KEYED_ROW_KEY, fields, cat.family_rules(wanted)), tuple(wanted)
 
 
@@ -239,9 +242,8 @@ def tag_and_merge(spark: SparkSession, data_dir: str, tag_id, as_of=DEFAULT_AS_O
     family, publish the snapshot and return the assignments.  The stored
     profile is the tag_profiles table, or with ``from_published`` the newest
     published snapshot."""
-    raw = catalog(spark, data_dir)
-    assert_catalog_usable(raw)
-    cat = TagCatalog(spark, raw)
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    cat.check()
     assigned = checkpointed(spark, model_assignments(spark, data_dir, tag_id, as_of, cat))
     stored = stored_profile(spark, data_dir, published=from_published)
     merged = merge_replace(stored, assigned, {tag_id: cat.family_ids(tag_id)})
@@ -782,35 +784,10 @@ def delete_blacklisted_profiles(spark: SparkSession, data_dir: str, published: b
     """Profiles minus blacklisted members; a delete change per removed user."""
     profile = stored_profile(spark, data_dir, published)
     black = _t(spark, data_dir, "members").where(F.col("is_blacklist") == 1).select(F.col("id").alias("uid"))
-    path = publish_profile(spark, data_dir, delete_users(profile, black))
-    left = read_profile_version(spark, path)
-    write_snapshot(changes_between(profile, left), f"{output_root(spark, data_dir)}/index_deletes")
-    return left
-
-
-def sync_published_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag index of the newest published profiles, for audiences to search.
-
-    Users whose tags differ from the snapshot indexed last become rows of a
-    change feed, however many models or deletions lie between, and the index
-    stream applies them.  The first call indexes the whole snapshot.  A run that
-    stops half-way is made up for by the next: repeated changes alter nothing."""
-    root = output_root(spark, data_dir)
-    newest = latest_snapshot(spark, f"{root}/profiles")
-    if newest is None:
-        raise ValueError("no profiles are published yet")
-    profile = read_profile_version(spark, newest)
-    indexed = read_latest(spark, f"{root}/indexed_profiles")
-    before = profile if indexed is None else read_profile_version(spark, indexed.first()["path"])
-    write_snapshot(changes_between(before, profile), f"{root}/profile_feed")
-    index = run_index_stream(spark, before, f"{root}/profile_feed/*", published_index_root(spark, data_dir))
-    write_snapshot(spark.createDataFrame([(newest,)], "path string"), f"{root}/indexed_profiles")
-    return index
-
-
-def published_index_root(spark: SparkSession, data_dir: str) -> str:
-    """Workspace folder of the index of published profiles and its stream's state."""
-    return f"{output_root(spark, data_dir)}/published_index"
+    deletes = profile.join(black, "uid", "left_semi").select("uid", F.col("tag_ids").alias("old"), F.lit(None).cast("array<bigint>").alias("new"))
+    last = _t(spark, data_dir, "profile_changes").agg(F.max("seq")).first()[0] or 0
+    write_snapshot(change_rows(checkpointed(spark, deletes), last), f"{output_root(spark, data_dir)}/index_deletes")
+    return read_profile_version(spark, publish_profile(spark, data_dir, delete_users(profile, black)))
 
 
 def tag_user_counts(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
@@ -949,9 +926,9 @@ def run_all_tag_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     The profiles are published last, so a failed model leaves the old ones."""
     from tagspark.plans.batch import ALL_PROFILE_MODELS, run_models
 
-    raw = catalog(spark, data_dir)
-    assert_catalog_usable(raw)
-    views = shared_log_views(spark, data_dir, ALL_PROFILE_MODELS + (models.PRODUCT_PREFERENCE,), TagCatalog(spark, raw))
+    cat = TagCatalog(spark, catalog(spark, data_dir))
+    cat.check()
+    views = shared_log_views(spark, data_dir, ALL_PROFILE_MODELS + (models.PRODUCT_PREFERENCE,), cat)
     recommend_products(spark, data_dir, views=views)
     return run_models(spark, data_dir, ALL_PROFILE_MODELS, as_of, from_published=from_published, views=views)
 
@@ -1018,13 +995,13 @@ def audience_select_by_index(spark: SparkSession, data_dir: str, all_of=(320,),
                              published: bool = False) -> DataFrame:
     """The audience query answered from postings, reading only the named tags'.
 
-    With ``published`` they come from the index that ``sync_published_index``
-    keeps, whose other tags' folders are pruned; otherwise, or before its first
-    run, from the profiles themselves.  Nothing is written."""
-    state = published_index_root(spark, data_dir)
-    if published and latest_compaction(spark, state):
-        index = current_index(spark, state)
-    else:
+    With ``published`` they come from the newest published index, whose other
+    tags' folders are never opened; otherwise, or before the first one, from the
+    profiles themselves.  Nothing is written."""
+    from tagspark.plans.refresh import published_index
+
+    index = published_index(spark, data_dir, [*all_of, *any_of, *none_of]) if published else None
+    if index is None:
         index = build_index(stored_profile(spark, data_dir, published))
     return audience_from_index(index, all_of, any_of, none_of)
 

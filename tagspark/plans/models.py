@@ -27,7 +27,7 @@ from tagspark.functions.bands import (
 )
 from tagspark.operators import ml
 from tagspark.operators.goods import attribute_lines, encode_dimensions, label_lines
-from tagspark.operators.matching import bounded_broadcast, match_tag, range_tag
+from tagspark.operators.matching import match_tag, range_tag
 from tagspark.operators.metrics import (
     days_since_last,
     most_frequent,
@@ -144,10 +144,12 @@ def tune_kmeans(df: DataFrame, cols: list[str], k: int, max_iters=(5, 10, 20), s
 
 
 def cluster_tags(ranks: DataFrame, children: DataFrame) -> DataFrame:
-    """(cluster, rank, tag_id): the value tag whose rule is the cluster's rank."""
+    """(cluster, rank, tag_id): the value tag whose rule is the cluster's rank,
+    NULL when the catalog has none."""
     return ranks.join(
         children.select(F.col("tag_id").cast("bigint").alias("tag_id"), F.trim("rule").alias("_rank")),
         F.col("rank").cast("string") == F.col("_rank"),
+        "left",
     ).select("cluster", "rank", "tag_id")
 
 
@@ -162,7 +164,8 @@ def load_or_fit_clusters(
     """Return (centres, tags): load the newest saved version under
     ``model_base``, or fit with ``fit(features)``, settle the centres, rank
     the groups and save.  ``tags`` names each cluster's rank and value tag;
-    together with the centres it is all that scoring needs.
+    together with the centres it is all that scoring needs.  A saved cluster
+    keeps its rank; its tag always comes from the catalog of the current run.
 
     The fit runs its given iteration limit; the centres are then settled with
     further Lloyd steps on the same weighted points, so each row is nearest the
@@ -173,7 +176,7 @@ def load_or_fit_clusters(
         if saved:
             table = spark.read.parquet(f"{saved}/centres").orderBy("cluster").collect()
             centres = [list(r["centre"]) for r in table]
-            return centres, spark.read.parquet(f"{saved}/tags")
+            return centres, cluster_tags(spark.read.parquet(f"{saved}/tags").select("cluster", "rank"), children)
     model = fit(features)
     points = ml.cached_fit_input(ml.weighted_points(ml._as_double(features, cols), cols))
     try:
@@ -208,7 +211,7 @@ def clustered_tags(
     assigned = ml._as_double(features.dropna(subset=cols), cols).withColumn(
         "cluster", ml.nearest_centre(cols, centres)
     )
-    return assigned.join(bounded_broadcast(tags), "cluster").select("uid", "tag_id")
+    return assigned.join(F.broadcast(tags.where("tag_id is not null")), "cluster").select("uid", "tag_id")
 
 
 def customer_value(spark, orders, children, as_of, model_base=None, k=7, seed=31) -> DataFrame:

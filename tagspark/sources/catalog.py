@@ -144,29 +144,29 @@ def assert_catalog_usable(catalog: DataFrame) -> None:
 
 
 class TagCatalog:
-    """The catalog's rules, read as a run names them.
+    """The catalog's rules, read once for a whole run.
 
-    A family of value tags is collected when it is first asked for: rules, not
-    data, so value-tag tables are small local relations whose size is known and
-    are broadcast without a counting job.
+    These are rules, not data, so value-tag tables are small local relations
+    whose size is known and are broadcast without a counting job.  ``df`` holds
+    the same rows in one partition, where checks and look-ups need no shuffle.
     """
 
     def __init__(self, spark, catalog: DataFrame):
         self.spark = spark
-        self.df = catalog
-        self._families: dict[int, list] = {}
+        columns = catalog.select("id", "name", "rule", "level", "pid")
+        self.rows = columns.collect()
+        self.df = spark.createDataFrame(self.rows, columns.schema).coalesce(1)
         self.specs: dict[int, dict[str, str]] = {}
-        for r in parse_source_specs(catalog).collect():
+        for r in parse_source_specs(self.df).collect():
             self.specs.setdefault(r["tag_id"], {})[r["spec_key"]] = r["spec_value"]
 
+    def check(self) -> None:
+        """Raise when the catalog has problems other than orphaned value tags."""
+        assert_catalog_usable(self.df)
+
     def families(self, tag_ids) -> list:
-        """Rows (id, name, rule, pid) of the value tags of some business tags."""
-        missing = [t for t in tag_ids if t not in self._families]
-        if missing:
-            self._families.update({t: [] for t in missing})
-            for r in self.df.where(F.col("pid").isin(missing)).select("id", "name", "rule", "pid").collect():
-                self._families[r["pid"]].append(r)
-        return [r for t in tag_ids for r in self._families[t]]
+        """Rows (id, name, rule, level, pid) of the value tags of some business tags."""
+        return [r for t in tag_ids for r in self.rows if r["pid"] == t]
 
     def spec(self, tag_id: int) -> dict[str, str]:
         """A business tag's source spec as a dict."""

@@ -38,14 +38,17 @@ def _fields(spec: dict[str, str]) -> list[str]:
     return [f.strip() for f in spec.get("selectFieldNames", "").split(",") if f.strip()]
 
 
-def read_source(spark: SparkSession, data_dir: str, spec: dict[str, str]) -> DataFrame:
+def read_source(spark: SparkSession, data_dir: str, spec: dict[str, str],
+                tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """The unfiltered source DataFrame a spec names (raises on unknown inType
-    or a missing table)."""
+    or a missing table).  ``tables`` stand in for keyed tables, by name."""
     in_type = spec.get("inType", "").strip().lower()
     if in_type == "hbase":
         table = spec.get("hbaseTable")
         if not table:
             raise ValueError("hbase source spec needs hbaseTable")
+        if tables and table in tables:
+            return tables[table]
         path = table_path(data_dir, table)
         if not path_exists(spark, path):
             raise FileNotFoundError(f"source table {table!r} not found under {data_dir}")
@@ -80,10 +83,10 @@ def apply_spec_filters(df: DataFrame, spec: dict[str, str], as_of) -> DataFrame:
 
 
 def load_source(spark: SparkSession, data_dir: str, spec: dict[str, str], as_of,
-                with_key: bool = False) -> DataFrame:
+                with_key: bool = False, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows of the spec's source, filters applied, selected fields in spec
     order; ``with_key`` also keeps a keyed table's row key."""
-    df = apply_spec_filters(read_source(spark, data_dir, spec), spec, as_of)
+    df = apply_spec_filters(read_source(spark, data_dir, spec, tables), spec, as_of)
     fields = _fields(spec)
     if not fields:
         return df

@@ -33,9 +33,9 @@ def _table_name(path: str) -> str:
     return "tagspark_profile_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def write_bucketed(profile: DataFrame, base: str, buckets: int) -> str:
+def write_bucketed(profile: DataFrame, base: str, buckets: int, version: str | None = None) -> str:
     """Write a profile version bucketed and sorted by uid; return its path."""
-    path = f"{base}/{new_version_name()}-b{buckets}"
+    path = f"{base}/{version or new_version_name()}-b{buckets}"
     (
         profile.select("uid", "tag_ids")
         .write.format("parquet")

@@ -44,6 +44,13 @@ def new_version_name() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def next_version_name(spark: SparkSession, base: str) -> str:
+    """A version name that sorts after all versions at ``base``, even when the clock was set back."""
+    name = new_version_name()
+    newest = max((n for n in list_dirs(spark, base) if n.startswith("v")), default="")
+    return name if name > newest else f"v{int(newest[1:16]) + 1:015d}{name[16:]}"
+
+
 def complete_versions(spark: SparkSession, base: str) -> list[str]:
     """Committed versions under ``base``, oldest first."""
     out = []
@@ -67,13 +74,15 @@ def write_snapshot(
     base: str,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    version: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of the table at ``base``; return its path.
+    ``version`` names it, by default after the time.
 
     ``sort_within`` sorts each task's rows before writing (no extra shuffle), so
     a partitioned write keeps one open file per task instead of one per value.
     """
-    path = f"{base}/{new_version_name()}"
+    path = f"{base}/{version or new_version_name()}"
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")

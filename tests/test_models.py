@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagspark.operators import ml
 from tagspark.operators.profiles import build_index
-from tagspark.plans import batch, jobs, models
+from tagspark.plans import batch, jobs, models, refresh
 from tagspark.sources.snapshots import complete_versions
 from tagspark.sources.tables import read_table
 from tagspark.streaming.index_stream import run_index_stream
@@ -311,17 +311,17 @@ def test_published_profiles_reach_audience_searches(spark, sf001):
         return postings(build_index(jobs.stored_profile(spark, sf001, published=True)))
 
     jobs.publish_profile(spark, sf001, jobs.stored_profile(spark, sf001))
-    before = postings(jobs.sync_published_index(spark, sf001))
+    before = postings(refresh.sync_published_index(spark, sf001))
     assert before == published()
     jobs.run_rule_tag_models(spark, sf001)
-    after = postings(jobs.sync_published_index(spark, sf001))
+    after = postings(refresh.sync_published_index(spark, sf001))
     assert after == published() and set(after) - set(before)
     found = {r.uid for r in jobs.audience_select_by_index(spark, sf001, published=True).collect()}
     assert found == {r.uid for r in jobs.audience_select(spark, sf001, published=True).collect()}
     black = {r.id for r in read_table(spark, sf001, "members").where("is_blacklist = 1").select("id").collect()}
     assert black & {uid for _, uid in after}
     jobs.delete_blacklisted_profiles(spark, sf001, published=True)
-    left = postings(jobs.sync_published_index(spark, sf001))
+    left = postings(refresh.sync_published_index(spark, sf001))
     assert left == published() and not black & {uid for _, uid in left}
 
 
@@ -342,3 +342,20 @@ def test_saved_clusters_name_their_tags(spark, sf001):
     saved = ml.latest_model_dir(spark, f"{jobs.output_root(spark, sf001)}/models/activity_scoring", ("centres", "tags"))
     tags = sorted(map(tuple, spark.read.parquet(f"{saved}/tags").select("rank", "tag_id").collect()))
     assert tags == [(k, 370 + k) for k in range(len(tags))] and tags
+
+
+def test_reused_clusters_take_their_tags_from_the_current_catalog(spark):
+    import tempfile as tf
+
+    # made-up scores for the test: two clear groups, and a catalog whose tags are renumbered
+    scores = spark.createDataFrame([(u, 1 + 4 * (u % 2), 1 + 4 * (u % 2), 1 + 4 * (u % 2)) for u in range(20)], "uid bigint, r_score int, f_score int, e_score int")
+    base = tf.mkdtemp(prefix="clusters-") + "/m"
+
+    def tags(ids):
+        children = spark.createDataFrame([(t, "group", str(k)) for k, t in enumerate(ids)], "tag_id bigint, name string, rule string")
+        return {r.uid: r.tag_id for r in models.activity_from_scores(spark, scores, children, base, k=2).collect()}
+
+    first, again = tags([370, 371]), tags([990, 991])
+    assert set(first.values()) == {370, 371}
+    assert again == {u: t + 620 for u, t in first.items()}
+    assert set(tags([990]).values()) == {990}  # a rank without a tag gives none

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tagspark.plans import jobs
+from tagspark.plans import find_job
 from tagspark.plans.oracle import oracle_queries
 
 from .compare import diff, duck_rows
@@ -18,7 +18,7 @@ ORDERED = {"tag_family_rules", "bulk_load_member_cells"}
 
 def _check(spark, data, name):
     cols, expected = duck_rows(data, oracle_queries()[name])
-    df = getattr(jobs, name)(spark, data)
+    df = find_job(name)(spark, data)
     assert df.columns == cols
     problem = diff(expected, df.collect(), ordered=name in ORDERED)
     assert problem is None, problem
