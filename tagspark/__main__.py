@@ -13,22 +13,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from tagspark.plans import jobs
+from tagspark.plans import JOB_MODULES, find_job
 
 
-# Building blocks of the jobs module that are not jobs themselves.
-HELPERS = {"catalog", "stored_profile", "member_cells", "index_path", "output_root"}
+# Building blocks of the job modules that are not jobs themselves.
+HELPERS = {"catalog", "stored_profile", "member_cells", "index_path", "output_root", "published_index", "refresh"}
 
 
 def job_names() -> list[str]:
-    """Functions of tagspark.plans.jobs taking (spark, data_dir) and only
-    optional parameters after them."""
+    """Functions of the job modules taking (spark, data_dir) and only optional
+    parameters after them."""
     names = []
-    for name, fn in vars(jobs).items():
-        if not inspect.isfunction(fn) or fn.__module__ != jobs.__name__ or name.startswith("_") or name in HELPERS:
+    modules = [import_module(f"tagspark.plans.{m}") for m in JOB_MODULES]
+    for module, name, fn in ((m, n, f) for m in modules for n, f in vars(m).items()):
+        if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_") or name in HELPERS:
             continue
         params = list(inspect.signature(fn).parameters.values())
         if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
@@ -49,7 +51,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tagspark-{args.job}").getOrCreate()
-    fn = getattr(jobs, args.job)
+    fn = find_job(args.job)
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of

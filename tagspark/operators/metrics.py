@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.functions.time import days_until, utc_date, utc_date_of_epoch
@@ -158,19 +158,39 @@ def buyer_order_metrics(orders: DataFrame, as_of) -> DataFrame:
     column equals the one of ``days_since_last``, ``rfm_metrics`` and
     ``psm_metrics``.
     """
+    per_buyer = buyer_orders(orders).groupBy("uid").agg(*order_sums())
+    return order_metrics_of(per_buyer, as_of)
+
+
+def buyer_orders(orders: DataFrame) -> DataFrame:
+    """(uid, order_id, orderamount, coupon, finishtime): each buyer's orders, once
+    per order id; a NULL coupon reads as 0."""
     o = once_per_id(
         orders.where(F.col("memberid").isNotNull()),
         "id",
         ["memberid", "orderamount", "couponcodevalue", "finishtime"],
-    ).withColumn("_coupon", F.coalesce(F.col("couponcodevalue"), F.lit(0).cast("decimal(10,2)")))
-    agg = o.groupBy(F.col("memberid").alias("uid")).agg(
+    )
+    return o.select(
+        F.col("memberid").alias("uid"), F.col("id").alias("order_id"), "orderamount",
+        F.coalesce(F.col("couponcodevalue"), F.lit(0).cast("decimal(10,2)")).alias("coupon"), "finishtime",
+    )
+
+
+def order_sums() -> list[Column]:
+    """Aggregates of ``buyer_orders`` rows that ``order_metrics_of`` needs; rows of
+    other tables (NULL in these columns) don't count."""
+    return [
         F.max("finishtime").alias("_last"),
-        F.count("*").alias("frequency"),
+        F.count("order_id").alias("frequency"),
         F.sum("orderamount").alias("monetary"),
-        F.count_if(F.col("_coupon") != 0).alias("tdon"),
-        F.sum("_coupon").alias("tda"),
-        F.sum(F.col("orderamount") + F.col("_coupon")).alias("tra"),
-    )
+        F.count_if(F.col("coupon") != 0).alias("tdon"),
+        F.sum("coupon").alias("tda"),
+        F.sum(F.col("orderamount") + F.col("coupon")).alias("tra"),
+    ]
+
+
+def order_metrics_of(agg: DataFrame, as_of) -> DataFrame:
+    """The metrics of ``buyer_order_metrics`` from ``order_sums``."""
     ton, tdon = F.col("frequency").cast("double"), F.col("tdon").cast("double")
     tda, tra = F.col("tda").cast("double"), F.col("tra").cast("double")
     defined = (F.col("tdon") != 0) & (F.col("tra") != 0) & (F.col("frequency") != 0)
@@ -188,6 +208,7 @@ def buyer_order_metrics(orders: DataFrame, as_of) -> DataFrame:
         F.col("tda").cast("decimal(20,2)").alias("tda"),
         F.col("tra").cast("decimal(23,2)").alias("tra"),
         F.when(defined, score).otherwise(F.lit(1e-12)).alias("psm"),
+        *[c for c in agg.columns if c not in ("uid", "_last", "frequency", "monetary", "tdon", "tda", "tra")],
     )
 
 

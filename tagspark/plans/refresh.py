@@ -10,6 +10,8 @@ stays behind, and nobody reads it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from tagspark.sources.tables import read_table, table_path
 
 def _plain(version: str) -> str:
     """A snapshot's version name without its bucket count."""
-    return version.split("/")[-1].split("-b")[0]
+    return re.sub(r"-b\d+$", "", version.split("/")[-1])
 
 
 def _published_index(spark: SparkSession, root: str) -> tuple[str | None, Manifest]:

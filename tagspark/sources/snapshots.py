@@ -40,8 +40,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def new_version_name() -> str:
-    """Sortable, unique version folder name: creation time, then a random tag."""
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    """Sortable, unique version folder name: creation time, then a random tag
+    (with an r, so that it never looks like a bucket count)."""
+    return f"v{int(time.time() * 1000):015d}-r{uuid.uuid4().hex[:8]}"
 
 
 def next_version_name(spark: SparkSession, base: str) -> str:

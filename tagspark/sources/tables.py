@@ -16,6 +16,7 @@ SHOP_TABLES = (
     "tag_profiles",
     "profile_changes",
     "member_updates",
+    "profile_snapshots",
 )
 
 
