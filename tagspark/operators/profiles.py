@@ -142,6 +142,15 @@ def sync_index(index: DataFrame, changes_last: DataFrame) -> DataFrame:
     return kept.unionByName(puts.select("tag_id", "uid"))
 
 
+def change_moves(index: DataFrame, changes_last: DataFrame) -> DataFrame:
+    """(tag_id, uid, gained): the postings that the changes add to the index or
+    take from it.  A posting that a user keeps is no move."""
+    held = index.join(changes_last.select("uid"), "uid", "left_semi").select("tag_id", "uid", F.lit(-1).alias("_by"))
+    puts = build_index(changes_last.where(F.col("op") == "put").select("uid", "tag_ids"))
+    both = held.unionByName(puts.withColumn("_by", F.lit(1))).groupBy("tag_id", "uid").agg(F.sum("_by").alias("_by"))
+    return both.where("_by <> 0").select("tag_id", "uid", (F.col("_by") > 0).alias("gained"))
+
+
 def audience_filter(all_of=(), any_of=(), none_of=()) -> Column:
     """Predicate over a profile's tag_ids for an all-of / any-of / none-of query."""
     tags = F.coalesce(F.col("tag_ids"), empty_ids())

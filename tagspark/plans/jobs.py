@@ -46,6 +46,7 @@ from tagspark.operators.profiles import (
     audience_from_index,
     build_index,
     change_diff,
+    change_moves,
     change_rows,
     delete_users,
     export_profiles,
@@ -53,7 +54,6 @@ from tagspark.operators.profiles import (
     merge_append,
     merge_replace,
     parse_profiles,
-    sync_index,
     tag_coverage,
     tag_set_counts,
 )
@@ -77,10 +77,11 @@ from tagspark.sources.catalog import (
     value_tags,
 )
 from tagspark.operators.matching import bounded_broadcast, match_tags_many
+from tagspark.sources.index_store import Manifest, move_postings, read_manifest, read_postings, write_manifest, write_postings
 from tagspark.sources.loader import KEYED_ROW_KEY, load_source
 from tagspark.sources.profile_store import configured_buckets, read_profile_version, write_bucketed
-from tagspark.sources.snapshots import latest_snapshot, next_version_name, read_latest, write_snapshot
-from tagspark.sources.tables import read_table
+from tagspark.sources.snapshots import content_key, latest_snapshot, next_version_name, read_latest, write_snapshot
+from tagspark.sources.tables import read_table, table_path
 from tagspark.sources.text import ACCESS_LOG_FIELDS, ingest_tsv, read_lines
 from tagspark.streaming.activity_stream import current_activity, start_activity_stream
 from tagspark.streaming.index_stream import read_index, run_index_stream
@@ -748,15 +749,23 @@ def build_tag_index(spark: SparkSession, data_dir: str, published: bool = False)
 
 
 def sync_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the last profile change per user to the index; keep each user's
-    last applied seq."""
+    """Apply the last profile change per user to the index of the stored
+    profiles; keep each user's last applied seq.
+
+    The index is built when the stored profiles are new; a sync then reads the
+    changed users' postings and writes only the tags that gain or lose a user."""
     root = output_root(spark, data_dir)
+    store = f"{root}/synced_index"
+    base = f"{store}/base/{content_key(spark, table_path(data_dir, 'tag_profiles'))}"
+    manifest = read_manifest(spark, base)
+    if manifest is None:
+        manifest = Manifest(write_postings(spark, store, build_index(stored_profile(spark, data_dir))))
+        write_manifest(spark, base, manifest)
     changes = checkpointed(spark, last_changes(_t(spark, data_dir, "profile_changes")))
-    index = build_index(stored_profile(spark, data_dir))
-    updated = sync_index(index, changes)
     write_snapshot(changes.select("uid", F.col("seq").alias("last_seq"), "op"), f"{root}/index_seq")
-    path = write_index(updated, index_path(spark, data_dir))
-    return read_index(spark, path)
+    synced = Manifest(move_postings(spark, store, manifest, change_moves(read_postings(spark, store, manifest), changes)))
+    write_manifest(spark, f"{store}/synced", synced)
+    return read_postings(spark, store, synced)
 
 
 def stream_tag_index(spark: SparkSession, data_dir: str, batch_files: int | None = None) -> DataFrame:

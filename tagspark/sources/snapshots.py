@@ -10,6 +10,7 @@ readers skip, and old versions stay for rollback until an operator prunes them.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -29,6 +30,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def content_key(spark: SparkSession, path: str) -> str:
+    """A name for what a file or folder holds now, from its files' names, sizes and times."""
+    fs, jpath = _fs_and_path(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -16,8 +16,8 @@ Design
   so a restart resumes where it stopped.
 * Index: the base index (built once from the stored profiles) minus every
   user with an applied change, plus the postings of each user's latest put.
-* Compaction: ``compact`` folds the committed batches into a new base index,
-  partitioned by tag_id, and a per-user seq table.  A long-running stream does
+* Compaction: ``compact`` folds the committed batches into the base index, writing
+  only the tags they touch, and into a per-user seq table.  A long-running stream does
   so every ``COMPACT_EVERY`` batches, so the state a batch reads stays
   proportional to the users, not to the history of changes.
 """
@@ -29,8 +29,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.operators.profiles import build_index, last_changes
-from tagspark.sources.snapshots import latest_snapshot, list_dirs, path_exists, write_snapshot
+from tagspark.operators.profiles import build_index, change_moves, last_changes
+from tagspark.sources.index_store import Manifest, move_postings, read_manifest, read_postings, write_manifest, write_postings
+from tagspark.sources.snapshots import latest_snapshot, list_dirs, path_exists
 
 COMPACT_EVERY = 100
 CHANGE_SCHEMA = (
@@ -92,18 +93,20 @@ def _applied(spark: SparkSession, state_root: str, after: int = -1) -> DataFrame
     return spark.read.parquet(*folders) if folders else None
 
 
-def _base_path(spark: SparkSession, state_root: str) -> str | None:
-    return latest_snapshot(spark, f"{state_root}/base")
+def _ensure_base(spark: SparkSession, profile: DataFrame, state_root: str) -> None:
+    """Index the stored profiles before the first batch."""
+    if latest_snapshot(spark, f"{state_root}/base") is None:
+        write_manifest(spark, f"{state_root}/base", Manifest(write_postings(spark, state_root, build_index(profile))))
 
 
 def _state(spark: SparkSession, state_root: str):
     """(base index, folded seq table or None, applied changes since the fold)."""
     comp = latest_compaction(spark, state_root)
     if comp is None:
-        base = spark.read.parquet(_base_path(spark, state_root)).select("tag_id", "uid")
+        base = read_postings(spark, state_root, read_manifest(spark, f"{state_root}/base"))
         return base, None, _applied(spark, state_root)
     last, folder = comp
-    base = read_index(spark, f"{folder}/index")
+    base = read_postings(spark, state_root, read_manifest(spark, f"{folder}/index"))
     return base, spark.read.parquet(f"{folder}/seq"), _applied(spark, state_root, last)
 
 
@@ -136,23 +139,27 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
     commit_batch(spark, state_root, batch_id, folder)
 
 
+def _latest(applied: DataFrame) -> DataFrame:
+    """(uid, op, tag_ids): each user's last applied change."""
+    return applied.groupBy("uid").agg(F.max(F.struct("seq", "op", "tag_ids")).alias("_c")).select("uid", "_c.op", "_c.tag_ids")
+
+
 def current_index(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest base index with every later applied change folded in."""
     base, _, applied = _state(spark, state_root)
     if applied is None:
         return base
-    latest = applied.groupBy("uid").agg(F.max(F.struct("seq", "op", "tag_ids")).alias("_c")).select(
-        "uid", F.col("_c.op").alias("op"), F.col("_c.tag_ids").alias("tag_ids")
-    )
+    latest = _latest(applied)
     kept = base.join(latest.select("uid"), "uid", "left_anti").select("tag_id", "uid")
     puts = build_index(latest.where(F.col("op") == "put").select("uid", "tag_ids"))
     return kept.unionByName(puts.select("tag_id", "uid"))
 
 
 def compact(spark: SparkSession, state_root: str) -> str | None:
-    """Fold every committed batch into a new base index and seq table, so later
-    batches read only the changes applied after it.  Readers use the newest
-    compaction whose ``done`` marker exists; nothing is deleted."""
+    """Fold every committed batch into the base index and a new seq table, so later
+    batches read only the changes applied after it.  Only tags whose users changed
+    are written.  Readers use the newest compaction whose ``done`` marker exists;
+    nothing is deleted."""
     commits = list_dirs(spark, f"{state_root}/commits")
     if not commits:
         return None
@@ -161,8 +168,10 @@ def compact(spark: SparkSession, state_root: str) -> str | None:
     if comp is not None and comp[0] >= last:
         return comp[1]
     folder = f"{state_root}/compactions/batch={last:012d}-{uuid.uuid4().hex[:8]}"
-    index = current_index(spark, state_root).repartitionByRange("tag_id", "uid").sortWithinPartitions("tag_id", "uid")
-    index.write.partitionBy("tag_id").parquet(f"{folder}/index")
+    manifest = read_manifest(spark, f"{comp[1]}/index" if comp else f"{state_root}/base")
+    base, _, applied = _state(spark, state_root)
+    versions = move_postings(spark, state_root, manifest, change_moves(base, _latest(applied)))
+    write_manifest(spark, f"{folder}/index", Manifest(versions))
     seq = last_applied_seq(spark, state_root)
     seq.write.parquet(f"{folder}/seq")
     spark.createDataFrame([(last,)], "batch bigint").write.parquet(f"{folder}/done")
@@ -190,8 +199,7 @@ def run_index_stream(
     """Run the change stream until all available changes are applied, fold them
     into a new base and return the index, which ``current_index`` reads later.
     Calling it again resumes from the checkpoint."""
-    if _base_path(spark, state_root) is None:
-        write_snapshot(build_index(profile), f"{state_root}/base")
+    _ensure_base(spark, profile, state_root)
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -226,8 +234,7 @@ def start_index_stream(
         if (batch_id + 1) % compact_every == 0:
             compact(spark, state_root)
 
-    if _base_path(spark, state_root) is None:
-        write_snapshot(build_index(profile), f"{state_root}/base")
+    _ensure_base(spark, profile, state_root)
     reader = spark.readStream.schema(CHANGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

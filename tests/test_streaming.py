@@ -36,3 +36,25 @@ def test_running_stream_follows_new_files(spark, sf001):
     compact(spark, state)
     expected = sorted(map(tuple, jobs.sync_tag_index(spark, sf001).collect()))
     assert sorted(map(tuple, current_index(spark, state).collect())) == expected
+
+
+def test_a_fold_writes_only_the_tags_that_changed(spark, tmp_path):
+    from tagspark.sources.index_store import read_manifest
+    from tagspark.streaming.index_stream import CHANGE_SCHEMA, run_index_stream
+
+    # profiles and changes made up for the test
+    profile = spark.createDataFrame([(u, [1, 2 + u % 3]) for u in range(9)], "uid bigint, tag_ids array<bigint>")
+    state = f"{tmp_path}/state"
+
+    def run(seq, op, user, tags):
+        spark.createDataFrame([(seq, user, op, tags, None, None)], CHANGE_SCHEMA).write.parquet(f"{tmp_path}/feed/{seq}")
+        found = sorted(map(tuple, run_index_stream(spark, profile, f"{tmp_path}/feed/*", state).collect()))
+        return found, read_manifest(spark, f"{latest_compaction(spark, state)[1]}/index").versions
+
+    start = sorted(map(tuple, build_index(profile).select("tag_id", "uid").collect()))
+    first, versions = run(10, "put", 4, "1,2,9")  # user 4 held 1 and 3
+    assert first == sorted([*(p for p in start if p != (3, 4)), (2, 4), (9, 4)])
+    second, after = run(9, "delete", 4, None)  # an older change
+    assert second == first and after == versions
+    third, last = run(11, "delete", 4, None)
+    assert third == [p for p in start if p[1] != 4] and last[3] == versions[3] == after[3] and 9 not in last
