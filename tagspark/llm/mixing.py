@@ -2,8 +2,10 @@
 
 Token counts are summed per cell (source, language and topic together).  Raking
 scales the cells in turn until the source, language and topic totals have their
-target shares, and never asks a cell for more than it holds.  Every document is
-then kept with the probability that brings its cell to its raked size.  The
+target shares, and never asks a cell for more than it holds.  It goes on until the
+cells settle.  Targets that the corpus cannot fill are missed by what it lacks;
+``reached_shares`` tells by how much.  Every document is then kept with the
+probability that brings its cell to its raked size.  The
 draw is a hash of id and text, so a rerun keeps the same documents.
 
 Odd rows: null attributes are cells of their own; a text without words weighs
@@ -28,8 +30,9 @@ MARGINS = ("source", "lang", "topic")
 FLATTEN = 0.7
 #: Share of the corpus's tokens to keep.
 BUDGET = 0.5
-SWEEPS = 10
+#: Raking stops when this many sweeps move less than this share of the mix.
 SWEEPS_PER_CHECKPOINT = 5
+SETTLED = 1e-3
 
 
 def topic(text: str = "text") -> Column:
@@ -63,15 +66,32 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float = BUDGET
         cells = cells.join(shares, F.col(margin).eqNullSafe(F.col("_key"))).drop("_key")
     size = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
     cells = cells.withColumn("_total", budget * size).withColumn("fitted", budget * F.col("tokens"))
-    for sweep in range(1, SWEEPS + 1):
-        for margin in targets:
-            factor = F.col(f"_{margin}") * F.col("_total") / F.sum("fitted").over(Window.partitionBy(margin))
-            cells = cells.withColumn("fitted", F.least(F.col("tokens").cast("double"), F.col("fitted") * factor))
-        if sweep % SWEEPS_PER_CHECKPOINT == 0:
-            cells = checkpointed(cells.sparkSession, cells)
+    while True:
+        cells = cells.withColumn("_before", F.col("fitted"))
+        for _ in range(SWEEPS_PER_CHECKPOINT):
+            for margin in targets:
+                factor = F.col(f"_{margin}") * F.col("_total") / F.sum("fitted").over(Window.partitionBy(margin))
+                cells = cells.withColumn("fitted", F.least(F.col("tokens").cast("double"), F.col("fitted") * factor))
+        cells = checkpointed(cells.sparkSession, cells)
+        moved, total = cells.agg(F.sum(F.abs(F.col("fitted") - F.col("_before"))), F.max("_total")).first()
+        cells = cells.drop("_before")
+        if total is None or moved <= SETTLED * total:
+            break
     return cells.drop("_total", *[f"_{m}" for m in targets])
 
 
+def reached_shares(fitted: DataFrame, targets: dict[str, DataFrame], budget: float = BUDGET) -> DataFrame:
+    """(margin, value, target, reached): shares of the mix's token budget, for the
+    cells that ``rake`` returns.  A reached share below its target lacks tokens."""
+    total = F.lit(budget) * F.lit(fitted.agg(F.sum("tokens")).first()[0] or 0)
+    parts = []
+    for margin, shares in targets.items():
+        own = fitted.groupBy(F.col(margin).alias("_key")).agg((F.sum("fitted") / total).alias("reached"))
+        met = shares.join(own, F.col(margin).eqNullSafe(F.col("_key")), "left")
+        parts.append(met.select(F.lit(margin).alias("margin"), F.col(margin).cast("string").alias("value"), F.col("share").alias("target"), F.coalesce("reached", F.lit(0.0)).alias("reached")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sample_mix(
     docs: DataFrame, targets: dict[str, DataFrame] | None = None, budget: float = BUDGET, seed: int = 0
 ) -> DataFrame:
