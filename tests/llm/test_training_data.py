@@ -299,6 +299,26 @@ def test_url_rules(spark):
     assert urls.judge(table.limit(0)).count() == 0
 
 
+def test_url_rules_are_found_by_any_token_or_none(spark):
+    hosts = ("a.example.com", "b.example.org", "10.0.0.7", "login.example.org", "EXAMPLE.com")
+    tails = ("", "/", "/a/a/a/", "/a/b?x=/secret/", "/Secret/1", "/secret/1#top", "/secretly", "/x.JPG?v=1", "/cart", "/search?q=1", "/wp-admin/")
+    table = spark.createDataFrame([(f"http://{h}{t}",) for h in hosts for t in tails], "url string")
+    own = [
+        ("hidden", "block", "/secret/", ["secret"], 9),
+        ("numbers", "block", "^[0-9.]+(/|$)", [], 5),
+        ("com", "allow", "^[^/?]*[.]com(/|$)", ["com"], 7),
+        ("never", "block", "^[^/?]*[.]com/", ["com", "absent"], 99),
+    ]
+    for rules in (spark.createDataFrame(own, urls.RULE_FIELDS), urls.default_rules(spark)):
+        listed, expected = rules.collect(), []
+        for (url,) in table.collect():
+            host, rest = re.match("http://([^/?#]*)([^#]*)", url).groups()
+            fits = [(r["rank"], r.rule or "", r.verdict) for r in listed if r.rule != "never" and re.search(r.pattern, host.lower() + rest)]
+            rule, verdict = max(fits)[1:] if fits else ("", "allow")
+            expected.append((url, rule or None, verdict))
+        same(urls.judge(table, rules).select("url", "rule", "verdict").collect(), expected)
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(k, f"s{k % 3}" if k % 2 else "s0", ("x", "y")[k % 5 == 0], ("p", "q")[k % 7 == 0], 10, k) for k in range(20000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long, draw_key long")
