@@ -7,6 +7,7 @@ returns one row per input row, led by the document's or page's id.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,17 +70,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = quality.ledger(quality.measure(read(spark, data_dir, "documents").select("doc_id", "text")))
     return entries.select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *quality.MEASURES,
         (~quality.passes("base")).alias("base_failed"),
         quality.passes("strict").alias("kept"),
         "fail_bits",
     )
 
 
+def quality_rule_ablation(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """What each quality rule costs under each policy: texts that fail it, and texts that only it rejects.
+
+    ``ledger_path`` is a folder that ``quality.store_ledger`` wrote; the texts are
+    then not read again.  Without it the ledger of all documents is made first.
+    """
+    if ledger_path:
+        entries = quality.read_ledger(spark, ledger_path)
+    else:
+        entries = checkpointed(spark, quality.ledger(quality.measure(read(spark, data_dir, "documents").select("doc_id", "text"))).drop("text"))
+    return reduce(DataFrame.unionByName, [quality.ablation(entries, p).select(F.lit(p).alias("policy"), "*") for p in quality.POLICIES])
+
+
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the multi-line passages that occur earlier in the corpus."""
     return lines.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -2,7 +2,8 @@
 
 ``measure`` reads every text once, and ``ledger`` turns the measurements into
 one failure bit per rule.  Policies are masks over those bits: deciding under
-another policy version, or asking what each rule costs, needs no text.
+another policy version, or asking what each rule costs, needs no text.  A stored
+ledger keeps the measurements, so that rules changed later need no text either.
 
 Words are runs of characters other than ASCII white space; lines end at ``\\n``.
 Odd rows: a null text is measured like an empty one (no words, so it fails the
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.llm.lines import let
@@ -100,6 +101,16 @@ def ledger(measured: DataFrame) -> DataFrame:
     return measured.withColumn("fail_bits", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
 
 
+def store_ledger(entries: DataFrame, path: str, text: str = "text") -> None:
+    """Write ``entries`` without their texts to a new folder."""
+    entries.drop(text).write.parquet(path)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ledger, its failure bits set anew from the measurements by today's ``RULES``."""
+    return ledger(spark.read.parquet(path))
+
+
 def mask(policy: str) -> int:
     """The bits of the rules that a policy version applies."""
     return sum(1 << k for k, rule in enumerate(RULES) if rule in POLICIES[policy])
