@@ -95,7 +95,7 @@ def _extract(part: pa.RecordBatch) -> list[pa.Array]:
 def _cut(part: pa.RecordBatch) -> list[pa.Array]:
     """Each text without its repeated lines; the runs of kept and removed lines, and those removed."""
     texts, n_chunks, n_removed = part.column("text").to_pylist(), [], []
-    for k, windows in enumerate(part.column("repeats").to_pylist()):
+    for k, windows in enumerate(part.column("_repeats").to_pylist()):
         if not windows:
             n_chunks.append(int(texts[k] is not None))
             n_removed.append(0)
@@ -112,9 +112,9 @@ def _cut(part: pa.RecordBatch) -> list[pa.Array]:
 
 
 def _with_lists(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` (with text_hash) and the list that ``found`` has for the same id and text, if any."""
+    """``docs`` and the list that ``found`` has for the same id and text, if any."""
     found = bounded_broadcast(found.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), BROADCAST_TEXTS)
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").drop("_id", "_hash")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -143,6 +143,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; n_chunks counts the runs of kept or removed lines, n_removed the latter."""
     kept = docs.drop("n_chunks", "n_removed")
     repeats = checkpointed(docs.sparkSession, repeated_windows(docs))
-    joined = _with_lists(kept.withColumn("text_hash", F.xxhash64("text")), repeats)
+    joined = _with_lists(kept, repeats.withColumnRenamed("repeats", "_repeats"))
     fields = [docs.schema["text"], StructField("n_chunks", LongType()), StructField("n_removed", LongType())]
     return with_results(joined, _cut, fields, keep=kept.columns).select(*kept.columns, "n_chunks", "n_removed")

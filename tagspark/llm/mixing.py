@@ -117,5 +117,10 @@ def sample_mix(
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns that ``sample_mix`` needs, taken from their texts."""
-    return docs.withColumns({"topic": topic(), "tokens": token_count(), "draw_key": F.xxhash64("doc_id", "text")})
+    """``docs`` with the columns that ``sample_mix`` needs.
+
+    A topic column of their own counts; without one the texts tell a coarse topic.
+    A missing source or language is null.
+    """
+    missing = {m: topic() if m == "topic" else F.lit(None).cast("string") for m in MARGINS if m not in docs.columns}
+    return docs.withColumns({**missing, "tokens": token_count(), "draw_key": F.xxhash64("doc_id", "text")})
