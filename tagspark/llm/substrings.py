@@ -1,21 +1,22 @@
 """Remove byte strings that occur more than once anywhere in a corpus.
 
 A byte goes when any ``LENGTH``-byte string over it also starts elsewhere, in
-another text or the same one.  Repeated strings are found as intervals of a
-merged suffix order, the order behind the Burrows-Wheeler transform:
+another text or the same one.  Repeated strings are found as intervals of
+merged Burrows-Wheeler transforms:
 
 1. Each text is cut into overlapping stretches by content: neighbouring
    ``LENGTH``-byte strings whose lowest 32-byte hash is the same one share a
    stretch.  Equal strings always have the same lowest hash, so only stretches
-   with a repeated one can hold repeats, and equal stretches count as one.
-2. Those stretches are gathered by that hash into shards.  Each shard's suffixes
-   are sorted, and shards are merged by refining their interleave: every round
-   doubles the prefix for which it is right, merging runs that are in order
-   already instead of sorting again.  Suffixes that no round tells apart have a
-   common prefix of ``LENGTH`` bytes and form the repeated intervals.  Where more
-   than ``UNIT_STRETCHES`` different stretches share a lowest hash (a header in
-   very many texts, say), their strings are counted by a hash of all ``LENGTH``
-   bytes instead, which spreads them over all tasks.
+   with a repeated one can hold repeats.  Stretches with the same lowest hash and
+   the same 64-bit hash of all their bytes count as one.
+2. Those stretches are gathered by that hash and cut into shards.  The
+   Burrows-Wheeler transform of each shard is built, and all are merged by
+   refining their interleave, without sorting the suffixes again.  Places of the
+   merged order whose suffixes have ``LENGTH`` bytes in common form the repeated
+   intervals.  Where more than ``UNIT_STRETCHES`` different stretches share a
+   lowest hash (a header in very many texts, say), their strings meet by a hash of
+   all ``LENGTH`` bytes instead, which spreads them over all tasks, and are then
+   compared by their bytes.
 3. The intervals are laid back over the texts.
 
 Texts are judged as they are, so the result does not depend on any order.  Odd
@@ -108,43 +109,71 @@ def _string_hashes():
     return compute
 
 
-def _ranks(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order refined by ``keys``, and each suffix's rank; equal keys rank alike."""
-    order = order[np.argsort(keys[order], kind="stable")]
-    rank = np.empty(len(keys), np.int64)
-    rank[order] = np.concatenate(([0], np.cumsum(np.diff(keys[order]) != 0)))
-    return order, rank
-
-
-def suffix_order(data: np.ndarray, order: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """(order, rank) of the suffixes of ``data`` by their first ``length`` bytes.
-
-    ``order`` is where to start from.  Where it is made of sorted shards on
-    end, each round merges runs that are in order for the longer prefix too.
+def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted suffixes, read around its end, and its Burrows-Wheeler transform: the two bytes before each."""
+    n, known = len(text), 7
+    around = np.resize(text, n + known).astype(np.int64)
+    keys = np.zeros(n, np.int64)
+    for k in range(known):
+        keys = keys * 256 + around[k : k + n]
+    while True:
+        order = np.argsort(keys, kind="stable")
+        rank = np.empty(n, np.int64)
+        rank[order] = np.concatenate(([0], np.cumsum(np.diff(keys[order]) != 0)))
+        if rank[order[-1]] == n - 1 or known >= n:
+            return order, text[(order - 2) % n].astype(np.uint16) * np.uint16(256) + text[order - 1]
+        keys = rank * n + np.roll(rank, -known)
+        known *= 2
+
+
+def merge_transforms(transforms: list[np.ndarray], length: int = LENGTH) -> np.ndarray:
+    """Whether each entry of the transforms on end lies in a repeated interval of their merged order.
+
+    The suffixes of such an interval have ``length`` bytes (an even number) in
+    common, none of them a zero.  ``at`` is the interleave: the transform entry
+    in each merged place.  If it is right for the first h bytes, dealing it out by
+    the two bytes before each suffix makes it right for h + 2.  A place starts an
+    interval once its common prefix with the place before has ended.  An interval
+    of one suffix is finished and takes no part in later rounds.
     """
-    padded = np.concatenate((data, np.zeros(length, np.uint8))).astype(np.uint64)
-    keys = np.zeros(len(data), np.uint64)
-    for k in range(min(7, length)):
-        keys = keys * np.uint64(256) + padded[k : k + len(data)]
-    known = min(7, length)
-    merged, rank = _ranks(keys.astype(np.int64), order)
-    while known < length:
-        step = min(known, length - known)
-        after = np.concatenate((rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64)))
-        merged, rank = _ranks(rank * (len(rank) + 1) + after, order)
-        known += step
-    return merged, rank
+    before, first, back = np.concatenate(transforms), 0, []
+    for own in transforms:  # from each suffix to the one two bytes longer
+        longer = np.empty(len(own), np.int32)
+        longer[np.argsort(own, kind="stable")] = np.arange(first, first + len(own), dtype=np.int32)
+        back.append(longer)
+        first += len(own)
+    back, within = np.concatenate(back), (before >= 256) & (before % 256 > 0)
+    at, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
+    for _ in range(length // 2):
+        stays = within[at]
+        at, interval = at[stays], interval[stays]
+        dealt = np.argsort(before[at], kind="stable")
+        at, interval = at[dealt], interval[dealt]
+        pair = before[at]
+        starts = np.ones(len(at) + 1, bool)
+        starts[1:-1] = (interval[1:] != interval[:-1]) | (pair[1:] != pair[:-1])
+        shared = ~(starts[:-1] & starts[1:])
+        at, interval = back[at[shared]], np.cumsum(starts[:-1], dtype=np.int32)[shared]
+    repeated = np.zeros(len(before), bool)
+    repeated[at] = True
+    return repeated
 
 
 def repeated_strings(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For each byte of strings on end: whether the ``length`` bytes from it lie in its string and occur again in any."""
+    """For each byte of UTF-8 strings on end: whether the ``length`` bytes from it lie in its string and occur again in any."""
+    if not len(data):
+        return np.zeros(0, bool)
+    place = np.arange(len(data)) + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    text = np.zeros(len(data) + len(offsets) - 1, np.uint8)  # a zero ends each string; UTF-8 has no byte 255
+    text[place] = data + np.uint8(1)
+    ends = offsets[1:] + np.arange(1, len(offsets))
     cuts = [0]
-    while cuts[-1] < len(data):  # whole strings, about SHARD_BYTES together
-        cuts.append(int(offsets[min(len(offsets) - 1, np.searchsorted(offsets, cuts[-1] + SHARD_BYTES))]))
-    shards = [low + suffix_order(data[low:high], np.arange(high - low), length)[0] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
-    order, rank = suffix_order(data, np.concatenate([*shards, np.zeros(0, np.int64)]).astype(np.int64), length)
-    inside = np.arange(len(data)) + length <= np.repeat(offsets[1:], np.diff(offsets))
-    return inside & (np.bincount(rank[inside], minlength=len(data) + 1)[rank] > 1)
+    while cuts[-1] < len(text):  # whole strings, about SHARD_BYTES together
+        cuts.append(int(ends[min(len(ends) - 1, np.searchsorted(ends, cuts[-1] + SHARD_BYTES))]))
+    orders, transforms = zip(*[transform(text[low:high]) for low, high in zip(cuts[:-1], cuts[1:], strict=True)], strict=True)
+    repeated = np.empty(len(text), bool)
+    repeated[np.concatenate([low + order for low, order in zip(cuts[:-1], orders, strict=True)])] = merge_transforms(list(transforms), length)
+    return repeated[place]
 
 
 def _partial_repeats(unit: pa.Table) -> pa.Table:
@@ -163,7 +192,11 @@ def _partial_repeats(unit: pa.Table) -> pa.Table:
 
 
 def _common_repeats(keyed: DataFrame, common: DataFrame) -> DataFrame:
-    """(k1, k2, first, last): the same as ``_partial_repeats``, for stretches too many to gather by their lowest hash."""
+    """(k1, k2, first, last): the same as ``_partial_repeats``, for stretches too many to gather by their lowest hash.
+
+    Strings meet by the hash of all their bytes.  The bytes of two of each are
+    then compared, so that equal bytes decide here too.
+    """
     spark = keyed.sparkSession
     wanted = checkpointed(spark, common.groupBy("k1", "k2").agg(F.collect_list(F.struct("low", "n", "start", "strings")).alias("wanted")))
     texts = keyed.join(bounded_broadcast(wanted, BROADCAST_ROWS), ["k1", "k2"])
@@ -171,8 +204,14 @@ def _common_repeats(keyed: DataFrame, common: DataFrame) -> DataFrame:
     hashed = checkpointed(spark, hashed).select("k1", "k2", F.inline(F.arrays_zip("wanted", "hashes")))
     strings = hashed.select("k1", "k2", "wanted.*", F.posexplode("hashes").alias("at", "hash")).withColumn("at", F.col("start") + F.col("at"))
     place = F.xxhash64("k1", "k2", "at")  # copies of a text are one place
-    often = strings.groupBy("low", "hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other").select("low", "hash")
-    again = strings.where("n = 1").join(bounded_broadcast(checkpointed(spark, often), BROADCAST_ROWS), ["low", "hash"], "left_semi")
+    often = strings.groupBy("low", "hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other")
+    again = checkpointed(spark, strings.join(bounded_broadcast(checkpointed(spark, often), BROADCAST_ROWS), ["low", "hash"]))
+    two = again.where(place.isin(F.col("one"), F.col("other"))).select("k1", "k2", F.struct("low", "hash", F.col("at").alias("start"), F.lit(1).alias("strings")).alias("string"))
+    two = checkpointed(spark, two.groupBy("k1", "k2").agg(F.collect_set("string").alias("wanted")))
+    pieces = with_results(keyed.join(bounded_broadcast(two, BROADCAST_ROWS), ["k1", "k2"]), _extract, [StructField("pieces", ArrayType(BinaryType()))], keep=["wanted"])
+    pieces = pieces.select(F.inline(F.arrays_zip("wanted", "pieces"))).groupBy("wanted.low", "wanted.hash")
+    equal = checkpointed(spark, pieces.agg((F.min("pieces") == F.max("pieces")).alias("equal")).where("equal").select("low", "hash"))
+    again = again.where("n = 1").join(bounded_broadcast(equal, BROADCAST_ROWS), ["low", "hash"], "left_semi")
     return again.select("k1", "k2", F.col("at").alias("first"), F.col("at").alias("last"))
 
 

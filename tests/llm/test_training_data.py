@@ -216,6 +216,20 @@ def test_repeated_substrings_match_brute_force(spark, monkeypatch, unit_stretche
     assert substrings.removal_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shard_bytes", [5, 20, 1000])
+def test_merged_transforms_find_the_repeats_of_all_shards(monkeypatch, shard_bytes):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", shard_bytes)
+    draw = random.Random(shard_bytes)
+    for trial in range(60):
+        length = draw.choice([2, 4, 10])
+        strings = [bytes(draw.choices((b"a", b"ab", b"ab\x00")[trial % 3], k=draw.randrange(25))) for _ in range(draw.randrange(1, 12))]
+        strings *= 1 + trial % 2
+        counts = Counter(s[i : i + length] for s in strings for i in range(len(s) - length + 1))
+        expected = [i + length <= len(s) and counts[s[i : i + length]] > 1 for s in strings for i in range(len(s))]
+        offsets = np.concatenate(([0], np.cumsum([len(s) for s in strings])))
+        assert substrings.repeated_strings(np.frombuffer(b"".join(strings), np.uint8), offsets, length).tolist() == expected
+
+
 def test_a_periodic_run_far_into_a_long_text_goes(spark):
     before, after = words(250_000, 12)[: (1 << 20) - 150], words(100, 13)
     docs = spark.createDataFrame([(1, before + "-" * 250 + after)], "doc_id long, text string")
