@@ -6,7 +6,7 @@ from collections.abc import Callable
 from importlib import import_module
 
 #: Modules that hold jobs over a data folder.
-JOB_MODULES = ("jobs", "refresh", "history", "reports", "marketing")
+JOB_MODULES = ("jobs", "refresh", "history", "reports", "marketing", "forecast")
 
 
 def find_job(name: str) -> Callable:
