@@ -117,7 +117,7 @@ class Lattice:
         return int(mix(code)[0])
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One log probability for each of the words that lie on end in ``data``."""
+        """One log probability for each of the words that lie on end in ``data``; minus infinity if no pieces build it."""
         end = np.repeat(offsets[1:], np.diff(offsets))
         code = np.zeros(len(data), np.uint64)
         froms, tos, logs = [], [], []
@@ -137,7 +137,7 @@ class Lattice:
         start, to, log, step = start[order], to[order], log[order], step[order]
         # A word's first byte and the end of the word before share a place, so sums up to
         # a place are kept at its last byte, and the pieces that begin a word start from 0.
-        total = np.zeros(len(data))
+        total = np.full(len(data), -np.inf)
         begins = np.zeros(len(data) + 1, bool)
         begins[offsets] = True
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(step)) + 1, [len(step)]))
@@ -145,8 +145,10 @@ class Lattice:
             value = log[low:high] + np.where(begins[start[low:high]], 0.0, total[start[low:high] - 1])
             first = np.flatnonzero(np.diff(to[low:high], prepend=-1))
             most = np.maximum.reduceat(value, first)
+            most[np.isinf(most)] = 0.0  # only places that no pieces reach lead here
             each = np.diff(np.append(first, high - low))
-            total[to[low:high][first] - 1] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, each)), first))
+            with np.errstate(divide="ignore"):
+                total[to[low:high][first] - 1] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, each)), first))
         return total[offsets[1:] - 1]
 
 

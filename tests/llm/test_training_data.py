@@ -181,10 +181,12 @@ def test_lattice_sums_over_all_segmentations():
     def brute(word: bytes) -> float:
         return sum(p * brute(word[len(k) :]) for k, p in pieces.items() if word.startswith(k)) if word else 1.0
 
-    own = [words(1, k, "abc").encode() for k in range(200)]
+    own = [words(1, k, letters).encode() for k in range(200) for letters in ("abc", "abcd")]  # no piece holds a d
     offsets = np.concatenate(([0], np.cumsum([len(w) for w in own])))
     found = likelihood.Lattice({k: math.log(v) for k, v in pieces.items()})(np.frombuffer(b"".join(own), np.uint8), offsets)
     assert np.allclose(np.exp(found), [brute(w) for w in own])
+    none = likelihood.Lattice({b"a": -1.0})(np.frombuffer(b"xyz", np.uint8), np.array([0, 1, 3]))
+    assert np.isneginf(none).all()
 
 
 @pytest.mark.parametrize("unit_stretches", [2000, 10])
