@@ -126,12 +126,13 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray], length: int = LENGTH) -> np.ndarray:
+def merge_transforms(transforms: list[np.ndarray], ends: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Whether each entry of the transforms on end lies in a repeated interval of their merged order.
 
     The suffixes of such an interval have ``length`` bytes (an even number) in
-    common, none of them a zero.  ``at`` is the interleave: the transform entry
-    in each merged place.  If it is right for the first h bytes, dealing it out by
+    common.  ``ends`` tells the entries with so many bytes of their own string before
+    them; only those are followed.  ``at`` is the interleave: the transform entry in
+    each merged place.  If it is right for the first h bytes, dealing it out by
     the two bytes before each suffix makes it right for h + 2.  A place starts an
     interval once its common prefix with the place before has ended.  An interval
     of one suffix is finished and takes no part in later rounds.
@@ -142,14 +143,12 @@ def merge_transforms(transforms: list[np.ndarray], length: int = LENGTH) -> np.n
         longer[np.argsort(own, kind="stable")] = np.arange(first, first + len(own), dtype=np.int32)
         back.append(longer)
         first += len(own)
-    back, within = np.concatenate(back), (before >= 256) & (before % 256 > 0)
-    at, interval = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
+    back, at = np.concatenate(back), np.flatnonzero(ends).astype(np.int32)
+    interval = np.zeros(len(at), np.int32)
     for _ in range(length // 2):
-        stays = within[at]
-        at, interval = at[stays], interval[stays]
-        dealt = np.argsort(before[at], kind="stable")
-        at, interval = at[dealt], interval[dealt]
         pair = before[at]
+        dealt = np.argsort(pair, kind="stable")
+        at, interval, pair = at[dealt], interval[dealt], pair[dealt]
         starts = np.ones(len(at) + 1, bool)
         starts[1:-1] = (interval[1:] != interval[:-1]) | (pair[1:] != pair[:-1])
         shared = ~(starts[:-1] & starts[1:])
@@ -171,8 +170,11 @@ def repeated_strings(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH
     while cuts[-1] < len(text):  # whole strings, about SHARD_BYTES together
         cuts.append(int(ends[min(len(ends) - 1, np.searchsorted(ends, cuts[-1] + SHARD_BYTES))]))
     orders, transforms = zip(*[transform(text[low:high]) for low, high in zip(cuts[:-1], cuts[1:], strict=True)], strict=True)
+    entry = np.concatenate([low + order for low, order in zip(cuts[:-1], orders, strict=True)])
+    size = np.diff(offsets) + 1
+    before = np.arange(len(text)) - np.repeat(ends - size, size)
     repeated = np.empty(len(text), bool)
-    repeated[np.concatenate([low + order for low, order in zip(cuts[:-1], orders, strict=True)])] = merge_transforms(list(transforms), length)
+    repeated[entry] = merge_transforms(list(transforms), before[entry] >= length, length)
     return repeated[place]
 
 
@@ -205,13 +207,14 @@ def _common_repeats(keyed: DataFrame, common: DataFrame) -> DataFrame:
     strings = hashed.select("k1", "k2", "wanted.*", F.posexplode("hashes").alias("at", "hash")).withColumn("at", F.col("start") + F.col("at"))
     place = F.xxhash64("k1", "k2", "at")  # copies of a text are one place
     often = strings.groupBy("low", "hash").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other")
-    again = checkpointed(spark, strings.join(bounded_broadcast(checkpointed(spark, often), BROADCAST_ROWS), ["low", "hash"]))
-    two = again.where(place.isin(F.col("one"), F.col("other"))).select("k1", "k2", F.struct("low", "hash", F.col("at").alias("start"), F.lit(1).alias("strings")).alias("string"))
+    chosen = checkpointed(spark, often.select("low", "hash", F.explode(F.array("one", "other")).alias("place")))
+    two = strings.withColumn("place", place).join(bounded_broadcast(chosen, BROADCAST_ROWS), ["low", "hash", "place"], "left_semi")
+    two = two.select("k1", "k2", F.struct("low", "hash", F.col("at").alias("start"), F.lit(1).alias("strings")).alias("string"))
     two = checkpointed(spark, two.groupBy("k1", "k2").agg(F.collect_set("string").alias("wanted")))
     pieces = with_results(keyed.join(bounded_broadcast(two, BROADCAST_ROWS), ["k1", "k2"]), _extract, [StructField("pieces", ArrayType(BinaryType()))], keep=["wanted"])
     pieces = pieces.select(F.inline(F.arrays_zip("wanted", "pieces"))).groupBy("wanted.low", "wanted.hash")
     equal = checkpointed(spark, pieces.agg((F.min("pieces") == F.max("pieces")).alias("equal")).where("equal").select("low", "hash"))
-    again = again.where("n = 1").join(bounded_broadcast(equal, BROADCAST_ROWS), ["low", "hash"], "left_semi")
+    again = strings.where("n = 1").join(bounded_broadcast(equal, BROADCAST_ROWS), ["low", "hash"], "left_semi")
     return again.select("k1", "k2", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
