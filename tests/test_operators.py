@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagspark.operators.matching import match_tag, range_tag
 from tagspark.operators.metrics import days_since_last, most_frequent, psm_metrics, share_vote
+from tagspark.operators.ml import nearest_centre
 from tagspark.operators.profiles import (
     apply_changes,
     audience,
@@ -420,3 +421,14 @@ def test_database_spec_with_partition_column_is_read_in_ranges(spark, monkeypatc
         {"query": "select id from members", "user": "reader"},
         {"table": "(select id from members) source", "partition_column": "id", "num_partitions": 8, "user": "reader"},
     ]
+
+
+def test_nearest_centre_names_each_distance_once(spark):
+    centres = [[float(j), float(j % 3)] for j in range(8)]
+    # a squared difference names the centre's value twice
+    text = str(nearest_centre(["a", "b"], [[c[0] + 0.125, c[1]] for c in centres]))
+    assert text.count("7.125") == 2
+    points = [(5.2, 1.9), (0.0, 0.0), (0.5, 0.5), (None, 1.0), (2.0, None), (7.0, 9.0)]
+    got = spark.createDataFrame(points, "a double, b double").select(nearest_centre(["a", "b"], centres)).collect()
+    # (0.5, 0.5) is as near to the first centre as to the second
+    assert [r[0] for r in got] == [5, 0, 0, None, None, 5]
